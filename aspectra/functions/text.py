@@ -26,7 +26,10 @@ def normalize_text(text: Column, letters: str = VIETNAMESE_LETTERS) -> Column:
     included) and combining marks separate words.  There is no Unicode
     normalisation, so decomposed accents split words.
     """
-    lowered = F.lower(F.coalesce(text, F.lit("")))
+    # Spark lower-cases with the full Unicode mapping, which turns the dotted
+    # capital I into two code points; map it first so the result matches
+    # simple lower-casing.
+    lowered = F.lower(F.translate(F.coalesce(text, F.lit("")), "\u0130", "i"))
     return F.trim(F.regexp_replace(lowered, _letter_class(letters), " "))
 
 
