@@ -73,7 +73,11 @@ def stop_sql(tokens: str) -> str:
     return f"list_filter({tokens}, lambda t: NOT list_contains([{stop}], t))"
 
 
-CLEAN_TOKENS_SQL = stop_sql(slang_sql(tokens_sql("review")))
+def clean_tokens_sql(col: str) -> str:
+    return stop_sql(slang_sql(tokens_sql(col)))
+
+
+CLEAN_TOKENS_SQL = clean_tokens_sql("review")
 _REVIEWS = "(SELECT DISTINCT review_id, review FROM labelled_reviews)"
 
 NORMALIZE_TEXT_SQL = f"SELECT review_id, {normalize_sql('review')} AS normalized FROM {_REVIEWS}"
@@ -84,4 +88,4 @@ CLEAN_REVIEWS_SQL = (f"SELECT review_id, array_to_string(tokens, ' ') AS cleaned
                      f"(SELECT review_id, {CLEAN_TOKENS_SQL} AS tokens FROM {_REVIEWS})")
 CLEAN_DOCUMENTS_SQL = (
     "SELECT doc_id, array_to_string(tokens, ' ') AS cleaned, tokens FROM "
-    f"(SELECT doc_id, {stop_sql(slang_sql(tokens_sql('text')))} AS tokens FROM documents)")
+    f"(SELECT doc_id, {clean_tokens_sql('text')} AS tokens FROM documents)")
