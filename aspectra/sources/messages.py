@@ -81,4 +81,8 @@ def write_messages(messages: DataFrame, path: str | None = None, topic: str | No
         (out.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("topic", topic).save())
     else:
-        out.write.mode("overwrite").parquet(path)
+        # A folder stands in for a topic: each task's rows form one partition,
+        # numbered by their position in it.
+        row_number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        (out.withColumn("partition", F.spark_partition_id()).withColumn("offset", row_number)
+         .write.mode("overwrite").parquet(path))
