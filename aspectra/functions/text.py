@@ -19,6 +19,14 @@ def _letter_class(letters: str) -> str:
     return "[^a-z" + letters + "]+"
 
 
+def _letters_only(text: Column, letters: str) -> Column:
+    # Spark lower-cases with the full Unicode mapping, which turns the dotted
+    # capital I into two code points; map it first so the result matches
+    # simple lower-casing.
+    lowered = F.lower(F.translate(F.coalesce(text, F.lit("")), "\u0130", "i"))
+    return F.regexp_replace(lowered, _letter_class(letters), " ")
+
+
 def normalize_text(text: Column, letters: str = VIETNAMESE_LETTERS) -> Column:
     """NULL becomes ''; lower-case; every run of non-letters becomes one space; trim.
 
@@ -26,11 +34,7 @@ def normalize_text(text: Column, letters: str = VIETNAMESE_LETTERS) -> Column:
     included) and combining marks separate words.  There is no Unicode
     normalisation, so decomposed accents split words.
     """
-    # Spark lower-cases with the full Unicode mapping, which turns the dotted
-    # capital I into two code points; map it first so the result matches
-    # simple lower-casing.
-    lowered = F.lower(F.translate(F.coalesce(text, F.lit("")), "\u0130", "i"))
-    return F.trim(F.regexp_replace(lowered, _letter_class(letters), " "))
+    return F.trim(_letters_only(text, letters))
 
 
 def tokenize(normalized: Column) -> Column:
@@ -66,9 +70,17 @@ def remove_stopwords(tokens: Column, stop_words: Iterable[str] = STOP_WORDS) ->
 def clean_tokens(text: Column, slang: Mapping[str, str] = SLANG,
                  stop_words: Iterable[str] = STOP_WORDS,
                  letters: str = VIETNAMESE_LETTERS) -> Column:
-    """All four cleaning steps: raw text to the model's tokens."""
-    return remove_stopwords(expand_slang(tokenize(normalize_text(text, letters)), slang),
-                            stop_words)
+    """All four cleaning steps: raw text to the model's tokens.
+
+    Equivalent to remove_stopwords(expand_slang(tokenize(normalize_text(text)))),
+    arranged so the regular expression runs once per row: the untrimmed text
+    is split, and the empty pieces at its ends are dropped together with the
+    stop words."""
+    pieces = F.split(_letters_only(text, letters), " ")
+    expanded = expand_slang(pieces, slang)
+    stop = [F.lit(w) for w in dict.fromkeys(stop_words)]
+    stop_array = F.array(*stop) if stop else F.array().cast("array<string>")
+    return F.filter(expanded, lambda t: (t != F.lit("")) & ~F.array_contains(stop_array, t))
 
 
 def join_tokens(tokens: Column) -> Column:

@@ -131,7 +131,7 @@ def unknown_token_share(spark: SparkSession, tables_dir: str, version: str | Non
     """Daily share of scored-review words the serving vocabulary does not know."""
     v = default_version(spark, tables_dir, version)
     vocab = read_table(spark, tables_dir, "vocabulary").where(F.col("version") == v)
-    preds = read_table(spark, tables_dir, "sentiment_analysis").select("review", "processed_at")
+    preds = spread(read_table(spark, tables_dir, "sentiment_analysis").select("review", "processed_at"))
     return _unknown_share(preds.withColumn("tokens", TX.clean_tokens(F.col("review"))), vocab)
 
 
