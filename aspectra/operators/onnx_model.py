@@ -1,0 +1,145 @@
+"""Exported models: ONNX files that take token ids and return 8 heads of 4 scores.
+
+``score_exported`` runs any such file with ONNX Runtime inside an
+Arrow-batched pandas UDF; the session is created once per worker and model.
+``export_linear_onnx`` writes a stored linear model in that format (gather
+the id rows of the weight table, sum over positions, add the biases, split
+into 8 heads), so linear models can be served by ONNX runtimes too.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, SparkSession, functions as F, types as T
+
+from aspectra.config import ASPECTS, MAX_LEN, NUM_CLASSES
+from aspectra.operators.model import LinearModel
+from aspectra.session import ship_package
+
+_SESSIONS: dict = {}
+
+
+# Minimal protobuf encoding of the ONNX messages used here.
+def _varint(n: int) -> bytes:
+    n &= (1 << 64) - 1
+    out = bytearray()
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        if n:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def _key(field: int, wire: int) -> bytes:
+    return _varint((field << 3) | wire)
+
+
+def _int(field: int, value: int) -> bytes:
+    return _key(field, 0) + _varint(value)
+
+
+def _bytes(field: int, value: bytes) -> bytes:
+    return _key(field, 2) + _varint(len(value)) + value
+
+
+def _str(field: int, value: str) -> bytes:
+    return _bytes(field, value.encode("utf-8"))
+
+
+INT64, DOUBLE = 7, 11
+
+
+def _tensor(name: str, array: np.ndarray, dtype: int) -> bytes:
+    body = b"".join(_int(1, d) for d in array.shape) + _int(2, dtype) + _str(8, name)
+    return body + _bytes(9, np.ascontiguousarray(array).tobytes())
+
+
+def _value_info(name: str, elem: int, dims: list) -> bytes:
+    dim_msgs = b"".join(_bytes(1, _str(2, d) if isinstance(d, str) else _int(1, d)) for d in dims)
+    tensor_type = _int(1, elem) + _bytes(2, dim_msgs)
+    return _str(1, name) + _bytes(2, _bytes(1, tensor_type))
+
+
+def _node(op: str, inputs: list[str], outputs: list[str], attrs: bytes = b"") -> bytes:
+    return (b"".join(_str(1, i) for i in inputs) + b"".join(_str(2, o) for o in outputs)
+            + _str(3, f"{op}_{outputs[0]}") + _str(4, op) + attrs)
+
+
+def _attr_int(name: str, value: int) -> bytes:
+    return _bytes(5, _str(1, name) + _int(3, value) + _int(20, 2))
+
+
+def export_linear_onnx(model: LinearModel, path: str, input_name: str = "input_ids") -> str:
+    """Write ``model`` as an ONNX file: int64 [batch, max_len] in, 8 x [batch, 4] out."""
+    table = np.array(model.weights, dtype=np.float64)
+    bias = table[0].copy()
+    table[0] = 0.0
+    outputs = [f"head_{a}" for a in ASPECTS]
+    nodes = (_bytes(1, _node("Gather", ["table", input_name], ["gathered"]))
+             + _bytes(1, _node("ReduceSum", ["gathered", "axes"], ["summed"], _attr_int("keepdims", 0)))
+             + _bytes(1, _node("Add", ["summed", "bias"], ["scores"]))
+             + _bytes(1, _node("Split", ["scores", "split"], outputs, _attr_int("axis", 1))))
+    inits = (_bytes(5, _tensor("table", table, DOUBLE)) + _bytes(5, _tensor("bias", bias, DOUBLE))
+             + _bytes(5, _tensor("axes", np.array([1], dtype=np.int64), INT64))
+             + _bytes(5, _tensor("split", np.full(len(ASPECTS), NUM_CLASSES, dtype=np.int64), INT64)))
+    graph = (nodes + _str(2, f"linear_{model.version}") + inits
+             + _bytes(11, _value_info(input_name, INT64, ["batch", model.max_len]))
+             + b"".join(_bytes(12, _value_info(o, DOUBLE, ["batch", NUM_CLASSES])) for o in outputs))
+    onnx = _int(1, 7) + _str(2, "aspectra") + _bytes(7, graph) + _bytes(8, _str(1, "") + _int(2, 13))
+    with open(path, "wb") as f:
+        f.write(onnx)
+    return path
+
+
+def _session(model_bytes: bytes, key: str):
+    s = _SESSIONS.get(key)
+    if s is None:
+        import onnxruntime as ort
+        opts = ort.SessionOptions()
+        opts.intra_op_num_threads = 1
+        s = ort.InferenceSession(model_bytes, sess_options=opts, providers=["CPUExecutionProvider"])
+        _SESSIONS.clear()
+        _SESSIONS[key] = s
+    return s
+
+
+def load_model_bytes(path: str) -> tuple[bytes, str]:
+    """Read a model file and check that ONNX Runtime accepts it; raises if not."""
+    with open(path, "rb") as f:
+        data = f.read()
+    key = hashlib.sha256(data).hexdigest()
+    _session(data, key)
+    return data, key
+
+
+def score_exported(input_ids: Column, spark: SparkSession, model_bytes: bytes, key: str,
+                   max_len: int = MAX_LEN) -> Column:
+    """8 codes per row from the padded ids, running the exported model per Arrow batch."""
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast((model_bytes, key))
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def _score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        data, k = bc.value
+        session = _session(data, k)
+        name = session.get_inputs()[0].name
+        for ids in batches:
+            if len(ids) == 0:
+                yield pd.Series([], dtype=object)
+                continue
+            x = np.stack([np.asarray(v, dtype=np.int64) for v in ids])
+            heads = session.run(None, {name: x})
+            codes = np.stack([np.asarray(h).argmax(axis=1) - 1 for h in heads], axis=1).astype(np.int32)
+            yield pd.Series(list(codes))
+
+    return _score(input_ids)
+
+
+__all__ = ["export_linear_onnx", "score_exported", "load_model_bytes"]

@@ -247,3 +247,23 @@ UNKNOWN_TOKEN_SHARE_SQL = (
     "CAST(coalesce(u.unknown_tokens, 0) AS BIGINT) AS unknown_tokens, "
     "CASE WHEN coalesce(u.tokens, 0) = 0 THEN NULL ELSE u.unknown_tokens / u.tokens END AS unknown_share "
     "FROM r LEFT JOIN u USING (day)")
+
+
+def score_exported_model(spark: SparkSession, tables_dir: str, model_path: str, version: str | None = None,
+                         fallback: bool = False, max_len: int = MAX_LEN) -> DataFrame:
+    """Codes per labelled review from a user's exported model file, fed the padded ids
+    of vocabulary ``version``.  A file that will not load is an error unless
+    ``fallback`` is asked for, which gives every row eight -1 codes."""
+    from aspectra.operators import onnx_model
+
+    tokens = _vocab_tokens(spark, tables_dir, version)
+    reviews = spread(distinct_reviews(_labelled(spark, tables_dir), "review"))
+    ids = S.pad_ids(S.encode_ids(TX.clean_tokens(F.col("review")), tokens, spark), max_len)
+    try:
+        data, key = onnx_model.load_model_bytes(model_path)
+    except Exception:
+        if not fallback:
+            raise
+        S.log.warning("exported model %s failed to load; every row falls back", model_path)
+        return reviews.select("review_id", F.array_repeat(F.lit(-1), len(ASPECTS)).alias("codes"))
+    return reviews.select("review_id", onnx_model.score_exported(ids, spark, data, key, max_len).alias("codes"))
