@@ -12,10 +12,14 @@ from aspectra.functions.lexicons import SLANG, STOP_WORDS, VIETNAMESE_LETTERS
 
 
 def distinct_reviews(labelled: DataFrame, *cols: str) -> DataFrame:
-    """One row per review_id.  Rows sharing an id are copies, so any one is kept;
-    copies collapse map-side before the shuffle."""
+    """One row per review_id.
+
+    Rows sharing an id are copies, so de-duplicating whole projected rows
+    gives one row per id.  That plans as a hash aggregate keyed on the row,
+    whose map-side step collapses copies before the shuffle (a hot id with
+    many copies costs one row per task, not one group in one task)."""
     keep = ["review_id", *cols] if cols else labelled.columns
-    return labelled.select(*keep).dropDuplicates(["review_id"])
+    return labelled.select(*keep).distinct()
 
 
 def with_clean(df: DataFrame, text_col: str = "review", slang: Mapping[str, str] = SLANG,

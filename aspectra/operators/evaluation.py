@@ -20,8 +20,9 @@ EPSILON = 1e-7
 
 def decode_scores(head_scores: DataFrame) -> DataFrame:
     """One row per distinct (review_id, version): the 8 codes (NULL for NULL scores)."""
-    return (head_scores.select("review_id", "version", decode_heads(F.col("scores")).alias("codes"))
-            .dropDuplicates(["review_id", "version"]))
+    # Rows sharing (review_id, version) are copies, so whole decoded rows are
+    # de-duplicated with a hash aggregate that combines copies map-side.
+    return head_scores.select("review_id", "version", decode_heads(F.col("scores")).alias("codes")).distinct()
 
 
 def expand_predictions(codes: DataFrame, codes_col: str = "codes") -> DataFrame:
@@ -105,28 +106,26 @@ def aspect_metrics(confusion: DataFrame) -> DataFrame:
 
 
 def per_class_report(confusion: DataFrame) -> DataFrame:
-    """Precision, recall, F1 and support for all four codes of every aspect, per version."""
-    aggs = []
-    for a in ASPECTS:
-        in_a = F.col("aspect") == a
-        for j, c in enumerate(CODES):
-            aggs += [_sum_where(in_a & (F.col("truth") == c)).alias(f"{a}_s{j}"),
-                     _sum_where(in_a & (F.col("prediction") == c)).alias(f"{a}_p{j}"),
-                     _sum_where(in_a & (F.col("truth") == c) & (F.col("prediction") == c)).alias(f"{a}_t{j}")]
-    wide = confusion.groupBy("version").agg(*aggs)
+    """Precision, recall, F1 and support for all four codes of every aspect, per version.
+
+    Twelve class counts per (version, aspect) come from one small aggregation;
+    every aspect of a version appears, with zeros where nothing was evaluated."""
+    stats = confusion.groupBy("version", "aspect").agg(*_class_aggs())
+    grid = confusion.select("version").distinct().select(
+        "version", F.explode(F.array(*[F.lit(a) for a in ASPECTS])).alias("aspect"))
+    names = [f"{k}{j}" for j in range(len(CODES)) for k in "spt"]
+    full = grid.join(stats, ["version", "aspect"], "left").fillna(0, subset=names)
 
     def ratio(num: Column, den: Column) -> Column:
         return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
 
     structs = []
-    for a in ASPECTS:
-        for j, c in enumerate(CODES):
-            s, p, t = (F.col(f"{a}_{k}{j}") for k in "spt")
-            structs.append(F.struct(F.lit(a).alias("aspect"), F.lit(c).alias("sentiment"),
-                                    s.alias("support"), p.alias("predicted"),
-                                    ratio(t, p).alias("precision"), ratio(t, s).alias("recall"),
-                                    _f1(t, s, p).alias("f1")))
-    return wide.select("version", F.inline(F.array(*structs)))
+    for j, c in enumerate(CODES):
+        s, p, t = (F.col(f"{k}{j}") for k in "spt")
+        structs.append(F.struct(F.lit(c).alias("sentiment"), s.alias("support"), p.alias("predicted"),
+                                ratio(t, p).alias("precision"), ratio(t, s).alias("recall"),
+                                _f1(t, s, p).alias("f1")))
+    return full.select("version", "aspect", F.inline(F.array(*structs)))
 
 
 def _mean_of(cols: list[Column]) -> Column:
@@ -203,7 +202,7 @@ def head_losses(labelled_part: DataFrame, head_scores: DataFrame, version: str)
 
     One row with scored_rows and val_loss (NULL when nothing is scored)."""
     scores = (head_scores.where((F.col("version") == version) & F.col("scores").isNotNull())
-              .select("review_id", "scores").dropDuplicates(["review_id"]))
+              .select("review_id", "scores").distinct())
     joined = labelled_part.join(scores, "review_id")
     aggs = [F.count(F.lit(1)).alias("scored_rows")]
     for i, a in enumerate(ASPECTS):
