@@ -200,3 +200,27 @@ def dashboard_refresh(window: DataFrame, trend_aspects: tuple[str, ...] = ("pric
                    .select(F.lit("trend_count").alias("figure"), F.lit(None).cast("string").alias("aspect"),
                            null_int.alias("sentiment"), "minute", "value"))
     return headline.unionByName(counts).unionByName(shares).unionByName(trend).unionByName(trend_count)
+
+
+def prediction_drift(predictions: DataFrame, test_labels: DataFrame) -> DataFrame:
+    """Per UTC day, aspect and code: the share of predictions with that code against the
+    share of test labels with it; only the four valid codes count on either side.
+
+    The label side holds at most 8 x 4 rows, so it joins the daily shares without a
+    shuffle of the predictions."""
+    daily = (long_codes(predictions.select(day_of(F.col("processed_at")).alias("day"),
+                                           *[pred_col(a) for a in ASPECTS]), ["day"])
+             .where(F.col("sentiment").between(-1, 2))
+             .groupBy("day", "aspect", "sentiment").agg(F.count(F.lit(1)).alias("n")))
+    daily = daily.withColumn("predicted_share",
+                             F.col("n") / F.sum("n").over(Window.partitionBy("day", "aspect")))
+    labels = (test_labels.select(*ASPECTS).unpivot([], list(ASPECTS), "aspect", "sentiment")
+              .where(F.col("sentiment").between(-1, 2))
+              .groupBy("aspect", "sentiment").agg(F.count(F.lit(1)).alias("m")))
+    labels = labels.withColumn("label_share", F.col("m") / F.sum("m").over(Window.partitionBy("aspect")))
+    out = daily.join(F.broadcast(labels.select("aspect", "sentiment", "label_share")),
+                     ["aspect", "sentiment"], "left")
+    return out.select("day", "aspect", F.col("sentiment").cast("int").alias("sentiment"),
+                      F.col("n").alias("predictions"), "predicted_share",
+                      F.coalesce("label_share", F.lit(0.0)).alias("label_share"),
+                      (F.col("predicted_share") - F.coalesce("label_share", F.lit(0.0))).alias("drift"))

@@ -61,3 +61,19 @@ DECODE_MESSAGES_SQL = (f"SELECT partition, \"offset\", review, review IS NOT NUL
 QUARANTINE_BAD_MESSAGES_SQL = (
     f"SELECT partition, \"offset\", s AS value, CASE WHEN ok THEN 'missing review' ELSE 'malformed' END AS reason "
     f"FROM ({_DECODED}) WHERE ({_REVIEW}) IS NULL")
+
+
+def rejects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of quarantined messages per topic partition and reason, with their share."""
+    return messages.rejects_by_day(read_table(spark, tables_dir, "review_messages"))
+
+
+REJECTS_REPORT_SQL = (
+    f"WITH r AS (SELECT CAST(ts AS DATE) AS day, partition, "
+    f"CASE WHEN ({_REVIEW}) IS NULL THEN (CASE WHEN ok THEN 'missing review' ELSE 'malformed' END) END AS reason "
+    f"FROM (SELECT ts, partition, s, coalesce({_OK}, false) AS ok FROM "
+    f"(SELECT ts, partition, {_TEXT} AS s FROM review_messages))), "
+    "g AS (SELECT day, partition, reason, count(*) AS n, sum(count(*)) OVER (PARTITION BY day, partition) AS messages "
+    "FROM r GROUP BY day, partition, reason) "
+    "SELECT day, partition, reason, n AS rejects, CAST(messages AS BIGINT) AS messages, n / messages AS share "
+    "FROM g WHERE reason IS NOT NULL")

@@ -183,3 +183,28 @@ DASHBOARD_REFRESH_SQL = (
     "FROM l WHERE aspect IN ('price', 'quality', 'general') GROUP BY minute, aspect "
     "UNION ALL SELECT 'trend_count', NULL, NULL, date_trunc('minute', processed_at), "
     "CAST(count(*) AS DOUBLE) FROM w GROUP BY 4")
+
+
+def prediction_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of each predicted code per aspect against its share among test labels."""
+    from aspectra.operators.evaluation import test_labels
+
+    labels = test_labels(read_table(spark, tables_dir, "labelled_reviews"))
+    return reports.prediction_drift(_predictions(spark, tables_dir), labels)
+
+
+_DAILY = ("WITH l AS (" + long_sql("sentiment_analysis", keys="CAST(processed_at AS DATE) AS day") + "), "
+          "d AS (SELECT day, aspect, sentiment, count(*) AS n FROM l WHERE sentiment BETWEEN -1 AND 2 "
+          "GROUP BY ALL), "
+          "t AS (SELECT DISTINCT review_id, " + ", ".join(ASPECTS) + " FROM labelled_reviews "
+          "WHERE dataset = 'test'), "
+          "tl AS (" + " UNION ALL ".join(f"SELECT '{a}' AS aspect, {a} AS sentiment FROM t" for a in ASPECTS)
+          + "), m AS (SELECT aspect, sentiment, count(*) AS m FROM tl WHERE sentiment BETWEEN -1 AND 2 "
+          "GROUP BY ALL), ms AS (SELECT aspect, sentiment, m / sum(m) OVER (PARTITION BY aspect) AS label_share "
+          "FROM m) ")
+PREDICTION_DRIFT_SQL = (
+    _DAILY + "SELECT d.day, d.aspect, CAST(d.sentiment AS INTEGER) AS sentiment, d.n AS predictions, "
+    "d.n / sum(d.n) OVER (PARTITION BY d.day, d.aspect) AS predicted_share, "
+    "coalesce(ms.label_share, 0.0) AS label_share, "
+    "d.n / sum(d.n) OVER (PARTITION BY d.day, d.aspect) - coalesce(ms.label_share, 0.0) AS drift "
+    "FROM d LEFT JOIN ms USING (aspect, sentiment)")

@@ -7,7 +7,7 @@ without a Python round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 BOM = "﻿"
 MALFORMED = "malformed"
@@ -86,3 +86,14 @@ def write_messages(messages: DataFrame, path: str | None = None, topic: str | No
         row_number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
         (out.withColumn("partition", F.spark_partition_id()).withColumn("offset", row_number)
          .write.mode("overwrite").parquet(path))
+
+
+def rejects_by_day(messages: DataFrame, time_col: str = "ts") -> DataFrame:
+    """Per day and topic partition: messages, rejects per reason and their share."""
+    reason = F.when(review_of(F.col("value")).isNull(), reject_reason(F.col("value")))
+    per = (messages.select(F.to_date(F.col(time_col)).alias("day"), "partition", reason.alias("reason"))
+           .groupBy("day", "partition", "reason").agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n").over(Window.partitionBy("day", "partition"))
+    return (per.withColumn("messages", total).where(F.col("reason").isNotNull())
+            .select("day", "partition", "reason", F.col("n").alias("rejects"), "messages",
+                    (F.col("n") / F.col("messages")).alias("share")))

@@ -47,6 +47,8 @@ PAIRS = {
     "unknown_token_share": (models.unknown_token_share, models.UNKNOWN_TOKEN_SHARE_SQL),
     "decode_messages": (ingest.decode_messages, ingest.DECODE_MESSAGES_SQL),
     "quarantine_bad_messages": (ingest.quarantine_bad_messages, ingest.QUARANTINE_BAD_MESSAGES_SQL),
+    "rejects_report": (ingest.rejects_report, ingest.REJECTS_REPORT_SQL),
+    "prediction_drift": (reports.prediction_drift, reports.PREDICTION_DRIFT_SQL),
 }
 
 
