@@ -51,6 +51,12 @@ class _Scorer:
 
     def codes(self, token_lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """(codes n x 8, failed n) for a batch of token lists."""
+        scores, failed = self.scores(token_lists)
+        codes = scores.reshape(len(scores), len(ASPECTS), NUM_CLASSES).argmax(axis=2) - 1
+        return codes.astype(np.int32), failed
+
+    def scores(self, token_lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """(raw class scores n x 32, failed n) for a batch of token lists."""
         ids, lengths = self.ids(token_lists)
         n = len(lengths)
         sums = np.zeros((n, self.weights.shape[1]))
@@ -65,9 +71,7 @@ class _Scorer:
                 sums[row_of[starts]] = np.add.reduceat(contrib, starts, axis=0)
             bad_rows = row_of[self.bad[ids[keep]]]
             failed[bad_rows] = True
-        scores = (self.bias + sums).reshape(n, len(ASPECTS), NUM_CLASSES)
-        codes = scores.argmax(axis=2) - 1
-        return codes.astype(np.int32), failed
+        return self.bias + sums, failed
 
 
 def _scorer(bc) -> _Scorer:
@@ -101,6 +105,31 @@ def score_tokens(tokens: Column, model: LinearModel, spark) -> Column:
     return _score(tokens)
 
 
+def score_tokens_raw(tokens: Column, model: LinearModel, spark) -> Column:
+    """The 32 raw class scores (head-major) of each row; fails the task on a scoring error."""
+    bc = _broadcast(spark, model)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def _raw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = _scorer(bc)
+        for tokens_batch in batches:
+            scores, failed = scorer.scores(tokens_batch)
+            if failed.any():
+                raise RuntimeError(f"model {scorer.model.version}: rows use token ids without valid weights")
+            yield pd.Series(list(scores))
+
+    return _raw(tokens)
+
+
+def head_cross_entropy(raw: Column, label: Column, head: int, floor: float = 1e-7) -> Column:
+    """-ln(max(p, floor)) where p is the softmax probability of class label + 1 in one head."""
+    s = F.slice(raw, head * NUM_CLASSES + 1, NUM_CLASSES)
+    top = F.array_max(s)
+    log_norm = top + F.log(F.aggregate(s, F.lit(0.0), lambda acc, x: acc + F.exp(x - top)))
+    p = F.exp(F.get(s, (label + 1).cast("int")) - log_norm)
+    return -F.log(F.greatest(p, F.lit(floor)))
+
+
 FALLBACK_TYPE = T.StructType([T.StructField("codes", T.ArrayType(T.IntegerType())),
                               T.StructField("error", T.StringType())])
 

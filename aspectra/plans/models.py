@@ -49,7 +49,7 @@ def _vocab_tokens(spark, tables_dir, version) -> list[str]:
 def train_rows(labelled: DataFrame) -> DataFrame:
     """Distinct training reviews in the split's train part, with cleaned tokens."""
     rows = training_part(labelled, "train", 42, "review", *ASPECTS)
-    return spread(rows).withColumn("tokens", TX.clean_tokens(F.col("review")))
+    return rows.withColumn("tokens", TX.clean_tokens(F.col("review")))
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str, cap: int = VOCAB_CAP) -> DataFrame:
@@ -60,7 +60,7 @@ def build_vocabulary(spark: SparkSession, tables_dir: str, cap: int = VOCAB_CAP)
 def encode_tokens(spark: SparkSession, tables_dir: str, version: str | None = None) -> DataFrame:
     """Vocabulary ids of every cleaned review's tokens (default: the production model's vocabulary)."""
     tokens = _vocab_tokens(spark, tables_dir, version)
-    reviews = spread(distinct_reviews(_labelled(spark, tables_dir), "review"))
+    reviews = distinct_reviews(_labelled(spark, tables_dir), "review")
     return reviews.select("review_id", S.encode_ids(TX.clean_tokens(F.col("review")), tokens, spark).alias("ids"))
 
 
@@ -74,7 +74,7 @@ def pad_sequences(spark: SparkSession, tables_dir: str, version: str | None = No
 def score_reviews(spark: SparkSession, tables_dir: str, version: str | None = None) -> DataFrame:
     """8 codes per labelled review under a stored linear model (default: production)."""
     model = stored_model(spark, tables_dir, version)
-    reviews = spread(distinct_reviews(_labelled(spark, tables_dir), "review"))
+    reviews = distinct_reviews(_labelled(spark, tables_dir), "review")
     return S.with_codes(reviews, model).select("review_id", F.lit(model.version).alias("model_version"), "codes")
 
 
@@ -85,7 +85,7 @@ def score_with_fallback(spark: SparkSession, tables_dir: str, version: str | Non
         model, error = stored_model(spark, tables_dir, v, strict=False), None
     except M.ModelLoadError as exc:
         model, error = None, str(exc)
-    reviews = spread(distinct_reviews(_labelled(spark, tables_dir), "review"))
+    reviews = distinct_reviews(_labelled(spark, tables_dir), "review")
     return S.with_codes_or_fallback(reviews, model, load_error=error).select("review_id", "codes", "error")
 
 
@@ -115,7 +115,7 @@ def evaluate_stored_model(spark: SparkSession, tables_dir: str, version: str | N
 
 def evaluate_linear_model(rows: DataFrame, model: M.LinearModel) -> DataFrame:
     """Registry-layout metrics of ``model`` on labelled ``rows`` (one per review_id)."""
-    reviews = spread(distinct_reviews(rows, "review", *ASPECTS))
+    reviews = distinct_reviews(rows, "review", *ASPECTS)
     scored = S.with_codes(reviews, model).withColumn("version", F.lit(model.version))
     preds = scored.select("review_id", "version", "codes")
     labels = scored.select("review_id", *ASPECTS)
@@ -127,6 +127,20 @@ def _eval_rows(labels: DataFrame, preds: DataFrame) -> DataFrame:
     return ev.evaluation_rows(labels, preds)
 
 
+def validation_loss(rows: DataFrame, model: M.LinearModel) -> float | None:
+    """Sum over the 8 heads of the mean softmax cross-entropy on labelled ``rows``
+    (rows whose label is outside -1..2 are left out per head)."""
+    from aspectra.functions.codes import valid_code
+
+    reviews = distinct_reviews(rows, "review", *ASPECTS)
+    raw = reviews.withColumn("_raw", S.score_tokens_raw(TX.clean_tokens(F.col("review")), model,
+                                                         rows.sparkSession))
+    means = raw.agg(*[F.avg(F.when(valid_code(F.col(a)), S.head_cross_entropy(F.col("_raw"), F.col(a), k)))
+                      .alias(a) for k, a in enumerate(ASPECTS)]).first()
+    present = [means[a] for a in ASPECTS if means[a] is not None]
+    return float(sum(present)) if present else None
+
+
 def unknown_token_share(spark: SparkSession, tables_dir: str, version: str | None = None) -> DataFrame:
     """Daily share of scored-review words the serving vocabulary does not know."""
     v = default_version(spark, tables_dir, version)
@@ -190,7 +204,7 @@ def train_logistic_model(spark: SparkSession, tables_dir: str, version: str = "c
 
 def test_quality(labelled: DataFrame, model: M.LinearModel) -> DataFrame:
     """Per aspect on valid test labels: rows, accuracy, weighted F1 and the majority baseline."""
-    tests = spread(distinct_reviews(labelled.where(F.col("dataset") == "test"), "review", *ASPECTS))
+    tests = distinct_reviews(labelled.where(F.col("dataset") == "test"), "review", *ASPECTS)
     scored = S.with_codes(tests, model).withColumn("version", F.lit(model.version))
     rows = ev.evaluation_rows(scored.select("review_id", *ASPECTS), scored.select("review_id", "version", "codes"))
     metrics = ev.aspect_metrics(ev.confusion_counts(rows))
@@ -257,7 +271,7 @@ def score_exported_model(spark: SparkSession, tables_dir: str, model_path: str,
     from aspectra.operators import onnx_model
 
     tokens = _vocab_tokens(spark, tables_dir, version)
-    reviews = spread(distinct_reviews(_labelled(spark, tables_dir), "review"))
+    reviews = distinct_reviews(_labelled(spark, tables_dir), "review")
     ids = S.pad_ids(S.encode_ids(TX.clean_tokens(F.col("review")), tokens, spark), max_len)
     try:
         data, key = onnx_model.load_model_bytes(model_path)

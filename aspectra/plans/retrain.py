@@ -54,7 +54,7 @@ def train_candidate(spark: SparkSession, labelled: DataFrame, version: str, stor
         validation = training_part(labelled, "validation", 42, "review", *jobs.ASPECTS)
         metrics = _metrics(jobs.evaluate_linear_model(validation, model)) or {}
         facts = {"train_samples": rows.count(), "val_samples": validation.count(),
-                 "epochs": 1, "val_loss": None}
+                 "epochs": 1, "val_loss": jobs.validation_loss(validation, model)}
         vocab.unpersist()
     finally:
         rows.unpersist()

@@ -114,3 +114,15 @@ def test_unloadable_exported_model_is_an_error():
         f.write(b"not a model")  # deliberately corrupted file, made up for the test
     with pytest.raises(Exception):
         onnx_model.load_model_bytes(path)
+
+
+def test_cross_entropy_matches_numpy(spark):
+    model = make_model(seed=11)
+    df = spark.createDataFrame([(1, "tốt đẹp", 1), (2, "", -1), (3, "chậm", 2)], "id int, review string, label int")
+    raw = df.withColumn("raw", S.score_tokens_raw(T.clean_tokens(F.col("review")), model, spark))
+    got = {r["id"]: (r["raw"], r["loss"]) for r in raw.withColumn(
+        "loss", S.head_cross_entropy(F.col("raw"), F.col("label"), 2)).collect()}
+    for i, text, label in [(1, "tốt đẹp", 1), (2, "", -1), (3, "chậm", 2)]:
+        scores = np.array(got[i][0][8:12])
+        p = np.exp(scores - scores.max()) / np.exp(scores - scores.max()).sum()
+        assert got[i][1] == pytest.approx(-np.log(max(p[label + 1], 1e-7)))
