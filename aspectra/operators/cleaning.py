@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from aspectra.functions import text as T
 from aspectra.functions.lexicons import SLANG, STOP_WORDS, VIETNAMESE_LETTERS
@@ -22,6 +22,11 @@ def distinct_reviews(labelled: DataFrame, *cols: str) -> DataFrame:
     return labelled.select(*keep).distinct()
 
 
+def tokens_of(cleaned: Column) -> Column:
+    """Tokens back from cleaned text (tokens never hold spaces; '' has none)."""
+    return F.when(cleaned == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(cleaned, " "))
+
+
 def with_clean(df: DataFrame, text_col: str = "review", slang: Mapping[str, str] = SLANG,
                stop_words: Iterable[str] = STOP_WORDS, letters: str = VIETNAMESE_LETTERS,
                tokens_col: str = "tokens", cleaned_col: str = "cleaned") -> DataFrame:

@@ -93,8 +93,12 @@ def split_dataset(labelled: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def training_part(labelled: DataFrame, part: str = "train", seed: int = SPLIT_SEED,
-                  *cols: str) -> DataFrame:
-    """Distinct training-set reviews that the split puts in ``part``."""
+                  *cols: str, distinct: bool = True) -> DataFrame:
+    """Training-set reviews that the split puts in ``part`` (one per id unless
+    ``distinct`` is off, which keeps copies for row-local work before a later
+    de-duplication)."""
     keep = cols or tuple(c for c in labelled.columns if c != "review_id")
     rows = labelled.where((F.col("dataset") == "train") & (split_part(F.col("review_id"), seed) == part))
+    if not distinct:
+        return rows.select("review_id", *keep)
     return distinct_reviews(rows, *keep)

@@ -56,6 +56,17 @@ def evaluation_rows(test_labels: DataFrame, predictions: DataFrame) -> DataFrame
             .where(valid_code(F.col("truth"))))
 
 
+def evaluation_rows_of(scored: DataFrame, version_col: str = "version") -> DataFrame:
+    """Long evaluation rows from rows that carry both the 8 labels and the codes."""
+    wide = scored.select(version_col, "review_id", *[
+        F.struct(F.col(a).alias("truth"), F.get(F.col("codes"), i).alias("prediction")).alias(a)
+        for i, a in enumerate(ASPECTS)])
+    longs = wide.unpivot([version_col, "review_id"], list(ASPECTS), "aspect", "pair")
+    return (longs.select(F.col(version_col).alias("version"), "review_id", "aspect",
+                         F.col("pair.truth").alias("truth"), F.col("pair.prediction").alias("prediction"))
+            .where(valid_code(F.col("truth"))))
+
+
 def test_labels(labelled: DataFrame, dataset: str = "test") -> DataFrame:
     return distinct_reviews(labelled.where(F.col("dataset") == dataset), *ASPECTS)
 

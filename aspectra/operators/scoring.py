@@ -83,9 +83,23 @@ def _scorer(bc) -> _Scorer:
     return s
 
 
+_BROADCASTS: list = []
+_KEEP_BROADCASTS = 4
+
+
 def _broadcast(spark, model: LinearModel):
+    """One broadcast per loaded model, reused across queries and micro-batches;
+    the oldest are released once more than a few models have been used."""
     ship_package(spark)
-    return spark.sparkContext.broadcast(model)
+    for m, bc in _BROADCASTS:
+        if m is model:
+            return bc
+    bc = spark.sparkContext.broadcast(model)
+    _BROADCASTS.append((model, bc))
+    while len(_BROADCASTS) > _KEEP_BROADCASTS:
+        _, old = _BROADCASTS.pop(0)
+        old.unpersist()
+    return bc
 
 
 def score_tokens(tokens: Column, model: LinearModel, spark) -> Column:
@@ -187,14 +201,15 @@ def encode_ids(tokens: Column, model_tokens: list[str], spark) -> Column:
     def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = pd.Index(bc.value)
         for tokens_batch in batches:
-            out = []
-            for t in tokens_batch:
-                if t is None or len(t) == 0:
-                    out.append(np.zeros(0, dtype=np.int32))
-                    continue
-                ids = index.get_indexer(np.asarray(t, dtype=object))
-                out.append(np.where(ids < 0, UNK_ID, ids).astype(np.int32))
-            yield pd.Series(out)
+            lists = [t if t is not None else () for t in tokens_batch]
+            lengths = np.fromiter((len(t) for t in lists), dtype=np.int64, count=len(lists))
+            if lengths.sum() == 0:
+                yield pd.Series([np.zeros(0, dtype=np.int32) for _ in lists])
+                continue
+            flat = np.concatenate([np.asarray(t, dtype=object) for t in lists])
+            ids = index.get_indexer(flat)
+            ids = np.where(ids < 0, UNK_ID, ids).astype(np.int32)
+            yield pd.Series(np.split(ids, np.cumsum(lengths)[:-1]))
 
     return _encode(tokens)
 

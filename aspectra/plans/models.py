@@ -12,7 +12,7 @@ from aspectra.operators import evaluation as ev
 from aspectra.operators import model as M
 from aspectra.operators import scoring as S
 from aspectra.operators import training as TR
-from aspectra.operators.cleaning import distinct_reviews, with_clean
+from aspectra.operators.cleaning import tokens_of, with_clean
 from aspectra.operators.dataset import training_part
 from aspectra.operators.partitioning import spread
 from aspectra.operators.vocab import build_vocabulary as _build_vocabulary
@@ -27,6 +27,12 @@ def _labelled(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "labelled_reviews")
 
 
+def _review_scan(spark, tables_dir) -> DataFrame:
+    """(review_id, review) straight from the scan: per-row work runs on its splits and
+    each job keeps one row per id afterwards (copies give equal results)."""
+    return spread(_labelled(spark, tables_dir).select("review_id", "review"))
+
+
 def stored_model(spark: SparkSession, tables_dir: str, version: str | None, strict: bool = True
                  ) -> M.LinearModel:
     v = default_version(spark, tables_dir, version)
@@ -47,9 +53,13 @@ def _vocab_tokens(spark, tables_dir, version) -> list[str]:
 
 
 def train_rows(labelled: DataFrame) -> DataFrame:
-    """Distinct training reviews in the split's train part, with cleaned tokens."""
-    rows = training_part(labelled, "train", 42, "review", *ASPECTS)
-    return rows.withColumn("tokens", TX.clean_tokens(F.col("review")))
+    """Training reviews of the split's train part, one per id, with cleaned tokens.
+
+    Cleaning runs on the scan's splits before the de-duplication shuffle, which
+    then carries the shorter cleaned text."""
+    rows = spread(training_part(labelled, "train", 42, "review", *ASPECTS, distinct=False))
+    cleaned = with_clean(rows).select("review_id", *ASPECTS, "cleaned").distinct()
+    return cleaned.withColumn("tokens", tokens_of(F.col("cleaned")))
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str, cap: int = VOCAB_CAP) -> DataFrame:
@@ -60,8 +70,9 @@ def build_vocabulary(spark: SparkSession, tables_dir: str, cap: int = VOCAB_CAP)
 def encode_tokens(spark: SparkSession, tables_dir: str, version: str | None = None) -> DataFrame:
     """Vocabulary ids of every cleaned review's tokens (default: the production model's vocabulary)."""
     tokens = _vocab_tokens(spark, tables_dir, version)
-    reviews = distinct_reviews(_labelled(spark, tables_dir), "review")
-    return reviews.select("review_id", S.encode_ids(TX.clean_tokens(F.col("review")), tokens, spark).alias("ids"))
+    reviews = _review_scan(spark, tables_dir)
+    return reviews.select("review_id", S.encode_ids(TX.clean_tokens(F.col("review")), tokens, spark)
+                          .alias("ids")).distinct()
 
 
 def pad_sequences(spark: SparkSession, tables_dir: str, version: str | None = None,
@@ -74,8 +85,9 @@ def pad_sequences(spark: SparkSession, tables_dir: str, version: str | None = No
 def score_reviews(spark: SparkSession, tables_dir: str, version: str | None = None) -> DataFrame:
     """8 codes per labelled review under a stored linear model (default: production)."""
     model = stored_model(spark, tables_dir, version)
-    reviews = distinct_reviews(_labelled(spark, tables_dir), "review")
-    return S.with_codes(reviews, model).select("review_id", F.lit(model.version).alias("model_version"), "codes")
+    reviews = _review_scan(spark, tables_dir)
+    return (S.with_codes(reviews, model)
+            .select("review_id", F.lit(model.version).alias("model_version"), "codes").distinct())
 
 
 def score_with_fallback(spark: SparkSession, tables_dir: str, version: str | None = None) -> DataFrame:
@@ -85,8 +97,9 @@ def score_with_fallback(spark: SparkSession, tables_dir: str, version: str | Non
         model, error = stored_model(spark, tables_dir, v, strict=False), None
     except M.ModelLoadError as exc:
         model, error = None, str(exc)
-    reviews = distinct_reviews(_labelled(spark, tables_dir), "review")
-    return S.with_codes_or_fallback(reviews, model, load_error=error).select("review_id", "codes", "error")
+    reviews = _review_scan(spark, tables_dir)
+    return (S.with_codes_or_fallback(reviews, model, load_error=error)
+            .select("review_id", "codes", "error").distinct())
 
 
 def batch_scoring(spark: SparkSession, tables_dir: str, version: str | None = None,
@@ -113,18 +126,18 @@ def evaluate_stored_model(spark: SparkSession, tables_dir: str, version: str | N
     return evaluate_linear_model(labelled.where(F.col("dataset") == "test"), model)
 
 
-def evaluate_linear_model(rows: DataFrame, model: M.LinearModel) -> DataFrame:
-    """Registry-layout metrics of ``model`` on labelled ``rows`` (one per review_id)."""
-    reviews = distinct_reviews(rows, "review", *ASPECTS)
-    scored = S.with_codes(reviews, model).withColumn("version", F.lit(model.version))
-    preds = scored.select("review_id", "version", "codes")
-    labels = scored.select("review_id", *ASPECTS)
-    return ev.registry_layout(ev.aspect_metrics(ev.confusion_counts(_eval_rows(labels, preds))))
+def scored_labelled(rows: DataFrame, model: M.LinearModel) -> DataFrame:
+    """One row per review id of labelled ``rows`` (a scan) with its labels and codes.
+
+    Scoring runs on the scan's splits; copies are dropped after scoring."""
+    scored = S.with_codes(spread(rows.select("review_id", "review", *ASPECTS)), model)
+    return scored.select("review_id", *ASPECTS, "codes").distinct().withColumn("version", F.lit(model.version))
 
 
-def _eval_rows(labels: DataFrame, preds: DataFrame) -> DataFrame:
-    # Labels and predictions come from the same scored rows; join them back by id.
-    return ev.evaluation_rows(labels, preds)
+def evaluate_linear_model(rows: DataFrame, model: M.LinearModel) -> DataFrame:
+    """Registry-layout metrics of ``model`` on labelled ``rows`` (a scan of labelled reviews)."""
+    return ev.registry_layout(ev.aspect_metrics(ev.confusion_counts(
+        ev.evaluation_rows_of(scored_labelled(rows, model)))))
 
 
 def validation_loss(rows: DataFrame, model: M.LinearModel) -> float | None:
@@ -132,9 +145,9 @@ def validation_loss(rows: DataFrame, model: M.LinearModel) -> float | None:
     (rows whose label is outside -1..2 are left out per head)."""
     from aspectra.functions.codes import valid_code
 
-    reviews = distinct_reviews(rows, "review", *ASPECTS)
-    raw = reviews.withColumn("_raw", S.score_tokens_raw(TX.clean_tokens(F.col("review")), model,
-                                                         rows.sparkSession))
+    reviews = spread(rows.select("review_id", "review", *ASPECTS))
+    raw = reviews.select("review_id", *ASPECTS, S.score_tokens_raw(
+        TX.clean_tokens(F.col("review")), model, rows.sparkSession).alias("_raw")).distinct()
     means = raw.agg(*[F.avg(F.when(valid_code(F.col(a)), S.head_cross_entropy(F.col("_raw"), F.col(a), k)))
                       .alias(a) for k, a in enumerate(ASPECTS)]).first()
     present = [means[a] for a in ASPECTS if means[a] is not None]
@@ -204,9 +217,7 @@ def train_logistic_model(spark: SparkSession, tables_dir: str, version: str = "c
 
 def test_quality(labelled: DataFrame, model: M.LinearModel) -> DataFrame:
     """Per aspect on valid test labels: rows, accuracy, weighted F1 and the majority baseline."""
-    tests = distinct_reviews(labelled.where(F.col("dataset") == "test"), "review", *ASPECTS)
-    scored = S.with_codes(tests, model).withColumn("version", F.lit(model.version))
-    rows = ev.evaluation_rows(scored.select("review_id", *ASPECTS), scored.select("review_id", "version", "codes"))
+    rows = ev.evaluation_rows_of(scored_labelled(labelled.where(F.col("dataset") == "test"), model))
     metrics = ev.aspect_metrics(ev.confusion_counts(rows))
     per_label = rows.groupBy("aspect", "truth").agg(F.count(F.lit(1)).alias("n"))
     baseline = per_label.groupBy("aspect").agg((F.max("n") / F.sum("n")).alias("baseline"))
@@ -271,7 +282,7 @@ def score_exported_model(spark: SparkSession, tables_dir: str, model_path: str,
     from aspectra.operators import onnx_model
 
     tokens = _vocab_tokens(spark, tables_dir, version)
-    reviews = distinct_reviews(_labelled(spark, tables_dir), "review")
+    reviews = _review_scan(spark, tables_dir)
     ids = S.pad_ids(S.encode_ids(TX.clean_tokens(F.col("review")), tokens, spark), max_len)
     try:
         data, key = onnx_model.load_model_bytes(model_path)
@@ -279,5 +290,6 @@ def score_exported_model(spark: SparkSession, tables_dir: str, model_path: str,
         if not fallback:
             raise
         S.log.warning("exported model %s failed to load; every row falls back", model_path)
-        return reviews.select("review_id", F.array_repeat(F.lit(-1), len(ASPECTS)).alias("codes"))
-    return reviews.select("review_id", onnx_model.score_exported(ids, spark, data, key, max_len).alias("codes"))
+        return reviews.select("review_id", F.array_repeat(F.lit(-1), len(ASPECTS)).alias("codes")).distinct()
+    return reviews.select("review_id", onnx_model.score_exported(ids, spark, data, key, max_len)
+                          .alias("codes")).distinct()

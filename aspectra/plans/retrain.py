@@ -51,9 +51,10 @@ def train_candidate(spark: SparkSession, labelled: DataFrame, version: str, stor
             weights = jobs.TR.naive_bayes_weights(rows, vocab)
         path = M.save_model_frames(store_root, version, vocab, weights)
         model = M.load_stored_model(spark, store_root, version)
-        validation = training_part(labelled, "validation", 42, "review", *jobs.ASPECTS)
+        validation = training_part(labelled, "validation", 42, "review", *jobs.ASPECTS, distinct=False)
         metrics = _metrics(jobs.evaluate_linear_model(validation, model)) or {}
-        facts = {"train_samples": rows.count(), "val_samples": validation.count(),
+        facts = {"train_samples": rows.count(),
+                 "val_samples": validation.select("review_id").distinct().count(),
                  "epochs": 1, "val_loss": jobs.validation_loss(validation, model)}
         vocab.unpersist()
     finally:

@@ -6,40 +6,44 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aspectra.functions import text as T
 from aspectra.functions.lexicons import SLANG, STOP_WORDS, VIETNAMESE_LETTERS
-from aspectra.operators.cleaning import distinct_reviews, with_clean
+from aspectra.operators.cleaning import tokens_of, with_clean
 from aspectra.operators.partitioning import spread
 from aspectra.sources.tables import read_table
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_reviews(read_table(spark, tables_dir, "labelled_reviews"), "review")
+    # Row-local text work runs on the scan's splits; each job then keeps one row
+    # per review id (copies give equal results, and collapse map-side).
+    return spread(read_table(spark, tables_dir, "labelled_reviews").select("review_id", "review"))
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased review text with only Latin and Vietnamese letters and single spaces."""
-    return _reviews(spark, tables_dir).select("review_id", T.normalize_text(F.col("review")).alias("normalized"))
+    return _reviews(spark, tables_dir).select(
+        "review_id", T.normalize_text(F.col("review")).alias("normalized")).distinct()
 
 
 def tokenize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of the normalised review text."""
     return _reviews(spark, tables_dir).select(
-        "review_id", T.tokenize(T.normalize_text(F.col("review"))).alias("tokens"))
+        "review_id", T.tokenize(T.normalize_text(F.col("review"))).alias("tokens")).distinct()
 
 
 def expand_slang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens with slang replaced by standard words, once."""
     return _reviews(spark, tables_dir).select(
-        "review_id", T.expand_slang(T.tokenize(T.normalize_text(F.col("review")))).alias("tokens"))
+        "review_id", T.expand_slang(T.tokenize(T.normalize_text(F.col("review")))).alias("tokens")).distinct()
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slang-expanded tokens without stop words."""
-    return _reviews(spark, tables_dir).select("review_id", T.clean_tokens(F.col("review")).alias("tokens"))
+    return _reviews(spark, tables_dir).select("review_id", T.clean_tokens(F.col("review")).alias("tokens")).distinct()
 
 
 def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every review cleaned end to end: tokens and their space-joined text."""
-    return with_clean(_reviews(spark, tables_dir)).select("review_id", "cleaned", "tokens")
+    cleaned = with_clean(_reviews(spark, tables_dir)).select("review_id", "cleaned").distinct()
+    return cleaned.select("review_id", "cleaned", tokens_of(F.col("cleaned")).alias("tokens"))
 
 
 def clean_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
