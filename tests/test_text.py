@@ -13,7 +13,7 @@ from aspectra.functions.lexicons import SLANG, STOP_WORDS, VIETNAMESE_LETTERS
 NBSP = "\u00a0"
 
 
-def reference_clean(text):
+def plain_python_clean(text):
     """Plain-Python statement of the four cleaning steps."""
     lowered = ("" if text is None else text).replace("İ", "i").lower()
     normalized = re.sub(f"[^a-z{VIETNAMESE_LETTERS}]+", " ", lowered).strip(" ")
@@ -77,7 +77,7 @@ def test_matches_brute_force(spark, texts):
     got = {r["i"]: (r["n"], list(r["t"])) for r in df.select(
         "i", T.normalize_text(F.col("review")).alias("n"), T.clean_tokens(F.col("review")).alias("t")).collect()}
     for i, t in rows:
-        assert got[i] == reference_clean(t), t
+        assert got[i] == plain_python_clean(t), t
     stepwise = df.select("i", T.remove_stopwords(T.expand_slang(T.tokenize(T.normalize_text(F.col("review")))))
                          .alias("s"), T.clean_tokens(F.col("review")).alias("t"))
     assert stepwise.where(F.col("s") != F.col("t")).count() == 0
