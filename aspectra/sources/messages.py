@@ -33,17 +33,20 @@ def _parts(value: Column) -> tuple[Column, Column, Column, Column]:
     return text, parsed, is_object, kind
 
 
+def _review_from(text: Column, parsed: Column, is_object: Column, kind: Column) -> Column:
+    as_string = F.try_variant_get(parsed, "$.review", "string")
+    scalar = kind.isin(*_SCALAR_KINDS) | kind.startswith("DECIMAL")
+    return (F.when(is_object & (kind == "STRING"), as_string)
+            .when(is_object & scalar, F.get_json_object(text, "$.review")))
+
+
 def review_of(value: Column) -> Column:
     """The review text of a message value, or NULL when it carries no usable review.
 
     A string is returned with escapes resolved; a number or boolean gives its
     JSON text; anything else (NULL, empty, malformed, byte-order mark, not an
     object, key in another case, JSON null, array or object) gives NULL."""
-    text, parsed, is_object, kind = _parts(value)
-    as_string = F.try_variant_get(parsed, "$.review", "string")
-    scalar = kind.isin(*_SCALAR_KINDS) | kind.startswith("DECIMAL")
-    return (F.when(is_object & (kind == "STRING"), as_string)
-            .when(is_object & scalar, F.get_json_object(text, "$.review")))
+    return _review_from(*_parts(value))
 
 
 def reject_reason(value: Column) -> Column:
@@ -52,18 +55,33 @@ def reject_reason(value: Column) -> Column:
     return F.when(~F.coalesce(is_object, F.lit(False)), F.lit(MALFORMED)).otherwise(F.lit(MISSING_REVIEW))
 
 
+def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``review`` and ``reason`` (NULL for usable messages), parsing each value once."""
+    text, parsed, is_object, kind = _parts(F.col(value_col))
+    staged = messages.withColumns({"_text": text, "_parsed": parsed})
+    staged = staged.withColumns({
+        "_is_object": F.coalesce(F.col("_parsed").isNotNull()
+                                 & F.schema_of_variant(F.col("_parsed")).startswith("OBJECT")
+                                 & ~F.coalesce(F.col("_text").startswith(BOM), F.lit(False)), F.lit(False)),
+        "_kind": F.schema_of_variant(F.try_variant_get(F.col("_parsed"), "$.review", "variant"))})
+    review = _review_from(F.col("_text"), F.col("_parsed"), F.col("_is_object"), F.col("_kind"))
+    staged = staged.withColumn("review", review)
+    reason = F.when(F.col("review").isNull(),
+                    F.when(F.col("_is_object"), F.lit(MISSING_REVIEW)).otherwise(F.lit(MALFORMED)))
+    return staged.withColumn("reason", reason).drop("_text", "_parsed", "_is_object", "_kind")
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """(partition, offset, review, valid) for every message."""
-    review = review_of(F.col("value"))
-    return messages.select("partition", "offset", review.alias("review")).withColumn(
-        "valid", F.col("review").isNotNull())
+    return (with_decoded(messages.select("partition", "offset", "value"))
+            .select("partition", "offset", "review", F.col("review").isNotNull().alias("valid")))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages without a usable review: raw value as text and the reason."""
-    bad = messages.where(review_of(F.col("value")).isNull())
-    return bad.select("partition", "offset", F.col("value").cast("string").alias("value"),
-                      reject_reason(F.col("value")).alias("reason"))
+    decoded = with_decoded(messages.select("partition", "offset", "value"))
+    return decoded.where(F.col("reason").isNotNull()).select(
+        "partition", "offset", F.col("value").cast("string").alias("value"), "reason")
 
 
 def to_messages(reviews: DataFrame, id_col: str = "review_id") -> DataFrame:
@@ -90,8 +108,8 @@ def write_messages(messages: DataFrame, path: str | None = None, topic: str | No
 
 def rejects_by_day(messages: DataFrame, time_col: str = "ts") -> DataFrame:
     """Per day and topic partition: messages, rejects per reason and their share."""
-    reason = F.when(review_of(F.col("value")).isNull(), reject_reason(F.col("value")))
-    per = (messages.select(F.to_date(F.col(time_col)).alias("day"), "partition", reason.alias("reason"))
+    per = (with_decoded(messages.select(time_col, "partition", "value"))
+           .select(F.to_date(F.col(time_col)).alias("day"), "partition", "reason")
            .groupBy("day", "partition", "reason").agg(F.count(F.lit(1)).alias("n")))
     total = F.sum("n").over(Window.partitionBy("day", "partition"))
     return (per.withColumn("messages", total).where(F.col("reason").isNotNull())

@@ -21,7 +21,7 @@ from aspectra.config import ASPECTS
 from aspectra.operators.model import LinearModel
 from aspectra.operators.partitioning import spread
 from aspectra.operators.scoring import with_codes
-from aspectra.sources.messages import MESSAGE_SCHEMA, reject_reason, review_of
+from aspectra.sources.messages import MESSAGE_SCHEMA, with_decoded
 from aspectra.sources.tables import stream_path
 
 # Row keys: (partition, offset) packed into one BIGINT; offsets stay below 2^40.
@@ -98,8 +98,7 @@ def scoring_batch(batch: DataFrame, batch_id: int, chooser: VersionChooser, out_
                   passthrough: tuple[str, ...] = (), after_predictions: Callable | None = None) -> None:
     """Score one micro-batch and write its predictions and rejects (replay-safe)."""
     batch = spread(batch)
-    decoded = batch.select("partition", "offset", "value", *passthrough,
-                           review_of(F.col("value")).alias("review"))
+    decoded = with_decoded(batch.select("partition", "offset", "value", *passthrough))
     version = chooser.version_for(batch_id)
     model = chooser.model(version)
     valid = decoded.where(F.col("review").isNotNull())
@@ -112,9 +111,9 @@ def scoring_batch(batch: DataFrame, batch_id: int, chooser: VersionChooser, out_
     preds.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions", f"batch_id={batch_id}"))
     if after_predictions is not None:
         after_predictions(batch_id)
-    rejects = decoded.where(F.col("review").isNull()).select(
+    rejects = decoded.where(F.col("reason").isNotNull()).select(
         F.col("partition").cast("int"), F.col("offset").cast("long"),
-        F.col("value").cast("string").alias("value"), reject_reason(F.col("value")).alias("reason"))
+        F.col("value").cast("string").alias("value"), "reason")
     rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", f"batch_id={batch_id}"))
 
 
