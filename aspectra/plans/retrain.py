@@ -91,6 +91,25 @@ def promote_model(spark: SparkSession, tables_dir: str, version: str | None = No
     return store.promote(version, clock or _now()).select("version", "is_production")
 
 
+def promotion_decision(candidate: tuple | None, production_version: str | None,
+                       production: tuple | None, auto_deploy: bool) -> str:
+    """'refuse', 'evaluate_only', 'promote' or 'keep' for a candidate's (accuracy, F1).
+
+    A candidate that cannot be scored is refused.  Without auto-deploy nothing is
+    promoted.  With no production model the candidate is promoted; a production
+    model that cannot be scored blocks it; otherwise both means must be strictly
+    higher (a tie is not a win)."""
+    if candidate is None or candidate[0] is None or candidate[1] is None:
+        return "refuse"
+    if not auto_deploy:
+        return "evaluate_only"
+    if production_version is None:
+        return "promote"
+    if production is None or production[0] is None or production[1] is None:
+        return "keep"
+    return "promote" if candidate[0] > production[0] and candidate[1] > production[1] else "keep"
+
+
 def retrain_and_promote(spark: SparkSession, tables_dir: str, auto_deploy: bool = True,
                         clock: dt.datetime | None = None, state_dir: str | None = None) -> DataFrame:
     """The weekly job; one decision row.  The decision and its test metrics are kept
@@ -140,16 +159,8 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, auto_deploy: bool
     c_acc, c_f1 = cand["avg_accuracy"], cand["avg_f1_score"]
     p_acc = prod["avg_accuracy"] if prod else None
     p_f1 = prod["avg_f1_score"] if prod else None
-    if not auto_deploy:
-        decision = "evaluate_only"
-    elif production_version is None:
-        decision = "promote"
-    elif prod is None:
-        decision = "keep"
-    elif c_acc is not None and c_f1 is not None and c_acc > p_acc and c_f1 > p_f1:
-        decision = "promote"
-    else:
-        decision = "keep"
+    decision = promotion_decision((c_acc, c_f1), production_version, (p_acc, p_f1) if prod else None,
+                                  auto_deploy)
     if decision == "promote":
         store.promote(candidate_version, clock)
     return decide(c_acc, c_f1, p_acc, p_f1, decision, reason)

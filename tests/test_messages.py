@@ -89,3 +89,19 @@ def test_csv_missing_column_refused(spark):
     bad = _write(folder, "test", "Review,Price,Shipping\nabc,1,1\n")
     with pytest.raises(csv_reviews.CsvSchemaError):
         csv_reviews.read_review_csv(spark, bad, "test")
+
+
+def test_validate_dataset_counts_and_missing_columns(spark):
+    from aspectra.operators.dataset import validate_dataset
+
+    labels = ", ".join(f"{a} int" for a in ("price", "shipping", "outlook", "quality", "size", "shop_service",
+                                            "general", "others"))
+    rows = [(1, "ok", *([0] * 8), "train"), (1, "ok", *([0] * 8), "train"), (2, None, 3, *([0] * 7), "train"),
+            (3, "x", None, *([0] * 7), "train")]
+    df = spark.createDataFrame(rows, f"review_id long, review string, {labels}, dataset string")
+    got = {r["dataset"]: r for r in validate_dataset(df).collect()}
+    assert (got["train"]["row_count"], got["train"]["null_review_count"], got["train"]["bad_label_count"]) == (4, 1, 2)
+    assert got["train"]["passed"] is True
+    assert got["test"]["row_count"] == 0 and got["test"]["passed"] is False
+    missing = validate_dataset(df.drop("others").withColumnRenamed("price", "PRICE")).collect()
+    assert all(r["missing_columns"] == ["others"] and r["passed"] is False for r in missing)

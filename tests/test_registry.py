@@ -79,3 +79,19 @@ def test_audit_flags(spark):
     assert audit["v_20240107_020000"]["version_malformed"] is False
     bad = base_registry(spark).limit(1).withColumn("version", reg.F.lit("v_20240230_020000"))
     assert reg.registry_audit(bad).first()["version_malformed"] is True
+
+
+@pytest.mark.parametrize("prod_version, prod, cand, auto, expected", [
+    ("p", (0.80, 0.70), (0.81, 0.71), True, "promote"),
+    ("p", (0.80, 0.70), (0.81, 0.71), False, "evaluate_only"),
+    ("p", (0.80, 0.70), (0.90, 0.70), True, "keep"),
+    ("p", (0.80, 0.70), (0.79, 0.90), True, "keep"),
+    (None, None, (0.10, 0.10), True, "promote"),
+    (None, None, (0.10, 0.10), False, "evaluate_only"),
+    ("p", None, (0.90, 0.90), True, "keep"),
+    (None, None, None, True, "refuse"),
+])
+def test_promotion_decision(prod_version, prod, cand, auto, expected):
+    from aspectra.plans.retrain import promotion_decision
+
+    assert promotion_decision(cand, prod_version, prod, auto) == expected

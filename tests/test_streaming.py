@@ -75,3 +75,31 @@ def test_rollup_equals_batch_with_late_rows(spark, sf001):
     want = {(r["minute"], r["aspect"], r["sentiment"]): r["count"] for r in rollup.minute_counts(preds).collect()}
     assert got == want
     assert len(os.listdir(os.path.join(folder, "out", "updates"))) >= 3
+
+
+def test_stream_follows_promotions(spark, sf001, setup):
+    from aspectra.operators.registry_store import RegistryStore
+    from aspectra.operators import registry as reg
+    import datetime as dt
+
+    model, topic, msgs = setup
+    other = load_linear_model(read_table(spark, sf001, "vocabulary"), read_table(spark, sf001, "model_weights"),
+                              "v_20240310_020709")
+    models = {VERSION: model, "v_20240310_020709": other}
+    out = tempfile.mkdtemp(prefix="aspectra-switch-test-")
+    store = RegistryStore(read_table(spark, sf001, "model_versions"), os.path.join(out, "registry"))
+    chooser = ss.VersionChooser(spark, out, lambda: reg.production_version(store.current()), models.__getitem__)
+
+    def handle(batch, batch_id):
+        ss.scoring_batch(batch, batch_id, chooser, out)
+        if batch_id == 1:
+            store.promote("v_20240310_020709", dt.datetime(2024, 4, 1))
+
+    (ss.file_messages(spark, topic, 1).writeStream.foreachBatch(handle)
+     .option("checkpointLocation", os.path.join(out, "ckpt")).trigger(availableNow=True).start()
+     .awaitTermination())
+    used = {r["batch_id"]: r["model_version"] for r in
+            spark.read.parquet(os.path.join(out, "predictions")).select("batch_id", "model_version")
+            .distinct().collect()}
+    assert used[0] == VERSION and used[1] == VERSION
+    assert all(v == "v_20240310_020709" for b, v in used.items() if b >= 2)
