@@ -10,6 +10,7 @@ multinomial logistic regression on sparse token-count vectors.  Both give a
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -98,15 +99,22 @@ def logistic_weights(rows: DataFrame, vocabulary: DataFrame, max_len: int = MAX_
                                               outputCol="features")
     features = cv.transform(docs).select("features", *ASPECTS).cache()
     weights = np.zeros((n, WIDTH))
+
+    def fit(k: int, aspect: str):
+        train = features.where(valid_code(F.col(aspect))).select(
+            "features", (F.col(aspect) + 1).cast("double").alias("label"))
+        lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg_param,
+                                standardization=False, featuresCol="features", labelCol="label")
+        return k, lr.fit(train)
+
     try:
-        for k, a in enumerate(ASPECTS):
-            train = features.where(valid_code(F.col(a))).select(
-                "features", (F.col(a) + 1).cast("double").alias("label"))
-            lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg_param,
-                                    standardization=False, featuresCol="features", labelCol="label")
-            fit = lr.fit(train)
-            coef = fit.coefficientMatrix.toArray()
-            inter = fit.interceptVector.toArray()
+        # The 8 heads are independent fits; submitting them together lets the
+        # scheduler run their jobs side by side.
+        with ThreadPoolExecutor(max_workers=len(ASPECTS)) as pool:
+            fits = list(pool.map(lambda ka: fit(*ka), enumerate(ASPECTS)))
+        for k, model in fits:
+            coef = model.coefficientMatrix.toArray()
+            inter = model.interceptVector.toArray()
             for c in range(NUM_CLASSES):
                 if c < coef.shape[0]:
                     weights[1:, k * NUM_CLASSES + c] = coef[c]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from aspectra.operators import evaluation as ev
 
+# Labels and predictions made up for the test.
 TRUTH = [-1, -1, -1, 0, 0, 1, 1, 1]
 PRED = [-1, -1, 0, 0, 1, 1, 1, 2]
 

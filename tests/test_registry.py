@@ -31,6 +31,7 @@ def test_compare_decision(spark, prod, cand, wins, reason):
 
 
 def base_registry(spark):
+    # Two registry rows made up for the test.
     clock = dt.datetime(2024, 1, 7, 3, 0)
     a = reg.registry_row(spark, "v_20240107_020000", "/m/a", {"avg_accuracy": 0.8, "avg_f1_score": 0.7},
                          {"epochs": 1}, clock)

@@ -21,6 +21,7 @@ def row(i, ts, general, price=-1, quality=-1):
 
 @pytest.fixture(scope="module")
 def preds(spark):
+    # Stored predictions made up for the test, placed around the window edges.
     t = dt.datetime
     rows = [
         row(1, t(2024, 1, 30, 23, 0, 0), 1, price=2),          # exactly on the 1-hour cutoff: kept

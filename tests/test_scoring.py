@@ -14,6 +14,7 @@ TOKENS = ["", "[UNK]", "tốt", "đẹp", "giao", "nhanh", "chậm"]
 
 
 def make_model(seed=7, max_len=4):
+    # A random model over a made-up vocabulary.
     rng = np.random.default_rng(seed)
     weights = rng.normal(size=(len(TOKENS), M.WIDTH))
     return M.LinearModel("v_test", TOKENS, weights, max_len)

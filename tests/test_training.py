@@ -12,7 +12,7 @@ from aspectra.plans import models as jobs
 
 
 def labelled_rows(spark):
-    # Three tiny training reviews with their cleaned tokens and labels.
+    # Three tiny training reviews, made up for the test, with cleaned tokens and labels.
     data = [
         (1, ["tốt", "tốt", "đẹp"], [1, -1, -1, 1, -1, -1, 1, -1]),
         (2, ["chậm", "tệ"], [-1, 0, -1, 0, -1, -1, 0, None]),
