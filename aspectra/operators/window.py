@@ -34,13 +34,18 @@ def window_start(as_of=None, hours: int = DEFAULT_WINDOW_HOURS) -> Column:
 
 
 def trailing_window(predictions: DataFrame, as_of=None, hours: int = DEFAULT_WINDOW_HOURS,
-                    time_col: str = "processed_at") -> DataFrame:
+                    time_col: str = "processed_at", day_col: str = "day") -> DataFrame:
     """Rows with ``time_col >= as_of - hours``; inclusive, with no upper bound.
 
-    The bound is a literal, so the filter reaches the Parquet scan and, on a
-    table partitioned by date, prunes partitions.
+    The bound is a literal, so the filter reaches the Parquet scan.  When the
+    table is partitioned by the date of ``time_col`` (a ``day`` column), the
+    same bound on the date is added so whole date folders are pruned.
     """
-    return predictions.where(F.col(time_col) >= window_start(as_of, hours))
+    start = window_start(as_of, hours)
+    out = predictions.where(F.col(time_col) >= start)
+    if day_col in predictions.columns:
+        out = out.where(F.col(day_col) >= F.to_date(start))
+    return out
 
 
 def minute_of(ts: Column) -> Column:

@@ -58,26 +58,36 @@ def _file_schema(spark: SparkSession, folder: str):
 
 
 class VersionChooser:
-    """Chooses the model version of each micro-batch and remembers the choice
-    under the batch id, so a replayed batch is scored by the same version."""
+    """Plans each micro-batch: the model version to score it with and its clock.
+
+    The plan is stored under the batch id before any output is written, so a
+    replayed batch (after a failure or restart) is scored by the same version
+    and stamped with the same processing time; its rewritten rows are then
+    identical, down to the date folder they land in."""
 
     def __init__(self, spark: SparkSession, state_dir: str, choose: Callable[[], str],
                  load: Callable[[str], LinearModel]):
         self.spark, self.path, self.choose, self.load = spark, os.path.join(state_dir, "batch_versions"), choose, load
         self._models: dict[str, LinearModel] = {}
 
-    def version_for(self, batch_id: int) -> str:
+    def plan_for(self, batch_id: int) -> tuple[str, str]:
+        """(version, processing time as 'yyyy-MM-dd HH:mm:ss.ffffff' UTC) of a batch."""
         folder = os.path.join(self.path, f"batch_id={batch_id}")
         try:
             row = self.spark.read.parquet(folder).first()
             if row is not None:
-                return row["version"]
+                return row["version"], row["processed_at"]
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
         version = self.choose()
-        self.spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(folder)
-        return version
+        clock = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")
+        self.spark.createDataFrame([(version, clock)], "version string, processed_at string").write.mode(
+            "overwrite").parquet(folder)
+        return version, clock
+
+    def version_for(self, batch_id: int) -> str:
+        return self.plan_for(batch_id)[0]
 
     def model(self, version: str) -> LinearModel:
         if version not in self._models:
@@ -89,32 +99,29 @@ def fixed_version(version: str, load: Callable[[str], LinearModel]):
     return (lambda: version), load
 
 
-def utc_now_literal():
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
 def scoring_batch(batch: DataFrame, batch_id: int, chooser: VersionChooser, out_dir: str,
                   passthrough: tuple[str, ...] = (), after_predictions: Callable | None = None) -> None:
     """Score one micro-batch and write its predictions and rejects (replay-safe)."""
     batch = spread(batch)
     decoded = with_decoded(batch.select("partition", "offset", "value", *passthrough))
-    version = chooser.version_for(batch_id)
+    version, clock = chooser.plan_for(batch_id)
     model = chooser.model(version)
+    # All rows of a batch share its clock, so each batch lands in one date folder.
+    folder = f"day={clock[:10]}/batch_id={batch_id}"
     valid = decoded.where(F.col("review").isNotNull())
     scored = with_codes(valid, model)
     preds = scored.select(
         F.col("partition").cast("int"), F.col("offset").cast("long"), "review",
         *[F.get("codes", i).alias(f"pred_{a}") for i, a in enumerate(ASPECTS)],
-        F.lit(version).alias("model_version"), utc_now_literal().alias("processed_at"),
+        F.lit(version).alias("model_version"), F.lit(clock).cast("timestamp_ntz").alias("processed_at"),
         message_key(F.col("partition"), F.col("offset")).alias("id"), *passthrough)
-    preds.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions", f"batch_id={batch_id}"))
+    preds.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions", folder))
     if after_predictions is not None:
         after_predictions(batch_id)
     rejects = decoded.where(F.col("reason").isNotNull()).select(
         F.col("partition").cast("int"), F.col("offset").cast("long"),
         F.col("value").cast("string").alias("value"), "reason")
-    rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", f"batch_id={batch_id}"))
+    rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", folder))
 
 
 def start_stream_scoring(messages: DataFrame, chooser: VersionChooser, out_dir: str, checkpoint: str,
@@ -130,12 +137,14 @@ def start_stream_scoring(messages: DataFrame, chooser: VersionChooser, out_dir:
     return writer.start()
 
 
-def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "predictions")).drop("batch_id")
+def read_predictions(spark: SparkSession, out_dir: str, keep_partitions: bool = False) -> DataFrame:
+    """The predictions table; ``day`` and ``batch_id`` are its folder partitions."""
+    df = spark.read.parquet(os.path.join(out_dir, "predictions"))
+    return df if keep_partitions else df.drop("day", "batch_id")
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "rejects")).drop("batch_id")
+    return spark.read.parquet(os.path.join(out_dir, "rejects")).drop("day", "batch_id")
 
 
 __all__ = ["MESSAGE_SCHEMA", "VersionChooser", "start_stream_scoring", "read_predictions", "read_rejects",

@@ -93,3 +93,16 @@ def test_dashboard_figures_equal_their_queries(preds):
     counts = {(f["aspect"], f["sentiment"]): f["value"] for f in figs if f["figure"] == "count"}
     shares = {(r["aspect"], r["sentiment"]): float(r["count"]) for r in R.sentiment_shares(window).collect()}
     assert counts == shares
+
+
+def test_window_prunes_date_partitions(spark, preds, tmp_path, capsys):
+    from pyspark.sql import functions as F
+
+    path = str(tmp_path / "by_day")
+    preds.withColumn("day", F.to_date("processed_at")).write.partitionBy("day").parquet(path)
+    table = spark.read.parquet(path)
+    window = trailing_window(table, AS_OF, 1)
+    window.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan.split("PartitionFilters")[1]
+    assert sorted(r["id"] for r in window.collect()) == [1, 3, 4, 5]
