@@ -46,7 +46,7 @@ WEIGHTS_SCHEMA = T.StructType([T.StructField("token_id", T.IntegerType()), T.Str
                                T.StructField("weights", T.ArrayType(T.DoubleType()))])
 
 
-def _checked_collect(df: DataFrame, what: str, limit: int = MAX_BROADCAST_VOCAB) -> list:
+def checked_collect(df: DataFrame, what: str, limit: int = MAX_BROADCAST_VOCAB) -> list:
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ModelLoadError(f"{what} has more than {limit} rows; too large to broadcast")
@@ -59,9 +59,9 @@ def load_linear_model(vocabulary: DataFrame, model_weights: DataFrame, version:
 
     With ``strict`` any missing or malformed weights row is an error; otherwise
     such ids are recorded and only reviews that use them fail to score."""
-    vocab_rows = _checked_collect(vocabulary.where(F.col("version") == version).select("id", "token"),
+    vocab_rows = checked_collect(vocabulary.where(F.col("version") == version).select("id", "token"),
                                   f"vocabulary {version}")
-    weight_rows = _checked_collect(model_weights.where(F.col("version") == version)
+    weight_rows = checked_collect(model_weights.where(F.col("version") == version)
                                    .select("token_id", "weights"), f"weights {version}")
     return _build(version, [(r["id"], r["token"]) for r in vocab_rows],
                   [(r["token_id"], r["weights"]) for r in weight_rows], max_len, strict)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from aspectra.config import ASPECTS, MAX_LEN, NUM_CLASSES, UNK_ID
 from aspectra.functions.codes import valid_code
-from aspectra.operators.model import WIDTH, LinearModel
+from aspectra.operators.model import WIDTH, LinearModel, checked_collect
 from aspectra.operators.vocab import bounded_broadcast
 
 
@@ -87,7 +87,7 @@ def logistic_weights(rows: DataFrame, vocabulary: DataFrame, max_len: int = MAX_
     Features count each id >= 1 among the review's first max_len positions.
     Classes absent from training get a very low bias so they are never chosen."""
     spark = rows.sparkSession
-    vocab_rows = vocabulary.select("id", "token").orderBy("id").collect()
+    vocab_rows = sorted(checked_collect(vocabulary.select("id", "token"), "vocabulary"), key=lambda r: r["id"])
     n = len(vocab_rows)
     ids = token_ids(rows, vocabulary, max_len)
     docs = ids.groupBy("review_id", *ASPECTS).agg(

@@ -43,7 +43,7 @@ def stored_model(spark: SparkSession, tables_dir: str, version: str | None, stri
 def _vocab_tokens(spark, tables_dir, version) -> list[str]:
     v = default_version(spark, tables_dir, version)
     vocab = read_table(spark, tables_dir, "vocabulary").where(F.col("version") == v)
-    rows = M._checked_collect(vocab.select("id", "token"), f"vocabulary {v}")
+    rows = M.checked_collect(vocab.select("id", "token"), f"vocabulary {v}")
     if not rows:
         raise M.ModelLoadError(f"vocabulary {v} is empty")
     tokens = [""] * (max(r["id"] for r in rows) + 1)
