@@ -132,18 +132,6 @@ def register_model(registry: DataFrame, new_row: DataFrame) -> DataFrame:
     return registry.select(*cols).unionByName(new_row.select(*cols))
 
 
-def append_registry(registry_path: str, new_row: DataFrame) -> None:
-    """Append one row to the stored registry, refusing a version already present."""
-    spark = new_row.sparkSession
-    try:
-        existing = spark.read.parquet(registry_path)
-    except Exception:
-        existing = spark.createDataFrame([], REGISTRY_SCHEMA)
-    register_model(existing, new_row)
-    cols = [f.name for f in REGISTRY_SCHEMA.fields]
-    new_row.select(*cols).write.mode("append").parquet(registry_path)
-
-
 def promotion_entry(registry: DataFrame, log: DataFrame, version: str, clock: dt.datetime
                     ) -> DataFrame:
     """The promotion-log row for promoting ``version``; unknown versions are refused."""
@@ -166,23 +154,6 @@ def flags_after(registry: DataFrame, log: DataFrame) -> DataFrame:
     return registry.withColumn("is_production", flag)
 
 
-def empty_log(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], PROMOTION_LOG_SCHEMA)
-
-
-def promote(registry: DataFrame, log_path: str, version: str, clock: dt.datetime) -> DataFrame:
-    """Append one promotion-log row for ``version`` and return the registry with the
-    flags readers now see."""
-    spark = registry.sparkSession
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:
-        log = empty_log(spark)
-    entry = promotion_entry(registry, log, version, clock)
-    entry.write.mode("append").parquet(log_path)
-    return flags_after(registry, spark.read.parquet(log_path))
-
-
 def compare_decision(candidate: DataFrame, production: DataFrame | None, candidate_version: str,
                      production_version: str | None) -> DataFrame:
     """One decision row from the two evaluations (each at most one registry-layout row).

@@ -13,9 +13,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from aspectra.config import DEFAULT_WINDOW_HOURS
 
-AsOf = "str | dt.datetime | Column | None"
-
-
 def as_of_column(as_of=None) -> Column:
     """A timestamp-without-zone literal for ``as_of``; None means now (UTC)."""
     if as_of is None:

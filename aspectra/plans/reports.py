@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aspectra.config import ASPECTS, normalize_window
 from aspectra.operators import reports
 from aspectra.operators.window import trailing_window as _window
-from aspectra.plans.common import (LABEL_CASE_SQL, LATEST, LATEST_SQL, PRED_LIST_SQL, long_sql,
+from aspectra.plans.common import (LABEL_CASE_SQL, LATEST, PRED_LIST_SQL, long_sql,
                                    resolve_as_of, window_sql)
 from aspectra.sources.tables import read_table
 

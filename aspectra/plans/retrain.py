@@ -17,7 +17,6 @@ from aspectra.config import VOCAB_CAP
 from aspectra.operators import model as M
 from aspectra.operators import registry as reg
 from aspectra.operators.dataset import training_part, validate_dataset
-from aspectra.operators.evaluation import REGISTRY_METRICS
 from aspectra.operators.registry_store import RegistryStore
 from aspectra.plans import models as jobs
 from aspectra.session import new_work_dir
@@ -164,6 +163,3 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, auto_deploy: bool
     if decision == "promote":
         store.promote(candidate_version, clock)
     return decide(c_acc, c_f1, p_acc, p_f1, decision, reason)
-
-
-__all__ = ["register_model", "promote_model", "retrain_and_promote", "train_candidate", "REGISTRY_METRICS"]

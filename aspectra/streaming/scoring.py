@@ -21,7 +21,7 @@ from aspectra.config import ASPECTS
 from aspectra.operators.model import LinearModel
 from aspectra.operators.partitioning import spread
 from aspectra.operators.scoring import with_codes
-from aspectra.sources.messages import MESSAGE_SCHEMA, with_decoded
+from aspectra.sources.messages import with_decoded
 from aspectra.sources.tables import stream_path
 
 # Row keys: (partition, offset) packed into one BIGINT; offsets stay below 2^40.
@@ -95,10 +95,6 @@ class VersionChooser:
         return self._models[version]
 
 
-def fixed_version(version: str, load: Callable[[str], LinearModel]):
-    return (lambda: version), load
-
-
 def scoring_batch(batch: DataFrame, batch_id: int, chooser: VersionChooser, out_dir: str,
                   passthrough: tuple[str, ...] = (), after_predictions: Callable | None = None) -> None:
     """Score one micro-batch and write its predictions and rejects (replay-safe)."""
@@ -145,7 +141,3 @@ def read_predictions(spark: SparkSession, out_dir: str, keep_partitions: bool =
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "rejects")).drop("day", "batch_id")
-
-
-__all__ = ["MESSAGE_SCHEMA", "VersionChooser", "start_stream_scoring", "read_predictions", "read_rejects",
-           "file_messages", "kafka_messages", "scoring_batch", "PREDICTION_COLUMNS"]

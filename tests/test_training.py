@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from aspectra.config import ASPECTS
 from aspectra.operators import training as TR
