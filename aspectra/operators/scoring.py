@@ -75,11 +75,14 @@ class _Scorer:
 
 
 def _scorer(bc) -> _Scorer:
-    key = bc.id if hasattr(bc, "id") else id(bc)
-    s = _CACHE.get(key)
-    if s is None:
-        _CACHE.clear()
-        s = _CACHE[key] = _Scorer(bc.value)
+    """The worker's scorer for the broadcast model, rebuilt when the model changes.
+
+    The cached scorer holds the model object itself, so an identity check is
+    exact: a released model cannot be mistaken for a new one at the same address."""
+    model = bc.value
+    s = _CACHE.get("scorer")
+    if s is None or s.model is not model:
+        s = _CACHE["scorer"] = _Scorer(model)
     return s
 
 
