@@ -81,3 +81,14 @@ def test_matches_brute_force(spark, texts):
     stepwise = df.select("i", T.remove_stopwords(T.expand_slang(T.tokenize(T.normalize_text(F.col("review")))))
                          .alias("s"), T.clean_tokens(F.col("review")).alias("t"))
     assert stepwise.where(F.col("s") != F.col("t")).count() == 0
+
+
+def test_letters_their_neighbours_and_private_use_characters(spark):
+    near = sorted({cp + d for c in VIETNAMESE_LETTERS + "az" for cp in [ord(c)] for d in (-1, 0, 1)})
+    upper = "".join(VIETNAMESE_LETTERS).upper()
+    private_use = "a\ue000b\ue010ơ\uf8ffc\ue032"
+    samples = ["".join(chr(cp) for cp in near), upper, private_use, " ".join(chr(cp) for cp in near)]
+    df = spark.createDataFrame(list(enumerate(samples)), "i int, review string")
+    got = {r["i"]: r["n"] for r in df.select("i", T.normalize_text(F.col("review")).alias("n")).collect()}
+    for i, t in enumerate(samples):
+        assert got[i] == plain_python_clean(t)[0], t
