@@ -18,43 +18,32 @@ from aspectra.functions.lexicons import SLANG, STOP_WORDS, VIETNAMESE_LETTERS
 # Private-use code points carry no letters: input text holding them loses them
 # to word breaks either way.
 _PRIVATE_USE_START, _PRIVATE_USE_END = 0xE000, 0xF8FF
-_CLASS_SPECIALS = set("\\[]^-&")
-
-
-def _class_chars(chars: str) -> str:
-    return "".join("\\" + c if c in _CLASS_SPECIALS else c for c in chars)
 
 
 def _letters_only(text: Column, letters: str) -> Column:
     """Lower-cased text with every run of characters other than a-z and ``letters``
-    turned into one space, and one space at the end (callers trim or split).
-
-    Two measures keep the regular expression fast on long text, about three
-    times faster together:
-
-    - Java tests the letters below U+0100 with one bit set but every other
-      listed letter one after the other.  For the length of the expression,
-      the letters above U+00FF are stood in for by a contiguous block of
-      private-use code points, tested as one range.
-    - Each match takes a whole word and the break after it (written back as
-      the word and one space), so the matcher starts once per word, not once
-      per letter.  The appended space gives the last word its break."""
+    turned into one space.
+
+    Java's regular expressions test a class of two ranges quickly, but slow
+    down several times once a class also lists single letters, and the 67
+    Vietnamese letters are single letters.  For the length of the expression
+    they are therefore stood in for by a contiguous block of private-use code
+    points, so the class is a-z plus one range: about three times faster, with
+    the same result."""
     # Spark lower-cases with the full Unicode mapping, which turns the dotted
     # capital I into two code points; map it first so the result matches
     # simple lower-casing.
     lowered = F.lower(F.translate(F.coalesce(text, F.lit("")), "\u0130", "i"))
-    unique = list(dict.fromkeys(letters))
-    low = "".join(c for c in unique if ord(c) < 0x100)
-    high = "".join(c for c in unique if ord(c) >= 0x100)
-    if len(high) > _PRIVATE_USE_END - _PRIVATE_USE_START + 1:
-        raise ValueError("too many letters to keep")
-    stand_ins = "".join(chr(_PRIVATE_USE_START + i) for i in range(len(high)))
-    kept = "a-z" + _class_chars(low) + (f"{stand_ins[0]}-{stand_ins[-1]}" if high else "")
-    if high:
-        cleared = F.regexp_replace(lowered, f"[{chr(_PRIVATE_USE_START)}-{chr(_PRIVATE_USE_END)}]", " ")
-        lowered = F.translate(cleared, high, stand_ins)
-    spaced = F.regexp_replace(F.concat(lowered, F.lit(" ")), f"([{kept}]*+)[^{kept}]+", "$1 ")
-    return F.translate(spaced, stand_ins, high) if high else spaced
+    extra = "".join(c for c in dict.fromkeys(letters) if not "a" <= c <= "z")
+    if not extra:
+        return F.regexp_replace(lowered, "[^a-z]+", " ")
+    if (len(extra) > _PRIVATE_USE_END - _PRIVATE_USE_START + 1
+            or any(_PRIVATE_USE_START <= ord(c) <= _PRIVATE_USE_END for c in extra)):
+        raise ValueError("letters to keep must be fewer than 6,400 and not private-use code points")
+    stand_ins = "".join(chr(_PRIVATE_USE_START + i) for i in range(len(extra)))
+    cleared = F.regexp_replace(lowered, f"[{chr(_PRIVATE_USE_START)}-{chr(_PRIVATE_USE_END)}]", " ")
+    kept = F.regexp_replace(F.translate(cleared, extra, stand_ins), f"[^a-z{stand_ins[0]}-{stand_ins[-1]}]+", " ")
+    return F.translate(kept, stand_ins, extra)
 
 
 def normalize_text(text: Column, letters: str = VIETNAMESE_LETTERS) -> Column:

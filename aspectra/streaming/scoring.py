@@ -14,6 +14,7 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,7 +100,19 @@ def scoring_batch(batch: DataFrame, batch_id: int, chooser: VersionChooser, out_
                   passthrough: tuple[str, ...] = (), after_predictions: Callable | None = None) -> None:
     """Score one micro-batch and write its predictions and rejects (replay-safe)."""
     batch = spread(batch)
-    decoded = with_decoded(batch.select("partition", "offset", "value", *passthrough))
+    # Predictions and rejects both come from the decoded batch: keep it for the
+    # second write instead of reading and parsing the batch again.  Lost blocks
+    # are recomputed from the batch's fixed input range.
+    decoded = with_decoded(batch.select("partition", "offset", "value", *passthrough)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_batch(decoded, batch_id, chooser, out_dir, passthrough, after_predictions)
+    finally:
+        decoded.unpersist()
+
+
+def _write_batch(decoded: DataFrame, batch_id: int, chooser: VersionChooser, out_dir: str,
+                 passthrough: tuple[str, ...], after_predictions: Callable | None) -> None:
     version, clock = chooser.plan_for(batch_id)
     model = chooser.model(version)
     # All rows of a batch share its clock, so each batch lands in one date folder.
