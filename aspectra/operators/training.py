@@ -36,13 +36,23 @@ def token_ids(rows: DataFrame, vocabulary: DataFrame, max_len: int = MAX_LEN,
             .select("review_id", *ASPECTS, F.coalesce(F.col("id"), F.lit(UNK_ID)).alias("token_id")))
 
 
-def _label_counts(rows: DataFrame) -> np.ndarray:
-    """N[k, c]: training rows per aspect and class (a 32-number result)."""
-    aggs = [F.count(F.when(F.col(a) == c - 1, 1)).alias(f"{k}_{c}")
-            for k, a in enumerate(ASPECTS) for c in range(NUM_CLASSES)]
+def _class_totals(rows: DataFrame, max_len: int, tokens_col: str = "tokens") -> tuple[np.ndarray, np.ndarray]:
+    """N[k, c], training rows per aspect and class, and T[k, c], their token positions
+    (tokens cut to max_len): one aggregate with a 64-number result.
+
+    Every cleaned token has an id >= 1, so T[k, c] is also the sum of the
+    per-id counts of that class without counting them first."""
+    length = F.least(F.size(F.col(tokens_col)), F.lit(int(max_len)))
+    aggs = []
+    for k, a in enumerate(ASPECTS):
+        for c in range(NUM_CLASSES):
+            aggs += [F.count(F.when(F.col(a) == c - 1, 1)).alias(f"n{k}_{c}"),
+                     F.coalesce(F.sum(F.when(F.col(a) == c - 1, length)), F.lit(0)).alias(f"t{k}_{c}")]
     row = rows.agg(*aggs).first()
-    return np.array([[row[f"{k}_{c}"] for c in range(NUM_CLASSES)] for k in range(len(ASPECTS))],
-                    dtype=np.float64)
+    shape = (len(ASPECTS), NUM_CLASSES)
+    n = np.array([row[f"n{k}_{c}"] for k in range(shape[0]) for c in range(shape[1])], dtype=np.float64)
+    t = np.array([row[f"t{k}_{c}"] for k in range(shape[0]) for c in range(shape[1])], dtype=np.float64)
+    return n.reshape(shape), t.reshape(shape)
 
 
 def naive_bayes_weights(rows: DataFrame, vocabulary: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
@@ -59,10 +69,8 @@ def naive_bayes_weights(rows: DataFrame, vocabulary: DataFrame, max_len: int = M
                 .where(valid_code(F.col("kl.label")))
                 .select("token_id", (F.col("kl.k") * NUM_CLASSES + F.col("kl.label") + 1).alias("slot")))
     counts = labelled.groupBy("token_id", "slot").agg(F.count(F.lit(1)).alias("cnt"))
-    totals_rows = counts.groupBy("slot").agg(F.sum("cnt").alias("t")).collect()
-    totals = [0.0] * WIDTH
-    for r in totals_rows:
-        totals[r["slot"]] = float(r["t"])
+    label_n, label_t = _class_totals(rows, max_len)
+    totals = [float(label_t[s // NUM_CLASSES, s % NUM_CLASSES]) for s in range(WIDTH)]
     per_id = counts.groupBy("token_id").agg(F.map_from_entries(F.collect_list(F.struct("slot", "cnt"))).alias("m"))
     denom = F.array(*[F.lit(totals[s] + n - 1) for s in range(WIDTH)])
     weights = F.transform(F.sequence(F.lit(0), F.lit(WIDTH - 1)),
@@ -71,7 +79,6 @@ def naive_bayes_weights(rows: DataFrame, vocabulary: DataFrame, max_len: int = M
     body = (vocabulary.where(F.col("id") >= 1).select(F.col("id").alias("token_id"), "token")
             .join(per_id, "token_id", "left")
             .select(F.col("token_id").cast("int"), "token", weights.alias("weights")))
-    label_n = _label_counts(rows)
     bias = [math.log((label_n[k, c] + 1.0) / (label_n[k].sum() + NUM_CLASSES))
             for k in range(len(ASPECTS)) for c in range(NUM_CLASSES)]
     spark = rows.sparkSession
