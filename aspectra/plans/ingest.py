@@ -7,19 +7,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aspectra.operators.cleaning import distinct_reviews
+from aspectra.operators.partitioning import spread
 from aspectra.session import new_work_dir
 from aspectra.sources import csv_reviews, messages
 from aspectra.sources.tables import read_table
 
 
+def _message_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored messages, spread over the cores when the scan has too few splits:
+    parsing every value is the per-row work of these jobs."""
+    return spread(read_table(spark, tables_dir, "review_messages"))
+
+
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review text of every stored message, NULL when it carries no usable review."""
-    return messages.decode_messages(read_table(spark, tables_dir, "review_messages"))
+    return messages.decode_messages(_message_scan(spark, tables_dir))
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write every message without a usable review to a rejects table, with its reason."""
-    rejects = messages.quarantine(read_table(spark, tables_dir, "review_messages"))
+    rejects = messages.quarantine(_message_scan(spark, tables_dir))
     path = output or new_work_dir(spark, "rejects")
     rejects.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -65,7 +72,7 @@ QUARANTINE_BAD_MESSAGES_SQL = (
 
 def rejects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts of quarantined messages per topic partition and reason, with their share."""
-    return messages.rejects_by_day(read_table(spark, tables_dir, "review_messages"))
+    return messages.rejects_by_day(_message_scan(spark, tables_dir))
 
 
 REJECTS_REPORT_SQL = (

@@ -57,8 +57,12 @@ def reject_reason(value: Column) -> Column:
 
 def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``review`` and ``reason`` (NULL for usable messages), parsing each value once."""
-    text, parsed, is_object, kind = _parts(F.col(value_col))
-    staged = messages.withColumns({"_text": text, "_parsed": parsed})
+    text = F.col(value_col).cast("string")
+    # The parse is produced by a one-row generator: a filter on the results (such
+    # as reason IS NOT NULL) cannot be pushed below it, so the optimizer cannot
+    # copy the parse into the filter; each value is parsed exactly once.
+    parsed = F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(text).alias("_parsed"))))
+    staged = messages.select("*", parsed)
     staged = staged.withColumns({
         "_is_object": F.coalesce(F.col("_parsed").isNotNull()
                                  & F.schema_of_variant(F.col("_parsed")).startswith("OBJECT")
