@@ -10,6 +10,8 @@ them to a few rows per task before anything is exchanged.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from aspectra.config import ASPECTS, DISPLAY_NAMES, REPORT_WINDOWS, pred_col
@@ -75,16 +77,24 @@ def sentiment_shares(window: DataFrame) -> DataFrame:
                          "count", (F.col("count") / total).alias("share"))
 
 
-def _avg_known(code: Column) -> Column:
-    return F.avg(F.when(code >= 0, code).cast("double"))
+def _avg_known(code: Column, scores: Mapping[int, float] | None = None) -> Column:
+    if scores is None:
+        return F.avg(F.when(code >= 0, code).cast("double"))
+    items = [x for c, v in scores.items() for x in (F.lit(int(c)), F.lit(float(v)))]
+    return F.avg(F.try_element_at(F.create_map(*items), code)) if items else F.avg(F.lit(None).cast("double"))
+
 
+def sentiment_trend(window: DataFrame, time_col: str = "processed_at",
+                    scores: Mapping[int, float] | None = None) -> DataFrame:
+    """Per minute: average code for price, quality, general, and rows.
 
-def sentiment_trend(window: DataFrame, time_col: str = "processed_at") -> DataFrame:
-    """Per minute: average raw code (codes >= 0) for price, quality, general, and rows."""
+    By default the raw codes >= 0 are averaged, so neutral (2) counts above
+    positive (1).  ``scores`` maps codes to the values to average instead
+    (for example {0: -1.0, 1: 1.0, 2: 0.0}); codes it does not name are left out."""
     return (window.groupBy(minute_of(F.col(time_col)).alias("time"))
-            .agg(_avg_known(F.col(pred_col("price"))).alias("avg_price"),
-                 _avg_known(F.col(pred_col("quality"))).alias("avg_quality"),
-                 _avg_known(F.col(pred_col("general"))).alias("avg_general"),
+            .agg(_avg_known(F.col(pred_col("price")), scores).alias("avg_price"),
+                 _avg_known(F.col(pred_col("quality")), scores).alias("avg_quality"),
+                 _avg_known(F.col(pred_col("general")), scores).alias("avg_general"),
                  F.count(F.lit(1)).alias("review_count"))
             .orderBy("time"))
 

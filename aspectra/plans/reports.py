@@ -97,9 +97,11 @@ SENTIMENT_SHARES_SQL = (
     "FROM l GROUP BY aspect, sentiment")
 
 
-def sentiment_trend(spark: SparkSession, tables_dir: str, as_of=LATEST, hours: int = 24) -> DataFrame:
-    """Per-minute average codes of price, quality and general, with the minute's row count."""
-    return reports.sentiment_trend(_window_of(spark, tables_dir, as_of, hours))
+def sentiment_trend(spark: SparkSession, tables_dir: str, as_of=LATEST, hours: int = 24,
+                    scores: dict[int, float] | None = None) -> DataFrame:
+    """Per-minute average codes of price, quality and general, with the minute's row count
+    (``scores`` optionally maps codes to the values averaged)."""
+    return reports.sentiment_trend(_window_of(spark, tables_dir, as_of, hours), scores=scores)
 
 
 def _avg_known_sql(c: str) -> str:

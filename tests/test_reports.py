@@ -72,6 +72,16 @@ def test_trend_minute_with_only_none(preds):
     assert m["avg_price"] is None and m["review_count"] == 2 and m["avg_general"] == 3.0
 
 
+def test_trend_with_a_score_map(spark):
+    t = dt.datetime(2024, 1, 1, 0, 0)
+    df = spark.createDataFrame([row(1, t, 1), row(2, t, 2), row(3, t, 0), row(4, t, -1), row(5, t, 3)], SCHEMA)
+    raw = R.sentiment_trend(df).first()
+    assert raw["avg_general"] == pytest.approx((1 + 2 + 0 + 3) / 4)
+    mapped = R.sentiment_trend(df, scores={0: -1.0, 1: 1.0, 2: 0.0}).first()
+    assert mapped["avg_general"] == pytest.approx(0.0) and mapped["avg_price"] is None
+    assert mapped["review_count"] == 5
+
+
 def test_recent_reviews_tie_break(spark):
     t = dt.datetime(2024, 1, 1, 0, 0)
     df = spark.createDataFrame([row(i, t, 1) for i in range(1, 6)], SCHEMA)
