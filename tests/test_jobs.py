@@ -156,3 +156,30 @@ def test_training_summary_matches_brute_force(spark, small, production):
     assert row["scored_rows"] == len(scored)
     assert row["val_loss"] == (pytest.approx(loss) if len(scored) else None)
     assert row["epochs"] == epochs
+
+
+def test_weekly_job_registers_decides_and_promotes_consistently(spark, small, tmp_path):
+    import datetime as dt
+
+    from aspectra.operators import registry as reg
+    from aspectra.operators.registry_store import RegistryStore
+    from aspectra.plans import retrain
+    from aspectra.sources.tables import read_table
+
+    clock = dt.datetime(2024, 4, 7, 2, 0, 0)
+    state = str(tmp_path / "state")
+    before = reg.production_version(read_table(spark, small, "model_versions"))
+    decision = retrain.retrain_and_promote(spark, small, clock=clock, state_dir=state).collect()
+    assert len(decision) == 1
+    d = decision[0]
+    assert d["candidate_version"] == "v_20240407_020000" and d["production_version"] == before
+    candidate = (d["candidate_accuracy"], d["candidate_f1"])
+    production = (d["production_accuracy"], d["production_f1"]) if d["production_accuracy"] is not None else None
+    assert d["decision"] == retrain.promotion_decision(candidate, before, production, True)
+
+    registry = RegistryStore(read_table(spark, small, "model_versions"), state).current()
+    flags = {r["version"]: r["is_production"] for r in registry.select("version", "is_production").collect()}
+    assert d["candidate_version"] in flags
+    after = reg.production_version(registry)
+    assert after == (d["candidate_version"] if d["decision"] == "promote" else before)
+    assert sum(1 for v in flags.values() if v) == (1 if after else 0)
