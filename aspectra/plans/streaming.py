@@ -67,12 +67,17 @@ def stream_model_switch(spark: SparkSession, tables_dir: str, state_dir: str | N
     return ss.read_predictions(spark, out_dir).select(*ss.PREDICTION_COLUMNS)
 
 
+# The stored predictions as the rollup stream reads them.
+PREDICTIONS_SCHEMA = ("id BIGINT, review STRING, " + ", ".join(f"pred_{a} INT" for a in ASPECTS)
+                      + ", processed_at TIMESTAMP_NTZ, model_version STRING")
+
+
 def live_sentiment_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           max_files: int | None = 1) -> DataFrame:
     """Per-minute counts of each aspect's codes, kept current as predictions stream in."""
     out_dir = out_dir or new_work_dir(spark, "rollup")
     path = table_path(tables_dir, "sentiment_analysis")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(PREDICTIONS_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     query = rollup.start_rollup(reader.parquet(stream_path(path)), out_dir, os.path.join(out_dir, "checkpoint"))
@@ -91,7 +96,8 @@ def replay_evaluation(spark: SparkSession, tables_dir: str, version: str | None
     topic = os.path.join(work_dir, "topic")
     msg.write_messages(msg.to_messages(tests), topic)
     chooser = ss.VersionChooser(spark, work_dir, lambda: v, model_loader(spark, tables_dir))
-    run_scoring(spark, ss.file_messages(spark, topic), chooser, work_dir, os.path.join(work_dir, "checkpoint"),
+    run_scoring(spark, ss.file_messages(spark, topic, extra="review_id BIGINT"), chooser, work_dir,
+                os.path.join(work_dir, "checkpoint"),
                 passthrough=("review_id",))
     preds = ss.read_predictions(spark, work_dir).select(
         "review_id", F.lit(v).alias("version"),

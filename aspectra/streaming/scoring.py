@@ -46,18 +46,23 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str, max_offsets: i
     return reader.load()
 
 
-def file_messages(spark: SparkSession, folder: str, max_files: int | None = 1) -> DataFrame:
-    """Message files laid out like a topic (partition, offset, value, ...) as a stream."""
-    reader = spark.readStream.schema(_file_schema(spark, folder))
+# The columns a message file must carry, as a topic delivers them; the stream
+# reads them with this schema instead of inferring one from the files.
+MESSAGE_FILE_SCHEMA = "partition INT, offset BIGINT, key BINARY, value BINARY"
+
+
+def file_messages(spark: SparkSession, folder: str, max_files: int | None = 1, extra: str = "") -> DataFrame:
+    """Message files laid out like a topic (partition, offset, key, value) as a stream.
+
+    ``extra`` names further columns to read, in DDL form (for example
+    ``"review_id BIGINT"``).  The schema is explicit, so starting the stream
+    lists no files and reads no footers on the driver."""
+    reader = spark.readStream.schema(MESSAGE_FILE_SCHEMA + (f", {extra}" if extra else ""))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(stream_path(folder))
 
 
-def _file_schema(spark: SparkSession, folder: str):
-    return spark.read.parquet(folder).schema
-
-
 class VersionChooser:
     """Plans each micro-batch: the model version to score it with and its clock.
 
