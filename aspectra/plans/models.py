@@ -260,6 +260,9 @@ BUILD_VOCABULARY_SQL = (
     "SELECT '' AS token, 0 AS id, CAST(NULL AS BIGINT) AS count UNION ALL "
     "SELECT '[UNK]', 1, NULL UNION ALL "
     "SELECT token, CAST(row_number() OVER (ORDER BY count DESC, token DESC) + 1 AS INTEGER), count FROM k")
+MODEL_STORE_SQL = (
+    f"SELECT w.version, w.token_id, v.token, w.weights, {MAX_LEN} AS max_len FROM model_weights w "
+    "LEFT JOIN vocabulary v ON v.version = w.version AND v.id = w.token_id")
 UNKNOWN_TOKEN_SHARE_SQL = (
     f"WITH c AS (SELECT CAST(processed_at AS DATE) AS day, "
     f"{clean_tokens_sql('review')} AS tokens FROM sentiment_analysis), "

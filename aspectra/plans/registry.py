@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aspectra.config import ASPECTS
 from aspectra.operators import registry as reg
 from aspectra.sources.tables import read_table
 
@@ -36,3 +37,33 @@ LATEST_CANDIDATE_SQL = ("SELECT version, model_path, created_at FROM model_versi
                         "ORDER BY created_at DESC NULLS LAST, version DESC LIMIT 1")
 PRODUCTION_MODEL_SQL = ("SELECT version, model_path FROM model_versions WHERE is_production "
                         "ORDER BY created_at DESC NULLS LAST, version DESC LIMIT 1")
+
+
+# DuckDB statement of the audit.
+_ACCURACIES = [f"accuracy_{a}" for a in ASPECTS]
+_F1S = [f"f1_score_{a}" for a in ASPECTS]
+_METRIC_COLUMNS = [*_ACCURACIES, "avg_accuracy", *_F1S, "avg_f1_score"]
+_ANY_MISSING = " OR ".join(f"{c} IS NULL" for c in _METRIC_COLUMNS)
+REGISTRY_AUDIT_SQL = (
+    f"SELECT version, ({_ANY_MISSING}) AS metrics_missing, "
+    f"CASE WHEN {_ANY_MISSING} THEN false ELSE "
+    f"abs(avg_accuracy - ({' + '.join(_ACCURACIES)}) / 8) > 1e-6 "
+    f"OR abs(avg_f1_score - ({' + '.join(_F1S)}) / 8) > 1e-6 END AS average_mismatch, "
+    "NOT coalesce(regexp_full_match(version, 'v_[0-9]{8}_[0-9]{6}') "
+    "AND strftime(try_strptime(substr(version, 3), '%Y%m%d_%H%M%S'), '%Y%m%d_%H%M%S') = substr(version, 3), "
+    "false) AS version_malformed, "
+    "is_production IS NULL AS flag_null, "
+    "(SELECT count(*) FROM model_versions WHERE is_production) AS production_count "
+    "FROM model_versions")
+
+# DuckDB statement of the notes parser.
+_NOTES_PREFIX = "Training metrics: "
+PARSE_TRAINING_NOTES_SQL = (
+    f"WITH n AS (SELECT version, CASE WHEN starts_with(notes, '{_NOTES_PREFIX}') "
+    f"AND json_valid(substr(notes, {len(_NOTES_PREFIX) + 1})) THEN substr(notes, {len(_NOTES_PREFIX) + 1}) END AS j "
+    "FROM model_versions) "
+    "SELECT version, TRY_CAST(j->>'$.train_samples' AS BIGINT) AS train_samples, "
+    "TRY_CAST(j->>'$.val_samples' AS BIGINT) AS val_samples, TRY_CAST(j->>'$.epochs' AS BIGINT) AS epochs, "
+    "TRY_CAST(j->>'$.val_loss' AS DOUBLE) AS val_loss, "
+    "TRY_CAST(j->>'$.avg_accuracy' AS DOUBLE) AS notes_avg_accuracy, "
+    "TRY_CAST(j->>'$.avg_f1_score' AS DOUBLE) AS notes_avg_f1_score FROM n")

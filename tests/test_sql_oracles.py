@@ -41,10 +41,13 @@ PAIRS = {
     "version_agreement": (evaluation.version_agreement, evaluation.VERSION_AGREEMENT_SQL),
     "latest_candidate": (registry.latest_candidate, registry.LATEST_CANDIDATE_SQL),
     "production_model": (registry.production_model, registry.PRODUCTION_MODEL_SQL),
+    "registry_audit": (registry.registry_audit, registry.REGISTRY_AUDIT_SQL),
+    "parse_training_notes": (registry.parse_training_notes, registry.PARSE_TRAINING_NOTES_SQL),
     "build_vocabulary": (models.build_vocabulary, models.BUILD_VOCABULARY_SQL),
     "encode_tokens": (models.encode_tokens, models.ENCODE_TOKENS_SQL),
     "pad_sequences": (models.pad_sequences, models.PAD_SEQUENCES_SQL),
     "unknown_token_share": (models.unknown_token_share, models.UNKNOWN_TOKEN_SHARE_SQL),
+    "model_store": (models.model_store, models.MODEL_STORE_SQL),
     "decode_messages": (ingest.decode_messages, ingest.DECODE_MESSAGES_SQL),
     "quarantine_bad_messages": (ingest.quarantine_bad_messages, ingest.QUARANTINE_BAD_MESSAGES_SQL),
     "rejects_report": (ingest.rejects_report, ingest.REJECTS_REPORT_SQL),
