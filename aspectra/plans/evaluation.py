@@ -213,3 +213,26 @@ VERSION_AGREEMENT_SQL = (
         f"SELECT '{a}' AS aspect, count(*) AS rows, count(CASE WHEN ca[{i + 1}] = cb[{i + 1}] THEN 1 END) AS agree, "
         f"CASE WHEN count(*) = 0 THEN NULL ELSE count(CASE WHEN ca[{i + 1}] = cb[{i + 1}] THEN 1 END) / count(*) END "
         "AS agreement FROM j" for i, a in enumerate(ASPECTS)))
+
+# DuckDB statement of the training summary of the production model.
+_PRODUCTION = ("(SELECT version FROM model_versions WHERE is_production "
+               "ORDER BY created_at DESC NULLS LAST, version DESC LIMIT 1)")
+_LOSSES = ", ".join(
+    f"avg(CASE WHEN {a} BETWEEN -1 AND 2 THEN -ln(greatest(scores[{k + 1}][{a} + 2], 1e-7)) END) AS l{k}"
+    for k, a in enumerate(ASPECTS))
+_ALL_NULL = " AND ".join(f"l{k} IS NULL" for k in range(len(ASPECTS)))
+_LOSS_SUM = " + ".join(f"coalesce(l{k}, 0)" for k in range(len(ASPECTS)))
+TRAINING_SUMMARY_SQL = (
+    f"WITH t AS (SELECT DISTINCT review_id, {', '.join(ASPECTS)} FROM labelled_reviews WHERE dataset = 'train'), "
+    "p AS (SELECT *, CASE WHEN substr(md5('42:' || CAST(review_id AS VARCHAR)), 1, 8) < '33333333' "
+    "THEN 'validation' ELSE 'train' END AS part FROM t), "
+    f"s AS (SELECT DISTINCT review_id, scores FROM head_scores WHERE version = {_PRODUCTION} "
+    "AND scores IS NOT NULL), "
+    f"l AS (SELECT count(*) AS scored_rows, {_LOSSES} FROM p JOIN s USING (review_id) WHERE part = 'validation'), "
+    "n AS (SELECT CASE WHEN starts_with(notes, 'Training metrics: ') AND json_valid(substr(notes, 19)) "
+    f"THEN TRY_CAST(substr(notes, 19)->>'$.epochs' AS BIGINT) END AS epochs FROM model_versions "
+    f"WHERE version = {_PRODUCTION}) "
+    f"SELECT {_PRODUCTION} AS version, (SELECT count(*) FROM p WHERE part = 'train') AS train_rows, "
+    "(SELECT count(*) FROM p WHERE part = 'validation') AS validation_rows, scored_rows, "
+    f"CASE WHEN {_ALL_NULL} THEN NULL ELSE {_LOSS_SUM} END AS val_loss, "
+    "(SELECT max(epochs) FROM n) AS epochs FROM l")
