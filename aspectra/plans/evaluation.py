@@ -215,8 +215,6 @@ VERSION_AGREEMENT_SQL = (
         "AS agreement FROM j" for i, a in enumerate(ASPECTS)))
 
 # DuckDB statement of the training summary of the production model.
-_PRODUCTION = ("(SELECT version FROM model_versions WHERE is_production "
-               "ORDER BY created_at DESC NULLS LAST, version DESC LIMIT 1)")
 _LOSSES = ", ".join(
     f"avg(CASE WHEN {a} BETWEEN -1 AND 2 THEN -ln(greatest(scores[{k + 1}][{a} + 2], 1e-7)) END) AS l{k}"
     for k, a in enumerate(ASPECTS))
@@ -226,13 +224,28 @@ TRAINING_SUMMARY_SQL = (
     f"WITH t AS (SELECT DISTINCT review_id, {', '.join(ASPECTS)} FROM labelled_reviews WHERE dataset = 'train'), "
     "p AS (SELECT *, CASE WHEN substr(md5('42:' || CAST(review_id AS VARCHAR)), 1, 8) < '33333333' "
     "THEN 'validation' ELSE 'train' END AS part FROM t), "
-    f"s AS (SELECT DISTINCT review_id, scores FROM head_scores WHERE version = {_PRODUCTION} "
+    f"s AS (SELECT DISTINCT review_id, scores FROM head_scores WHERE version = {PRODUCTION_VERSION_SQL} "
     "AND scores IS NOT NULL), "
     f"l AS (SELECT count(*) AS scored_rows, {_LOSSES} FROM p JOIN s USING (review_id) WHERE part = 'validation'), "
     "n AS (SELECT CASE WHEN starts_with(notes, 'Training metrics: ') AND json_valid(substr(notes, 19)) "
     f"THEN TRY_CAST(substr(notes, 19)->>'$.epochs' AS BIGINT) END AS epochs FROM model_versions "
-    f"WHERE version = {_PRODUCTION}) "
-    f"SELECT {_PRODUCTION} AS version, (SELECT count(*) FROM p WHERE part = 'train') AS train_rows, "
+    f"WHERE version = {PRODUCTION_VERSION_SQL}) "
+    f"SELECT {PRODUCTION_VERSION_SQL} AS version, (SELECT count(*) FROM p WHERE part = 'train') AS train_rows, "
     "(SELECT count(*) FROM p WHERE part = 'validation') AS validation_rows, scored_rows, "
     f"CASE WHEN {_ALL_NULL} THEN NULL ELSE {_LOSS_SUM} END AS val_loss, "
     "(SELECT max(epochs) FROM n) AS epochs FROM l")
+
+# DuckDB statement of the comparison of the newest registered model with production.
+COMPARE_MODELS_SQL = (
+    EVAL_CTES + f", r AS ({REGISTRY_LAYOUT_SQL}), "
+    "k AS (SELECT (SELECT version FROM model_versions ORDER BY created_at DESC NULLS LAST, version DESC LIMIT 1) "
+    f"AS cv, {PRODUCTION_VERSION_SQL} AS pv), "
+    "j AS (SELECT k.cv, k.pv, rc.avg_accuracy AS ca, rc.avg_f1_score AS cf, rc.version IS NOT NULL AS c_ok, "
+    "rp.avg_accuracy AS pa, rp.avg_f1_score AS pf, rp.version IS NOT NULL AS p_ok FROM k "
+    "LEFT JOIN r rc ON rc.version = k.cv LEFT JOIN r rp ON rp.version = k.pv) "
+    "SELECT cv AS candidate_version, pv AS production_version, ca AS candidate_accuracy, cf AS candidate_f1, "
+    "pa AS production_accuracy, pf AS production_f1, "
+    "c_ok AND (pv IS NULL OR (p_ok AND coalesce(ca > pa AND cf > pf, false))) AS wins, "
+    "CASE WHEN NOT c_ok THEN 'candidate failed to load' "
+    "WHEN pv IS NOT NULL AND NOT p_ok THEN 'production failed to load' "
+    "WHEN pv IS NULL THEN 'no production model' END AS reason FROM j")

@@ -40,6 +40,7 @@ PAIRS = {
     "evaluate_all_versions": (evaluation.evaluate_all_versions, evaluation.EVALUATE_ALL_VERSIONS_SQL),
     "version_agreement": (evaluation.version_agreement, evaluation.VERSION_AGREEMENT_SQL),
     "training_summary": (evaluation.training_summary, evaluation.TRAINING_SUMMARY_SQL),
+    "compare_models": (evaluation.compare_models, evaluation.COMPARE_MODELS_SQL),
     "latest_candidate": (registry.latest_candidate, registry.LATEST_CANDIDATE_SQL),
     "production_model": (registry.production_model, registry.PRODUCTION_MODEL_SQL),
     "registry_audit": (registry.registry_audit, registry.REGISTRY_AUDIT_SQL),
