@@ -13,6 +13,7 @@ from aspectra.operators import model as M
 from aspectra.operators import registry as reg
 from aspectra.operators.cleaning import distinct_reviews
 from aspectra.operators.registry_store import RegistryStore
+from aspectra.plans.common import long_sql
 from aspectra.plans.evaluation import default_version
 from aspectra.session import new_work_dir
 from aspectra.sources import messages as msg
@@ -104,3 +105,9 @@ def replay_evaluation(spark: SparkSession, tables_dir: str, version: str | None
         F.array(*[F.col(f"pred_{a}") for a in ASPECTS]).alias("codes"))
     rows = ev.evaluation_rows(tests.select("review_id", *ASPECTS), preds)
     return ev.aspect_metrics(ev.confusion_counts(rows)).select("aspect", "rows", "accuracy", "weighted_f1")
+
+
+# DuckDB statement of the rollup's final counts: the same aggregation in batch.
+LIVE_SENTIMENT_ROLLUP_SQL = (
+    "WITH l AS (" + long_sql("sentiment_analysis", "date_trunc('minute', processed_at) AS minute") + ") "
+    "SELECT minute, aspect, sentiment, count(*) AS count FROM l GROUP BY minute, aspect, sentiment")

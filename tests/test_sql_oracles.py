@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from aspectra.plans import dataset, evaluation, ingest, models, registry, reports, text
+from aspectra.plans import dataset, evaluation, ingest, models, registry, reports, streaming, text
 from tests.compare import assert_same, duck
 
 PAIRS = {
@@ -54,6 +54,7 @@ PAIRS = {
     "quarantine_bad_messages": (ingest.quarantine_bad_messages, ingest.QUARANTINE_BAD_MESSAGES_SQL),
     "rejects_report": (ingest.rejects_report, ingest.REJECTS_REPORT_SQL),
     "prediction_drift": (reports.prediction_drift, reports.PREDICTION_DRIFT_SQL),
+    "live_sentiment_rollup": (streaming.live_sentiment_rollup, streaming.LIVE_SENTIMENT_ROLLUP_SQL),
 }
 
 
