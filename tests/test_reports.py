@@ -116,3 +116,16 @@ def test_window_prunes_date_partitions(spark, preds, tmp_path, capsys):
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan.split("PartitionFilters")[1]
     assert sorted(r["id"] for r in window.collect()) == [1, 3, 4, 5]
+
+
+def test_latest_as_of_reads_the_newest_date_only(spark, preds, tmp_path):
+    from pyspark.sql import functions as F
+
+    from aspectra.plans.common import LATEST, resolve_as_of
+
+    path = str(tmp_path / "latest_by_day")
+    preds.withColumn("day", F.to_date("processed_at")).write.partitionBy("day").parquet(path)
+    newest = dt.datetime(2024, 2, 1, 0, 0, 0)
+    assert resolve_as_of(spark.read.parquet(path), LATEST) == newest
+    assert resolve_as_of(preds, LATEST) == newest
+    assert resolve_as_of(preds, AS_OF) == AS_OF
