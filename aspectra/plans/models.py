@@ -260,6 +260,36 @@ BUILD_VOCABULARY_SQL = (
     "SELECT '' AS token, 0 AS id, CAST(NULL AS BIGINT) AS count UNION ALL "
     "SELECT '[UNK]', 1, NULL UNION ALL "
     "SELECT token, CAST(row_number() OVER (ORDER BY count DESC, token DESC) + 1 AS INTEGER), count FROM k")
+# Naive Bayes weights from counts: token positions per (id, aspect slot), class
+# totals, and row counts per class for the biases.
+_NB_ROWS = (f"SELECT DISTINCT review_id, review, {', '.join(ASPECTS)} FROM labelled_reviews "
+            "WHERE dataset = 'train' AND substr(md5('42:' || CAST(review_id AS VARCHAR)), 1, 8) >= '33333333'")
+_NB_SLOTS = " UNION ALL ".join(
+    f"SELECT tid, {k * 4} + {a} + 1 AS slot FROM ids WHERE {a} BETWEEN -1 AND 2" for k, a in enumerate(ASPECTS))
+_NB_CLASS_ROWS = " UNION ALL ".join(
+    f"SELECT {k * 4} + {a} + 1 AS slot, count(*) AS n FROM r WHERE {a} BETWEEN -1 AND 2 GROUP BY {a}"
+    for k, a in enumerate(ASPECTS))
+_NB_ASPECT_ROWS = " UNION ALL ".join(
+    f"SELECT {k} AS k, count(*) AS n FROM r WHERE {a} BETWEEN -1 AND 2" for k, a in enumerate(ASPECTS))
+TRAIN_NAIVE_BAYES_SQL = (
+    f"WITH v AS ({BUILD_VOCABULARY_SQL}), "
+    f"r AS (SELECT *, {CLEAN_TOKENS_SQL} AS tokens FROM ({_NB_ROWS})), "
+    f"p AS (SELECT {', '.join(ASPECTS)}, unnest(tokens[1:{MAX_LEN}]) AS token FROM r), "
+    "ids AS (SELECT p.*, coalesce(v.id, 1) AS tid FROM p LEFT JOIN v ON v.token = p.token AND v.id >= 2), "
+    f"s AS ({_NB_SLOTS}), "
+    "cnt AS (SELECT tid, slot, count(*) AS c FROM s GROUP BY tid, slot), "
+    "tot AS (SELECT slot, count(*) AS t FROM s GROUP BY slot), "
+    "g AS (SELECT unnest(range(32)) AS slot), "
+    "n AS (SELECT count(*) AS n FROM v), "
+    f"cr AS ({_NB_CLASS_ROWS}), ar AS ({_NB_ASPECT_ROWS}), "
+    "body AS (SELECT v.id AS token_id, v.token, "
+    "list(ln((coalesce(cnt.c, 0) + 1) / (coalesce(tot.t, 0) + n.n - 1)) ORDER BY g.slot) AS weights "
+    "FROM v, g, n LEFT JOIN cnt ON cnt.tid = v.id AND cnt.slot = g.slot LEFT JOIN tot ON tot.slot = g.slot "
+    "WHERE v.id >= 1 GROUP BY v.id, v.token), "
+    "bias AS (SELECT list(ln((coalesce(cr.n, 0) + 1) / (coalesce(ar.n, 0) + 4)) ORDER BY g.slot) AS weights "
+    "FROM g LEFT JOIN cr ON cr.slot = g.slot LEFT JOIN ar ON ar.k = g.slot // 4) "
+    "SELECT CAST(token_id AS INTEGER) AS token_id, token, weights FROM body UNION ALL "
+    "SELECT 0, (SELECT token FROM v WHERE id = 0), weights FROM bias")
 MODEL_STORE_SQL = (
     f"SELECT w.version, w.token_id, v.token, w.weights, {MAX_LEN} AS max_len FROM model_weights w "
     "LEFT JOIN vocabulary v ON v.version = w.version AND v.id = w.token_id")

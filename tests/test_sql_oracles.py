@@ -50,6 +50,7 @@ PAIRS = {
     "pad_sequences": (models.pad_sequences, models.PAD_SEQUENCES_SQL),
     "unknown_token_share": (models.unknown_token_share, models.UNKNOWN_TOKEN_SHARE_SQL),
     "model_store": (models.model_store, models.MODEL_STORE_SQL),
+    "train_naive_bayes": (models.train_naive_bayes, models.TRAIN_NAIVE_BAYES_SQL),
     "decode_messages": (ingest.decode_messages, ingest.DECODE_MESSAGES_SQL),
     "quarantine_bad_messages": (ingest.quarantine_bad_messages, ingest.QUARANTINE_BAD_MESSAGES_SQL),
     "rejects_report": (ingest.rejects_report, ingest.REJECTS_REPORT_SQL),
