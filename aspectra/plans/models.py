@@ -290,24 +290,39 @@ TRAIN_NAIVE_BAYES_SQL = (
     "FROM g LEFT JOIN cr ON cr.slot = g.slot LEFT JOIN ar ON ar.k = g.slot // 4) "
     "SELECT CAST(token_id AS INTEGER) AS token_id, token, weights FROM body UNION ALL "
     "SELECT 0, (SELECT token FROM v WHERE id = 0), weights FROM bias")
+
 # Linear scoring: the bias row plus one weights row per token position (first
 # 750, unknown words as id 1), then the first maximum of each head.
 _SCORE_HEADS = ", ".join(
     f"CAST(list_position(list(x ORDER BY slot) FILTER (WHERE slot BETWEEN {4 * k} AND {4 * k + 3}), "
     f"list_max(list(x) FILTER (WHERE slot BETWEEN {4 * k} AND {4 * k + 3}))) - 2 AS INTEGER)"
     for k in range(len(ASPECTS)))
+
+
+def _linear_codes_sql(texts: str, key: str) -> str:
+    """Statement giving (key, 8 codes) for every row of ``texts`` (columns key, review)."""
+    return (
+        f"WITH c AS (SELECT {key}, {CLEAN_TOKENS_SQL} AS tokens FROM ({texts})), "
+        f"e AS (SELECT {key}, unnest(tokens[1:{MAX_LEN}]) AS token FROM c), "
+        f"vv AS (SELECT token, id FROM vocabulary WHERE version = {_V}), "
+        f"w AS (SELECT token_id, weights FROM model_weights WHERE version = {_V}), "
+        f"ids AS (SELECT e.{key}, coalesce(vv.id, 1) AS tid FROM e LEFT JOIN vv ON vv.token = e.token), "
+        f"parts AS (SELECT ids.{key}, unnest(generate_series(0, 31)) AS slot, unnest(w.weights) AS x "
+        "FROM ids JOIN w ON w.token_id = ids.tid WHERE ids.tid <> 0 "
+        f"UNION ALL SELECT c.{key}, unnest(generate_series(0, 31)), unnest(w.weights) "
+        "FROM c, w WHERE w.token_id = 0), "
+        f"sums AS (SELECT {key}, slot, sum(x) AS x FROM parts GROUP BY {key}, slot) "
+        f"SELECT {key}, [{_SCORE_HEADS}] AS codes FROM sums GROUP BY {key}")
+
+
 SCORE_REVIEWS_SQL = (
-    f"WITH c AS ({_CLEAN}), "
-    f"e AS (SELECT review_id, unnest(tokens[1:{MAX_LEN}]) AS token FROM c), "
-    f"vv AS (SELECT token, id FROM vocabulary WHERE version = {_V}), "
-    f"w AS (SELECT token_id, weights FROM model_weights WHERE version = {_V}), "
-    "ids AS (SELECT e.review_id, coalesce(vv.id, 1) AS tid FROM e LEFT JOIN vv ON vv.token = e.token), "
-    "parts AS (SELECT ids.review_id, unnest(generate_series(0, 31)) AS slot, unnest(w.weights) AS x "
-    "FROM ids JOIN w ON w.token_id = ids.tid WHERE ids.tid <> 0 "
-    "UNION ALL SELECT c.review_id, unnest(generate_series(0, 31)), unnest(w.weights) "
-    "FROM c, w WHERE w.token_id = 0), "
-    "sums AS (SELECT review_id, slot, sum(x) AS x FROM parts GROUP BY review_id, slot) "
-    f"SELECT review_id, {_V} AS model_version, [{_SCORE_HEADS}] AS codes FROM sums GROUP BY review_id")
+    f"SELECT review_id, {_V} AS model_version, codes FROM "
+    f"({_linear_codes_sql('SELECT DISTINCT review_id, review FROM labelled_reviews', 'review_id')})")
+BATCH_SCORING_SQL = (
+    f"SELECT s.id, {', '.join(f'codes[{i + 1}] AS pred_{a}' for i, a in enumerate(ASPECTS))}, "
+    f"{_V} AS model_version, s.processed_at FROM sentiment_analysis s "
+    f"JOIN ({_linear_codes_sql('SELECT id, review FROM sentiment_analysis', 'id')}) USING (id)")
+
 MODEL_STORE_SQL = (
     f"SELECT w.version, w.token_id, v.token, w.weights, {MAX_LEN} AS max_len FROM model_weights w "
     "LEFT JOIN vocabulary v ON v.version = w.version AND v.id = w.token_id")

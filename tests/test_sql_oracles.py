@@ -52,6 +52,7 @@ PAIRS = {
     "model_store": (models.model_store, models.MODEL_STORE_SQL),
     "train_naive_bayes": (models.train_naive_bayes, models.TRAIN_NAIVE_BAYES_SQL),
     "score_reviews": (models.score_reviews, models.SCORE_REVIEWS_SQL),
+    "batch_scoring": (models.batch_scoring, models.BATCH_SCORING_SQL),
     "decode_messages": (ingest.decode_messages, ingest.DECODE_MESSAGES_SQL),
     "quarantine_bad_messages": (ingest.quarantine_bad_messages, ingest.QUARANTINE_BAD_MESSAGES_SQL),
     "rejects_report": (ingest.rejects_report, ingest.REJECTS_REPORT_SQL),
