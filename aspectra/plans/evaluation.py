@@ -154,8 +154,16 @@ _WF1 = ("(" + " + ".join(f"s{j} * {_f1_sql(j)}" for j in range(4)) + ") / ("
 _METRICS = (f"SELECT version, aspect, CAST(sum(n) AS BIGINT) AS rows, "
             f"sum(CASE WHEN truth = prediction THEN n ELSE 0 END) / sum(n) AS accuracy, {_class_sums()} "
             "FROM c GROUP BY version, aspect")
-EVAL_CTES = f"WITH t AS ({_TEST}), p AS ({_PRED}), e AS ({_EVAL}), c AS ({_CONF}), mm AS ({_METRICS}), " \
-            f"m AS (SELECT version, aspect, rows, accuracy, {_WF1} AS weighted_f1 FROM mm) "
+
+
+def eval_ctes(predictions_sql: str) -> str:
+    """The evaluation's common table expressions over test labels ``t`` and the
+    (review_id, version, codes) rows of ``predictions_sql``."""
+    return (f"WITH t AS ({_TEST}), p AS ({predictions_sql}), e AS ({_EVAL}), c AS ({_CONF}), "
+            f"mm AS ({_METRICS}), m AS (SELECT version, aspect, rows, accuracy, {_WF1} AS weighted_f1 FROM mm) ")
+
+
+EVAL_CTES = eval_ctes(_PRED)
 
 DECODE_SCORES_SQL = f"SELECT DISTINCT review_id, version, {_CODES_SQL} AS codes FROM head_scores"
 EXPAND_PREDICTIONS_SQL = (

@@ -17,7 +17,7 @@ from aspectra.operators.dataset import training_part
 from aspectra.operators.partitioning import spread
 from aspectra.operators.vocab import build_vocabulary as _build_vocabulary
 from aspectra.operators.vocab import unknown_token_share as _unknown_share
-from aspectra.plans.evaluation import default_version
+from aspectra.plans.evaluation import REGISTRY_LAYOUT_SQL, default_version, eval_ctes
 from aspectra.plans.text import CLEAN_TOKENS_SQL, clean_tokens_sql
 from aspectra.session import new_work_dir
 from aspectra.sources.tables import read_table
@@ -322,6 +322,10 @@ BATCH_SCORING_SQL = (
     f"SELECT s.id, {', '.join(f'codes[{i + 1}] AS pred_{a}' for i, a in enumerate(ASPECTS))}, "
     f"{_V} AS model_version, s.processed_at FROM sentiment_analysis s "
     f"JOIN ({_linear_codes_sql('SELECT id, review FROM sentiment_analysis', 'id')}) USING (id)")
+_TEST_TEXTS = "SELECT DISTINCT review_id, review FROM labelled_reviews WHERE dataset = 'test'"
+EVALUATE_STORED_MODEL_SQL = (
+    eval_ctes(f"SELECT review_id, {_V} AS version, codes FROM ({_linear_codes_sql(_TEST_TEXTS, 'review_id')})")
+    + f", r AS ({REGISTRY_LAYOUT_SQL}) SELECT * FROM r")
 
 MODEL_STORE_SQL = (
     f"SELECT w.version, w.token_id, v.token, w.weights, {MAX_LEN} AS max_len FROM model_weights w "
