@@ -299,7 +299,7 @@ _SCORE_HEADS = ", ".join(
     for k in range(len(ASPECTS)))
 
 
-def _linear_codes_sql(texts: str, key: str) -> str:
+def linear_codes_sql(texts: str, key: str) -> str:
     """Statement giving (key, 8 codes) for every row of ``texts`` (columns key, review)."""
     return (
         f"WITH c AS (SELECT {key}, {CLEAN_TOKENS_SQL} AS tokens FROM ({texts})), "
@@ -317,14 +317,14 @@ def _linear_codes_sql(texts: str, key: str) -> str:
 
 SCORE_REVIEWS_SQL = (
     f"SELECT review_id, {_V} AS model_version, codes FROM "
-    f"({_linear_codes_sql('SELECT DISTINCT review_id, review FROM labelled_reviews', 'review_id')})")
+    f"({linear_codes_sql('SELECT DISTINCT review_id, review FROM labelled_reviews', 'review_id')})")
 BATCH_SCORING_SQL = (
     f"SELECT s.id, {', '.join(f'codes[{i + 1}] AS pred_{a}' for i, a in enumerate(ASPECTS))}, "
     f"{_V} AS model_version, s.processed_at FROM sentiment_analysis s "
-    f"JOIN ({_linear_codes_sql('SELECT id, review FROM sentiment_analysis', 'id')}) USING (id)")
+    f"JOIN ({linear_codes_sql('SELECT id, review FROM sentiment_analysis', 'id')}) USING (id)")
 _TEST_TEXTS = "SELECT DISTINCT review_id, review FROM labelled_reviews WHERE dataset = 'test'"
 EVALUATE_STORED_MODEL_SQL = (
-    eval_ctes(f"SELECT review_id, {_V} AS version, codes FROM ({_linear_codes_sql(_TEST_TEXTS, 'review_id')})")
+    eval_ctes(f"SELECT review_id, {_V} AS version, codes FROM ({linear_codes_sql(_TEST_TEXTS, 'review_id')})")
     + f", r AS ({REGISTRY_LAYOUT_SQL}) SELECT * FROM r")
 
 MODEL_STORE_SQL = (

@@ -14,7 +14,8 @@ from aspectra.operators import registry as reg
 from aspectra.operators.cleaning import distinct_reviews
 from aspectra.operators.registry_store import RegistryStore
 from aspectra.plans.common import long_sql
-from aspectra.plans.evaluation import default_version
+from aspectra.plans.evaluation import PRODUCTION_VERSION_SQL, default_version, eval_ctes
+from aspectra.plans.models import linear_codes_sql
 from aspectra.session import new_work_dir
 from aspectra.sources import messages as msg
 from aspectra.sources.tables import read_table, stream_path, table_path
@@ -111,3 +112,12 @@ def replay_evaluation(spark: SparkSession, tables_dir: str, version: str | None
 LIVE_SENTIMENT_ROLLUP_SQL = (
     "WITH l AS (" + long_sql("sentiment_analysis", "date_trunc('minute', processed_at) AS minute") + ") "
     "SELECT minute, aspect, sentiment, count(*) AS count FROM l GROUP BY minute, aspect, sentiment")
+
+# DuckDB statement of the replay's metrics: scoring the test reviews that carry
+# a text, in batch, gives the same numbers as the stream.
+_REPLAYED = ("SELECT DISTINCT review_id, review FROM labelled_reviews "
+             "WHERE dataset = 'test' AND review IS NOT NULL")
+REPLAY_EVALUATION_SQL = (
+    eval_ctes(f"SELECT review_id, {PRODUCTION_VERSION_SQL} AS version, codes "
+              f"FROM ({linear_codes_sql(_REPLAYED, 'review_id')})")
+    + "SELECT aspect, rows, accuracy, weighted_f1 FROM m")

@@ -59,6 +59,7 @@ PAIRS = {
     "rejects_report": (ingest.rejects_report, ingest.REJECTS_REPORT_SQL),
     "prediction_drift": (reports.prediction_drift, reports.PREDICTION_DRIFT_SQL),
     "live_sentiment_rollup": (streaming.live_sentiment_rollup, streaming.LIVE_SENTIMENT_ROLLUP_SQL),
+    "replay_evaluation": (streaming.replay_evaluation, streaming.REPLAY_EVALUATION_SQL),
 }
 
 
