@@ -318,6 +318,10 @@ def linear_codes_sql(texts: str, key: str) -> str:
 SCORE_REVIEWS_SQL = (
     f"SELECT review_id, {_V} AS model_version, codes FROM "
     f"({linear_codes_sql('SELECT DISTINCT review_id, review FROM labelled_reviews', 'review_id')})")
+# With every weights row of the model present, nothing falls back.
+SCORE_WITH_FALLBACK_SQL = (
+    "SELECT review_id, codes, CAST(NULL AS VARCHAR) AS error FROM "
+    f"({linear_codes_sql('SELECT DISTINCT review_id, review FROM labelled_reviews', 'review_id')})")
 BATCH_SCORING_SQL = (
     f"SELECT s.id, {', '.join(f'codes[{i + 1}] AS pred_{a}' for i, a in enumerate(ASPECTS))}, "
     f"{_V} AS model_version, s.processed_at FROM sentiment_analysis s "

@@ -53,6 +53,7 @@ PAIRS = {
     "train_naive_bayes": (models.train_naive_bayes, models.TRAIN_NAIVE_BAYES_SQL),
     "score_reviews": (models.score_reviews, models.SCORE_REVIEWS_SQL),
     "batch_scoring": (models.batch_scoring, models.BATCH_SCORING_SQL),
+    "score_with_fallback": (models.score_with_fallback, models.SCORE_WITH_FALLBACK_SQL),
     "evaluate_stored_model": (models.evaluate_stored_model, models.EVALUATE_STORED_MODEL_SQL),
     "decode_messages": (ingest.decode_messages, ingest.DECODE_MESSAGES_SQL),
     "quarantine_bad_messages": (ingest.quarantine_bad_messages, ingest.QUARANTINE_BAD_MESSAGES_SQL),
