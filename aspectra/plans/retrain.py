@@ -163,3 +163,9 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, auto_deploy: bool
     if decision == "promote":
         store.promote(candidate_version, clock)
     return decide(c_acc, c_f1, p_acc, p_f1, decision, reason)
+
+
+# DuckDB statement of the flags after promoting the newest registered model.
+PROMOTE_MODEL_SQL = (
+    "SELECT version, version = (SELECT version FROM model_versions "
+    "ORDER BY created_at DESC NULLS LAST, version DESC LIMIT 1) AS is_production FROM model_versions")

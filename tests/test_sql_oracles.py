@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from aspectra.plans import dataset, evaluation, ingest, models, registry, reports, streaming, text
+from aspectra.plans import dataset, evaluation, ingest, models, registry, reports, retrain, streaming, text
 from tests.compare import assert_same, duck
 
 PAIRS = {
@@ -45,6 +45,7 @@ PAIRS = {
     "production_model": (registry.production_model, registry.PRODUCTION_MODEL_SQL),
     "registry_audit": (registry.registry_audit, registry.REGISTRY_AUDIT_SQL),
     "parse_training_notes": (registry.parse_training_notes, registry.PARSE_TRAINING_NOTES_SQL),
+    "promote_model": (retrain.promote_model, retrain.PROMOTE_MODEL_SQL),
     "build_vocabulary": (models.build_vocabulary, models.BUILD_VOCABULARY_SQL),
     "encode_tokens": (models.encode_tokens, models.ENCODE_TOKENS_SQL),
     "pad_sequences": (models.pad_sequences, models.PAD_SEQUENCES_SQL),
