@@ -39,7 +39,7 @@ def _letters_only(text: Column, letters: str) -> Column:
         return F.regexp_replace(lowered, "[^a-z]+", " ")
     if (len(extra) > _PRIVATE_USE_END - _PRIVATE_USE_START + 1
             or any(_PRIVATE_USE_START <= ord(c) <= _PRIVATE_USE_END for c in extra)):
-        raise ValueError("letters to keep must be fewer than 6,400 and not private-use code points")
+        raise ValueError("letters to keep must be at most 6,400 and not private-use code points")
     stand_ins = "".join(chr(_PRIVATE_USE_START + i) for i in range(len(extra)))
     cleared = F.regexp_replace(lowered, f"[{chr(_PRIVATE_USE_START)}-{chr(_PRIVATE_USE_END)}]", " ")
     kept = F.regexp_replace(F.translate(cleared, extra, stand_ins), f"[^a-z{stand_ins[0]}-{stand_ins[-1]}]+", " ")
