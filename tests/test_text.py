@@ -92,3 +92,8 @@ def test_letters_their_neighbours_and_private_use_characters(spark):
     got = {r["i"]: r["n"] for r in df.select("i", T.normalize_text(F.col("review")).alias("n")).collect()}
     for i, t in enumerate(samples):
         assert got[i] == plain_python_clean(t)[0], t
+
+
+def test_private_use_letters_are_refused():
+    with pytest.raises(ValueError):
+        T.normalize_text(F.col("review"), letters="ă")
