@@ -94,6 +94,6 @@ def test_letters_their_neighbours_and_private_use_characters(spark):
         assert got[i] == plain_python_clean(t)[0], t
 
 
-def test_private_use_letters_are_refused():
+def test_private_use_letters_are_refused(spark):
     with pytest.raises(ValueError):
-        T.normalize_text(F.col("review"), letters="ă")
+        T.normalize_text(F.col("review"), letters="\ue000ă")
