@@ -9,8 +9,15 @@ Documents that agree on all coordinates of a band become candidates.
 Candidates are compared on their full sets.  Equal sets are compared once.
 In each band group a few leaders are compared with all members that are not yet
 connected to them; leaders then retire, and the next, larger lot follows until
-no two members that could still be linked are left.  So work follows a group's
-size while its members are alike, no pair is skipped, and none is listed twice.
+no two members that could still be linked are left.
+
+A large group of copies with edits of their own would still need most pairs.
+There the second leader, one with few shingles of its own, serves as a pivot.
+Let d be the number of shingles in which a document and the pivot differ, and u
+those that no other candidate has.  Two documents x and y share at most d - u of
+these differences, so their sets differ in at least d(y) - d(x) + 2 u(x) shingles,
+and the same with x and y exchanged.  Pairs for which that is too many are not
+similar and need no look at their texts.  No link is lost.
 
 Documents without a word, or with a null text, have an empty set and are linked
 with nothing.  Rows with a null doc_id take no part.  Extra columns are ignored."""
@@ -29,7 +36,7 @@ from aspectra.session import new_work_dir, ship_package
 
 BANDS, ROWS = 24, 5
 #: Leaders of a band group in each round; the last number holds for all later rounds.
-LEADERS = (1, 4, 16, 64, 256)
+LEADERS = (1, 1, 32, 1024, 32768)
 
 
 def _first_permutation(x: np.ndarray) -> np.ndarray:
@@ -100,28 +107,23 @@ def describe(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS)
         run, "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>")
 
 
-def similar(left: str, right: str, width: int, percent: int):
-    """Whether the full sets of two text columns share at least ``percent`` of their union."""
-    @F.arrow_udf("boolean")
-    def run(a: pa.Array, b: pa.Array) -> pa.Array:
-        out, leader, own = np.zeros(len(a), bool), None, None
-        sets = ((part, shingles(part, width)) for _, _, part in slices(b, fold_case=True, size=1 << 18))
-        row = 0
-        for part, (keys, at) in sets:
-            for i in range(part.n_docs):
-                text = a[row]
-                if leader is None or text != leader:
-                    leader = text
+def shared_shingles(leader: str, other: str, width: int):
+    """How many shingles the texts of two columns have in common."""
+    @F.arrow_udf("long")
+    def run(leaders: pa.Array, others: pa.Array) -> pa.Array:
+        out, text, own = np.zeros(len(others), np.int64), None, None
+        for row, end, part in slices(others, fold_case=True, size=1 << 18):
+            keys, at = shingles(part, width)
+            for i in range(end - row):
+                if text is None or leaders[row + i] != text:  # rows come sorted by leader
+                    text = leaders[row + i]
                     own = next(shingles(p, width)[0] for _, _, p in slices(pa.array([text.as_py()]), fold_case=True))
-                other = keys[at[i]:at[i + 1]]
-                both = np.concatenate([own, other])
+                both = np.concatenate([own, keys[at[i]:at[i + 1]]])
                 both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                out[row] = 100 * shared >= percent * (len(both) - shared) and shared > 0
-                row += 1
+                out[row + i] = (both[1:] == both[:-1]).sum()
         return pa.array(out)
 
-    return run(F.col(left), F.col(right))
+    return run(F.col(leader), F.col(other))
 
 
 def _candidate_groups(described: DataFrame, work: str) -> DataFrame:
@@ -136,6 +138,30 @@ def _candidate_groups(described: DataFrame, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/members")
 
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """Members that may yet be linked to one of another component in their band group."""
+    best = members.groupBy("band").agg(F.min("alone").alias("least_alone"), F.min("apart").alias("least_apart"))
+    able = (members.join(best, "band").where("alone + least_apart <= 0 and apart + least_alone <= 0")
+            .drop("least_alone", "least_apart"))
+    mixed = able.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    return able.join(mixed.select("band"), "band")
+
+
+def _own_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """How many shingles of each text occur in no other: id, own."""
+    def run(batches):
+        for batch in batches:
+            for row, _, part in slices(batch.column(1), fold_case=True, size=1 << 18):
+                keys, at = shingles(part, width)
+                doc = np.repeat(np.arange(row, row + part.n_docs), np.diff(at))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), pa.array(keys.view(np.int64))],
+                                                 ["id", "shingle"])
+
+    once = (texts.select("id", "text").mapInArrow(run, "id long, shingle long").groupBy("shingle")
+            .agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1"))
+    return once.groupBy("id").agg(F.count("*").alias("own"))
+
+
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group near-duplicates: doc_id, n_shingles, component_id (the smallest linked doc_id), kept.
 
@@ -146,32 +172,49 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     work = new_work_dir(spark, "near-duplicates")
     describe(docs, width).write.parquet(f"{work}/described")
     described = spark.read.parquet(f"{work}/described")
-    members = _candidate_groups(described, work).withColumn("component", F.col("id"))
+    members = _candidate_groups(described, work).select(
+        "*", F.col("id").alias("component"), *(F.lit(0).cast("long").alias(c) for c in ("own", "alone", "apart")))
     (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(members.select("id").distinct(), "id")
      .write.parquet(f"{work}/texts"))
     texts = spark.read.parquet(f"{work}/texts")
-    links = None
+    links, place = None, F.struct("own", "id")
     for k in count():
-        rank = F.row_number().over(Window.partitionBy("band").orderBy("id"))
+        pivot = k == 1
+        rank = F.row_number().over(Window.partitionBy("band").orderBy("own", "id"))
         leaders = members.withColumn("rank", rank).where(F.col("rank") <= LEADERS[min(k, len(LEADERS) - 1)]).select(
-            "band", F.col("id").alias("leader"), F.col("n_shingles").alias("size"), F.col("component").alias("group"))
-        pairs = (members.join(leaders, "band").where("id > leader and component <> group")
-                 .where(100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles"))
-                 .select("id", "leader").distinct())
-        (pairs.join(texts, "id").join(texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
-         .where(similar("leader_text", "text", width, percent))
-         .select(F.col("leader").alias("a"), F.col("id").alias("b")).write.parquet(f"{work}/links-{k}"))
-        found = spark.read.parquet(f"{work}/links-{k}")
+            "band", place.alias("place"), F.col("id").alias("leader"), F.col("n_shingles").alias("size"),
+            F.col("component").alias("group"), F.col("alone").alias("alone2"), F.col("apart").alias("apart2"))
+        pairs = members.join(leaders, "band").where(place > F.col("place"))
+        if not pivot:
+            pairs = (pairs.where("component <> group and alone + apart2 <= 0 and alone2 + apart <= 0")
+                     .where(100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")))
+        (pairs.select("id", "leader", "n_shingles", "size").distinct().join(texts, "id")
+         .join(texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
+         .select("id", "leader", "n_shingles", "size", shared_shingles("leader_text", "text", width).alias("shared"))
+         .write.parquet(f"{work}/compared-{k}"))
+        compared = spark.read.parquet(f"{work}/compared-{k}")
+        found = (compared.where((100 + percent) * F.col("shared") >= percent * (F.col("size") + F.col("n_shingles")))
+                 .select(F.col("leader").alias("a"), F.col("id").alias("b")))
         links = components(found if links is None else found.union(links))
-        retired = leaders.groupBy("band").agg(F.max("leader").alias("last"))
-        left = (members.drop("component").join(retired, "band").where("id > last").drop("last")
-                .join(links.withColumnRenamed("node", "id"), "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
-        open_bands = left.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        left.join(open_bands.where("lo < hi").select("band"), "band").write.parquet(f"{work}/left-{k}")
+        if pivot:
+            differ = (F.col("size") + F.col("n_shingles") - 2 * F.col("shared")) * (100 + percent)
+            members = members.join(leaders.select("band", "leader"), "band").join(
+                compared.select("id", "leader", "size", "shared"), ["id", "leader"], "left")
+            allowed = (100 - percent) * F.col("n_shingles")
+            members = members.withColumn("alone", F.coalesce(2 * (100 + percent) * F.col("own") - differ - allowed, F.lit(0))
+                                         ).withColumn("apart", F.coalesce(differ - allowed, F.lit(0))).drop("leader", "size", "shared")
+        retired = leaders.groupBy("band").agg(F.max("place").alias("last"))
+        _undecided(members.join(retired, "band").where(place > F.col("last")).drop("last", "component")
+                   .join(links.withColumnRenamed("node", "id"), "id", "left")
+                   .withColumn("component", F.coalesce("component", "id"))).write.parquet(f"{work}/left-{k}")
         members = spark.read.parquet(f"{work}/left-{k}")
         if members.isEmpty():
             break
+        if k == 0:
+            own = _own_shingles(texts.join(members.select("id").distinct(), "id"), width)
+            (members.drop("own").join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0).cast("long")))
+             .write.parquet(f"{work}/open"))
+            members = spark.read.parquet(f"{work}/open")
     sets = spark.read.parquet(f"{work}/sets").select("n_shingles", "digest", "digest2", F.col("id").alias("node"))
     grouped = sets.join(links, "node", "left").select(
         "n_shingles", "digest", "digest2", F.coalesce("component", "node").alias("component_id"))

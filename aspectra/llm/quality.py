@@ -16,13 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from aspectra.llm.bytetext import TextSlice, mix64, slices
 from aspectra.session import ship_package
 
 #: Rows that the order of the rules is measured on; it has no effect on results.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 MIN_WORDS = 50
 
 _SYMBOL = np.zeros(256, bool)
@@ -98,26 +98,19 @@ RULES = (
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by rejections per second on a sample of ``rows`` documents, best first."""
-    ship_package(docs.sparkSession)
-
-    def measure(batches):
-        spent, hits = [0.0] * len(rules), [0] * len(rules)
-        for batch in batches:
-            for i, rule in enumerate(rules):
-                began = time.perf_counter()
-                hits[i] += sum(int(rule.rejects(part).sum()) for _, _, part in slices(batch.column(0)))
-                spent[i] += time.perf_counter() - began
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(rules))), pa.array(spent), pa.array(hits)],
-                                         ["rule", "seconds", "hits"])
-
-    found = (docs.select("text").limit(rows).mapInArrow(measure, "rule long, seconds double, hits long")
-             .groupBy("rule").agg((F.sum("hits") / F.greatest(F.sum("seconds"), F.lit(1e-9))).alias("gain")).collect())
-    gain = {r["rule"]: r["gain"] for r in found}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0))]
+    texts = pa.array([r[0] for r in docs.select("text").take(rows)], pa.string())
+    gain = {}
+    for rule in rules:
+        began = time.perf_counter()
+        hits = sum(int(rule.rejects(part).sum()) for _, _, part in slices(texts))
+        gain[rule.name] = hits / max(time.perf_counter() - began, 1e-9)
+    return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
 def passes(text: Column, rules: Sequence[Rule]) -> Column:
     """Whether a text passes all rules.  Each rule sees only what the ones before it kept."""
+    ship_package(SparkSession.active())
+
     @F.arrow_udf("boolean")
     def run(texts: pa.Array) -> pa.Array:
         kept = np.ones(len(texts), bool)
