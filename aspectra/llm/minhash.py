@@ -36,7 +36,7 @@ from aspectra.session import new_work_dir, ship_package
 
 BANDS, ROWS = 24, 5
 #: Leaders of a band group in each round; the last number holds for all later rounds.
-LEADERS = (1, 1, 32, 1024, 32768)
+LEADERS = (1, 1, 32768)
 
 
 def _first_permutation(x: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from aspectra.llm import huffman, minhash, packing, quality
+from aspectra.llm import chunks, hamming, huffman, maxent, minhash, mixing, packing, quality
 from aspectra.session import new_work_dir
 from aspectra.sources.tables import read_table
 
@@ -35,3 +35,28 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.measured(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (F.col("kept") & ~failed).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without passages that already stand in an earlier place, and how many characters went."""
+    docs = read_table(spark, tables_dir, "documents")
+    return chunks.drop_repeats(docs.withColumn("chars_before", F.coalesce(F.length("text"), F.lit(0)))).withColumn(
+        "chars_removed", F.col("chars_before") - F.coalesce(F.length("text"), F.lit(0))).drop("chars_before")
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order in which to train on all documents when sources weigh as the root of their size."""
+    return mixing.mixed(read_table(spark, tables_dir, "documents")).select("mix_slot", "doc_id", "source")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stored vectors nearest in sign bits to every twentieth one."""
+    codes = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), hamming.sign_code(F.col("embedding")).alias("code"))
+    return hamming.nearest(codes, codes.where("id % 20 = 0"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of all documents; a seventh of them is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    return maxent.score(docs, F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2)
