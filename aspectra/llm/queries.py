@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from aspectra.llm import chunks, hamming, huffman, maxent, minhash, mixing, packing, quality
+from aspectra.llm import chunks, hamming, huffman, maxent, minhash, mixing, packing, quality, repeats
 from aspectra.session import new_work_dir
 from aspectra.sources.tables import read_table
 
@@ -60,3 +60,9 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of all documents; a seventh of them is held out of training."""
     docs = read_table(spark, tables_dir, "documents")
     return maxent.score(docs, F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2)
+
+
+def unique_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that start anywhere else too."""
+    return repeats.without_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
