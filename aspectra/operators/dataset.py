@@ -24,15 +24,12 @@ def validate_dataset(labelled: DataFrame, datasets: tuple[str, ...] = ("train",
     exact repeats count as rows."""
     missing = missing_columns(labelled.columns)
     by_name = {c.lower(): c for c in labelled.columns}
-    if missing:
-        bad_any = F.lit(False)
-        null_review = F.lit(False)
-    else:
-        bad_any = F.lit(False)
-        for a in ASPECTS:
+    bad_any = F.lit(False)
+    for a in ASPECTS:
+        if a in by_name:
             bad_any = bad_any | ~valid_code(F.col(by_name[a]))
-        null_review = F.col(by_name["review"]).isNull()
-    ds = F.col(by_name.get("dataset", "dataset"))
+    null_review = F.col(by_name["review"]).isNull() if "review" in by_name else F.lit(False)
+    ds = F.col(by_name["dataset"]) if "dataset" in by_name else F.lit(None).cast("string")
     aggs = []
     for i, d in enumerate(datasets):
         in_d = ds == d

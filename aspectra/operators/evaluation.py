@@ -171,8 +171,9 @@ def registry_layout(metrics: DataFrame) -> DataFrame:
 def evaluate_versions(labelled: DataFrame, head_scores: DataFrame, version: str | None = None
                       ) -> DataFrame:
     """Registry-layout test metrics of one version (or every version with scores)."""
-    rows = evaluation_rows(test_labels(labelled), scored_codes(head_scores, version))
-    return registry_layout(aspect_metrics(confusion_counts(rows)))
+    codes = scored_codes(head_scores, version)
+    metrics = registry_layout(aspect_metrics(confusion_counts(evaluation_rows(test_labels(labelled), codes))))
+    return codes.select("version").distinct().join(metrics, "version", "left")
 
 
 def evaluate_all_versions(labelled: DataFrame, head_scores: DataFrame) -> DataFrame:

@@ -124,25 +124,13 @@ def save_model_frames(root: str, version: str, vocabulary: DataFrame, weights: D
     return path
 
 
-def save_all_versions(root: str, vocabulary: DataFrame, model_weights: DataFrame,
-                      max_len: int = MAX_LEN) -> None:
-    """Write every version of the stored tables, one folder per version, in one job each.
-
-    Partitioned writes put each version's rows in its own folder without
-    collecting anything to the driver."""
-    vocabulary.select("version", F.col("id").cast("int"), "token").write.mode("overwrite") \
-        .partitionBy("version").parquet(os.path.join(root, "vocabulary"))
-    model_weights.select("version", F.col("token_id").cast("int"), "weights").write.mode("overwrite") \
-        .partitionBy("version").parquet(os.path.join(root, "weights"))
-    model_weights.select("version").distinct().withColumn("max_len", F.lit(int(max_len))) \
-        .write.mode("overwrite").partitionBy("version").parquet(os.path.join(root, "meta"))
-
-
-def load_all_versions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Read back (vocabulary, weights, meta) of every stored version."""
-    return (spark.read.parquet(os.path.join(root, "vocabulary")),
-            spark.read.parquet(os.path.join(root, "weights")),
-            spark.read.parquet(os.path.join(root, "meta")))
+def save_all_versions(root: str, vocabulary: DataFrame, model_weights: DataFrame, max_len: int = MAX_LEN) -> list[str]:
+    """Write every version of the stored tables to a folder of its own; returns the versions."""
+    versions = sorted(r["version"] for r in model_weights.select("version").distinct().collect())
+    for v in versions:
+        own = F.col("version") == v
+        save_model_frames(root, v, vocabulary.where(own), model_weights.where(own), max_len)
+    return versions
 
 
 def load_stored_model(spark: SparkSession, root: str, version: str, strict: bool = True) -> LinearModel:

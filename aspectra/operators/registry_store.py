@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aspectra.operators import registry as reg
 
@@ -52,6 +52,11 @@ class RegistryStore:
         new_row.select(*cols).write.mode("append").parquet(self.additions_path)
         return self.current()
 
+    def require_new(self, version: str) -> None:
+        """Refuse a version that is registered already."""
+        if not self.current().where(F.col("version") == version).isEmpty():
+            raise reg.RegistryError("version already registered")
+
     def promote(self, version: str, clock: dt.datetime) -> DataFrame:
         """Append one promotion-log row; unknown versions are refused."""
         entry = reg.promotion_entry(self.current(), self.log(), version, clock)

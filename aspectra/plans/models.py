@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -167,11 +168,31 @@ def model_store(spark: SparkSession, tables_dir: str, root: str | None = None) -
     root = root or new_work_dir(spark, "model-store")
     vocab = read_table(spark, tables_dir, "vocabulary")
     weights = read_table(spark, tables_dir, "model_weights")
-    M.save_all_versions(root, vocab, weights, MAX_LEN)
-    lv, lw, meta = M.load_all_versions(spark, root)
-    return (lw.join(lv.select("version", F.col("id").alias("token_id"), "token"), ["version", "token_id"], "left")
-            .join(meta, "version", "left")
-            .select("version", "token_id", "token", "weights", F.col("max_len").cast("int")))
+    parts = []
+    for version in M.save_all_versions(root, vocab, weights, MAX_LEN):
+        path = M.store_path(root, version)
+        tokens, rows, meta = (spark.read.parquet(os.path.join(path, t)) for t in ("vocabulary", "weights", "meta"))
+        parts.append(rows.join(tokens.select(F.col("id").alias("token_id"), "token"), "token_id", "left")
+                     .join(meta.select("version", "max_len"), how="cross")  # one row
+                     .select("version", "token_id", "token", "weights", "max_len"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def model_loader(spark: SparkSession, tables_dir: str, state_dir: str | None = None):
+    """A function that loads a version: a model trained under ``state_dir`` if there is one, else a stored table's."""
+    vocab = read_table(spark, tables_dir, "vocabulary")
+    weights = read_table(spark, tables_dir, "model_weights")
+
+    def load(version: str) -> M.LinearModel:
+        if state_dir is not None:
+            try:
+                return M.load_stored_model(spark, os.path.join(state_dir, "models"), version)
+            except M.ModelLoadError as exc:
+                if "PATH_NOT_FOUND" not in str(exc):
+                    raise
+        return M.load_linear_model(vocab, weights, version)
+
+    return load
 
 
 def _trained(spark, tables_dir, learner: str, cap: int, **kw):
@@ -346,24 +367,3 @@ UNKNOWN_TOKEN_SHARE_SQL = (
     "CAST(coalesce(u.unknown_tokens, 0) AS BIGINT) AS unknown_tokens, "
     "CASE WHEN coalesce(u.tokens, 0) = 0 THEN NULL ELSE u.unknown_tokens / u.tokens END AS unknown_share "
     "FROM r LEFT JOIN u USING (day)")
-
-
-def score_exported_model(spark: SparkSession, tables_dir: str, model_path: str, version: str | None = None,
-                         fallback: bool = False, max_len: int = MAX_LEN) -> DataFrame:
-    """Codes per labelled review from a user's exported model file, fed the padded ids
-    of vocabulary ``version``.  A file that will not load is an error unless
-    ``fallback`` is asked for, which gives every row eight -1 codes."""
-    from aspectra.operators import onnx_model
-
-    tokens = _vocab_tokens(spark, tables_dir, version)
-    reviews = _review_scan(spark, tables_dir)
-    ids = S.pad_ids(S.encode_ids(TX.clean_tokens(F.col("review")), tokens, spark), max_len)
-    try:
-        data, key = onnx_model.load_model_bytes(model_path)
-    except Exception:
-        if not fallback:
-            raise
-        S.log.warning("exported model %s failed to load; every row falls back", model_path)
-        return reviews.select("review_id", F.array_repeat(F.lit(-1), len(ASPECTS)).alias("codes")).distinct()
-    return reviews.select("review_id", onnx_model.score_exported(ids, spark, data, key, max_len)
-                          .alias("codes")).distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aspectra.config import ASPECTS
 from aspectra.operators import registry as reg
+from aspectra.operators.registry_store import RegistryStore
 from aspectra.sources.tables import read_table
 
 
@@ -18,9 +19,10 @@ def latest_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.latest_candidate(_registry(spark, tables_dir))
 
 
-def production_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model in production, or no row."""
-    return reg.production_model(_registry(spark, tables_dir))
+def production_model(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The model in production, or no row; with ``state_dir``, promotions logged there count."""
+    registry = _registry(spark, tables_dir)
+    return reg.production_model(RegistryStore(registry, state_dir).current() if state_dir else registry)
 
 
 def parse_training_notes(spark: SparkSession, tables_dir: str) -> DataFrame:

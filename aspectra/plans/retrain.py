@@ -74,6 +74,7 @@ def register_model(spark: SparkSession, tables_dir: str, clock: dt.datetime | No
     state_dir = _state(spark, state_dir)
     store = RegistryStore(read_table(spark, tables_dir, "model_versions"), state_dir)
     version = reg.version_for(clock)
+    store.require_new(version)
     _, metrics, facts, path = train_candidate(spark, read_table(spark, tables_dir, "labelled_reviews"),
                                               version, os.path.join(state_dir, "models"))
     row = reg.registry_row(spark, version, path, metrics, facts, clock)
@@ -118,6 +119,7 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, auto_deploy: bool
     labelled = read_table(spark, tables_dir, "labelled_reviews")
     store = RegistryStore(read_table(spark, tables_dir, "model_versions"), state_dir)
     candidate_version = reg.version_for(clock)
+    store.require_new(candidate_version)
     production_version = reg.production_version(store.current())
 
     def decide(c_acc, c_f1, p_acc, p_f1, decision, reason):
@@ -146,8 +148,7 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str, auto_deploy: bool
     reason = None
     if production_version is not None:
         try:
-            prod_model = M.load_linear_model(read_table(spark, tables_dir, "vocabulary"),
-                                             read_table(spark, tables_dir, "model_weights"), production_version)
+            prod_model = jobs.model_loader(spark, tables_dir, state_dir)(production_version)
             prod = _metrics(jobs.evaluate_linear_model(tests, prod_model))
         except M.ModelLoadError:
             prod = None

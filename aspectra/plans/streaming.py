@@ -15,7 +15,7 @@ from aspectra.operators.cleaning import distinct_reviews
 from aspectra.operators.registry_store import RegistryStore
 from aspectra.plans.common import long_sql
 from aspectra.plans.evaluation import PRODUCTION_VERSION_SQL, default_version, eval_ctes
-from aspectra.plans.models import linear_codes_sql
+from aspectra.plans.models import linear_codes_sql, model_loader
 from aspectra.session import new_work_dir
 from aspectra.sources import messages as msg
 from aspectra.sources.tables import read_table, stream_path, table_path
@@ -23,12 +23,6 @@ from aspectra.streaming import rollup
 from aspectra.streaming import scoring as ss
 
 
-def model_loader(spark: SparkSession, tables_dir: str):
-    vocab = read_table(spark, tables_dir, "vocabulary")
-    weights = read_table(spark, tables_dir, "model_weights")
-    return lambda v: M.load_linear_model(vocab, weights, v)
-
-
 def run_scoring(spark: SparkSession, stream: DataFrame, chooser: ss.VersionChooser, out_dir: str,
                 checkpoint: str, passthrough: tuple[str, ...] = ()) -> None:
     """Run the scoring stream until the available input is drained."""
@@ -38,7 +32,7 @@ def run_scoring(spark: SparkSession, stream: DataFrame, chooser: ss.VersionChoos
 
 
 def stream_scoring(spark: SparkSession, tables_dir: str, version: str | None = None,
-                   out_dir: str | None = None, max_files: int | None = 1) -> DataFrame:
+                   out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Score the stored message stream with one model version (default: production);
     predictions and rejects are written under ``out_dir``."""
     v = default_version(spark, tables_dir, version)
@@ -63,7 +57,7 @@ def stream_model_switch(spark: SparkSession, tables_dir: str, state_dir: str | N
             raise M.ModelLoadError("no model is in production")
         return v
 
-    chooser = ss.VersionChooser(spark, out_dir, production, model_loader(spark, tables_dir))
+    chooser = ss.VersionChooser(spark, out_dir, production, model_loader(spark, tables_dir, store.state_dir))
     stream = ss.file_messages(spark, table_path(tables_dir, "review_messages"))
     run_scoring(spark, stream, chooser, out_dir, os.path.join(out_dir, "checkpoint"))
     return ss.read_predictions(spark, out_dir).select(*ss.PREDICTION_COLUMNS)
@@ -75,7 +69,7 @@ PREDICTIONS_SCHEMA = ("id BIGINT, review STRING, " + ", ".join(f"pred_{a} INT" f
 
 
 def live_sentiment_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          max_files: int | None = 1) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Per-minute counts of each aspect's codes, kept current as predictions stream in."""
     out_dir = out_dir or new_work_dir(spark, "rollup")
     path = table_path(tables_dir, "sentiment_analysis")

@@ -7,52 +7,35 @@ without a Python round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 BOM = "﻿"
 MALFORMED = "malformed"
 MISSING_REVIEW = "missing review"
 
 # Schema of the message payload and of a message as read from a topic.
-PAYLOAD_SCHEMA = T.StructType([T.StructField("review", T.StringType())])
-MESSAGE_SCHEMA = T.StructType([
-    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("timestampType", T.IntegerType())])
-
 _SCALAR_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "BOOLEAN")
 
 
-def _parts(value: Column) -> tuple[Column, Column, Column, Column]:
-    text = value.cast("string")
-    parsed = F.try_parse_json(text)
-    is_object = (parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT")
-                 & ~F.coalesce(text.startswith(BOM), F.lit(False)))
-    kind = F.schema_of_variant(F.try_variant_get(parsed, "$.review", "variant"))
-    return text, parsed, is_object, kind
+def _strict_json(text: Column) -> Column:
+    """The text's JSON value, or NULL when anything follows it; the parser alone stops after the first value."""
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')))
+    alone = F.try_variant_get(framed, "$[1]", "string") == "#end#"
+    return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
+
+
+def _as_written(text: Column, parsed: Column) -> Column:
+    """The JSON text of a scalar review: a number's own digits where they can be told, else its normal form."""
+    digits = F.regexp_extract(text, r'"review"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = digits.try_cast("double") == F.try_variant_get(parsed, "$.review", "double")
+    return F.when(same, digits).otherwise(F.get_json_object(text, "$.review"))
 
 
 def _review_from(text: Column, parsed: Column, is_object: Column, kind: Column) -> Column:
     as_string = F.try_variant_get(parsed, "$.review", "string")
     scalar = kind.isin(*_SCALAR_KINDS) | kind.startswith("DECIMAL")
     return (F.when(is_object & (kind == "STRING"), as_string)
-            .when(is_object & scalar, F.get_json_object(text, "$.review")))
-
-
-def review_of(value: Column) -> Column:
-    """The review text of a message value, or NULL when it carries no usable review.
-
-    A string is returned with escapes resolved; a number or boolean gives its
-    JSON text; anything else (NULL, empty, malformed, byte-order mark, not an
-    object, key in another case, JSON null, array or object) gives NULL."""
-    return _review_from(*_parts(value))
-
-
-def reject_reason(value: Column) -> Column:
-    """'malformed' for values that are not a JSON object, else 'missing review'."""
-    _text, _parsed, is_object, _kind = _parts(value)
-    return F.when(~F.coalesce(is_object, F.lit(False)), F.lit(MALFORMED)).otherwise(F.lit(MISSING_REVIEW))
+            .when(is_object & scalar, _as_written(text, parsed)))
 
 
 def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -61,7 +44,7 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     # The parse is produced by a one-row generator: a filter on the results (such
     # as reason IS NOT NULL) cannot be pushed below it, so the optimizer cannot
     # copy the parse into the filter; each value is parsed exactly once.
-    parsed = F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(text).alias("_parsed"))))
+    parsed = F.inline(F.array(F.struct(text.alias("_text"), _strict_json(text).alias("_parsed"))))
     staged = messages.select("*", parsed)
     staged = staged.withColumns({
         "_is_object": F.coalesce(F.col("_parsed").isNotNull()

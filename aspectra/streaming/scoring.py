@@ -11,6 +11,7 @@ swallowed, so a failed batch is retried instead of skipped.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from collections.abc import Callable
 
@@ -37,10 +38,11 @@ def message_key(partition, offset):
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str, max_offsets: int | None = None,
-                   starting: str = "earliest") -> DataFrame:
+                   starting: str = "earliest", fail_on_data_loss: bool = True) -> DataFrame:
     """The review topic as a stream (needs Spark's Kafka connector on the cluster)."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic).option("startingOffsets", starting).option("failOnDataLoss", "false"))
+              .option("subscribe", topic).option("startingOffsets", starting)
+              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
     if max_offsets:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets))
     return reader.load()
@@ -51,7 +53,7 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str, max_offsets: i
 MESSAGE_FILE_SCHEMA = "partition INT, offset BIGINT, key BINARY, value BINARY"
 
 
-def file_messages(spark: SparkSession, folder: str, max_files: int | None = 1, extra: str = "") -> DataFrame:
+def file_messages(spark: SparkSession, folder: str, max_files: int | None = None, extra: str = "") -> DataFrame:
     """Message files laid out like a topic (partition, offset, key, value) as a stream.
 
     ``extra`` names further columns to read, in DDL form (for example
@@ -76,9 +78,9 @@ class VersionChooser:
         self.spark, self.path, self.choose, self.load = spark, os.path.join(state_dir, "batch_versions"), choose, load
         self._models: dict[str, LinearModel] = {}
 
-    def plan_for(self, batch_id: int) -> tuple[str, str]:
-        """(version, processing time as 'yyyy-MM-dd HH:mm:ss.ffffff' UTC) of a batch."""
-        folder = os.path.join(self.path, f"batch_id={batch_id}")
+    def plan_for(self, batch_id: int, stream: str = "main") -> tuple[str, str]:
+        """(version, processing time as 'yyyy-MM-dd HH:mm:ss.ffffff' UTC) of a stream's batch."""
+        folder = os.path.join(self.path, f"stream={stream}", f"batch_id={batch_id}")
         try:
             row = self.spark.read.parquet(folder).first()
             if row is not None:
@@ -92,9 +94,6 @@ class VersionChooser:
             "overwrite").parquet(folder)
         return version, clock
 
-    def version_for(self, batch_id: int) -> str:
-        return self.plan_for(batch_id)[0]
-
     def model(self, version: str) -> LinearModel:
         if version not in self._models:
             self._models = {version: self.load(version)}
@@ -102,8 +101,11 @@ class VersionChooser:
 
 
 def scoring_batch(batch: DataFrame, batch_id: int, chooser: VersionChooser, out_dir: str,
-                  passthrough: tuple[str, ...] = (), after_predictions: Callable | None = None) -> None:
-    """Score one micro-batch and write its predictions and rejects (replay-safe)."""
+                  passthrough: tuple[str, ...] = (), after_predictions: Callable | None = None,
+                  stream: str = "main") -> None:
+    """Score one micro-batch and write its predictions and rejects (replay-safe).
+
+    Streams that write to one folder need different ``stream`` names."""
     batch = spread(batch)
     # Predictions and rejects both come from the decoded batch: keep it for the
     # second write instead of reading and parsing the batch again.  Lost blocks
@@ -111,17 +113,17 @@ def scoring_batch(batch: DataFrame, batch_id: int, chooser: VersionChooser, out_
     decoded = with_decoded(batch.select("partition", "offset", "value", *passthrough)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_batch(decoded, batch_id, chooser, out_dir, passthrough, after_predictions)
+        _write_batch(decoded, batch_id, chooser, out_dir, passthrough, after_predictions, stream)
     finally:
         decoded.unpersist()
 
 
 def _write_batch(decoded: DataFrame, batch_id: int, chooser: VersionChooser, out_dir: str,
-                 passthrough: tuple[str, ...], after_predictions: Callable | None) -> None:
-    version, clock = chooser.plan_for(batch_id)
+                 passthrough: tuple[str, ...], after_predictions: Callable | None, stream: str) -> None:
+    version, clock = chooser.plan_for(batch_id, stream)
     model = chooser.model(version)
     # All rows of a batch share its clock, so each batch lands in one date folder.
-    folder = f"day={clock[:10]}/batch_id={batch_id}"
+    folder = f"day={clock[:10]}/stream={stream}/batch_id={batch_id}"
     valid = decoded.where(F.col("review").isNotNull())
     scored = with_codes(valid, model)
     preds = scored.select(
@@ -142,9 +144,13 @@ def start_stream_scoring(messages: DataFrame, chooser: VersionChooser, out_dir:
                          available_now: bool = True, interval: str = "10 seconds",
                          passthrough: tuple[str, ...] = (), after_predictions: Callable | None = None,
                          ) -> StreamingQuery:
-    """Start the scoring stream; predictions and rejects go under ``out_dir``."""
+    """Start the scoring stream; predictions and rejects go under ``out_dir``.
+
+    The checkpoint's path names the stream, so several streams can share ``out_dir``."""
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scoring_batch(batch, batch_id, chooser, out_dir, passthrough, after_predictions)
+        scoring_batch(batch, batch_id, chooser, out_dir, passthrough, after_predictions, stream)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -152,10 +158,10 @@ def start_stream_scoring(messages: DataFrame, chooser: VersionChooser, out_dir:
 
 
 def read_predictions(spark: SparkSession, out_dir: str, keep_partitions: bool = False) -> DataFrame:
-    """The predictions table; ``day`` and ``batch_id`` are its folder partitions."""
+    """The predictions table; ``day``, ``stream`` and ``batch_id`` are its folder partitions."""
     df = spark.read.parquet(os.path.join(out_dir, "predictions"))
-    return df if keep_partitions else df.drop("day", "batch_id")
+    return df if keep_partitions else df.drop("day", "stream", "batch_id")
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "rejects")).drop("day", "batch_id")
+    return spark.read.parquet(os.path.join(out_dir, "rejects")).drop("day", "stream", "batch_id")

@@ -13,6 +13,12 @@ VALUES = [
     ('{"review":"ổn","x":1}', "ổn", None),
     ('{"review":12}', "12", None),
     ('{"review":"nan"}', "nan", None),
+    ('{"review": 1e5}', "1e5", None),
+    ('{"x":2,"review":-1.50}', "-1.50", None),
+    ('{"review":true}', "true", None),
+    ('{"review":"a"} junk', None, "malformed"),
+    ('{"review":"a"}, 1', None, "malformed"),
+    ('{"review":"a"}{}', None, "malformed"),
     ('{"review":"a\\u00e9\\ud83d\\ude0d"}', "aé😍", None),
     ('{"Review":"a"}', None, "missing review"),
     ('{"review":null}', None, "missing review"),

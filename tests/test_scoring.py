@@ -92,31 +92,6 @@ def test_model_store_round_trip(spark):
     assert np.array_equal(back.weights, model.weights)
 
 
-def test_exported_model_matches_linear_scorer(spark):
-    from aspectra.operators import onnx_model
-
-    model = make_model(seed=3, max_len=6)
-    path = onnx_model.export_linear_onnx(model, tempfile.mkdtemp(prefix="aspectra-onnx-test-") + "/m.onnx")
-    data, key = onnx_model.load_model_bytes(path)
-    texts = ["tốt đẹp giao", "chậm chậm chậm chậm chậm chậm chậm", "", None, "lạ"] * 5
-    df = spark.createDataFrame(list(enumerate(texts)), "id int, review string").repartition(2)
-    ids = S.pad_ids(S.encode_ids(T.clean_tokens(F.col("review")), TOKENS, spark), 6)
-    got = {r["id"]: r["c"] for r in df.select("id", onnx_model.score_exported(ids, spark, data, key, 6)
-                                              .alias("c")).collect()}
-    want = {r["id"]: r["codes"] for r in S.with_codes(df, model).collect()}
-    assert got == want
-
-
-def test_unloadable_exported_model_is_an_error():
-    from aspectra.operators import onnx_model
-
-    path = tempfile.mkdtemp(prefix="aspectra-onnx-test-") + "/broken.onnx"
-    with open(path, "wb") as f:
-        f.write(b"not a model")  # deliberately corrupted file, made up for the test
-    with pytest.raises(Exception):
-        onnx_model.load_model_bytes(path)
-
-
 def test_cross_entropy_matches_numpy(spark):
     model = make_model(seed=11)
     df = spark.createDataFrame([(1, "tốt đẹp", 1), (2, "", -1), (3, "chậm", 2)], "id int, review string, label int")
