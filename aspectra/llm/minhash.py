@@ -16,7 +16,8 @@ There the second leader, one with few shingles of its own, serves as a pivot.
 Let d be the number of shingles in which a document and the pivot differ, and u
 those that no other candidate has.  Two documents x and y share at most d - u of
 these differences, so their sets differ in at least d(y) - d(x) + 2 u(x) shingles,
-and the same with x and y exchanged.  Pairs for which that is too many are not
+and the same with x and y exchanged.  Hash buckets of the differences bound what two
+documents share of them in the same way.  Pairs for which that is too many are not
 similar and need no look at their texts.  No link is lost.
 
 Documents without a word, or with a null text, have an empty set and are linked
@@ -108,10 +109,11 @@ def describe(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS)
 
 
 def shared_shingles(leader: str, other: str, width: int):
-    """How many shingles the texts of two columns have in common."""
-    @F.arrow_udf("long")
+    """How many shingles the texts of two columns have in common, and those of one text only as 64 hash buckets."""
+    @F.arrow_udf("shared long, buckets long")
     def run(leaders: pa.Array, others: pa.Array) -> pa.Array:
-        out, text, own = np.zeros(len(others), np.int64), None, None
+        shared, buckets = np.zeros(len(others), np.int64), np.zeros(len(others), np.uint64)
+        text = own = None
         for row, end, part in slices(others, fold_case=True, size=1 << 18):
             keys, at = shingles(part, width)
             for i in range(end - row):
@@ -120,8 +122,11 @@ def shared_shingles(leader: str, other: str, width: int):
                     own = next(shingles(p, width)[0] for _, _, p in slices(pa.array([text.as_py()]), fold_case=True))
                 both = np.concatenate([own, keys[at[i]:at[i + 1]]])
                 both.sort()
-                out[row + i] = (both[1:] == both[:-1]).sum()
-        return pa.array(out)
+                twice = np.append(both[1:] == both[:-1], False)
+                shared[row + i] = twice.sum()
+                twice[1:] |= twice[:-1]
+                buckets[row + i] = np.bitwise_or.reduce(np.uint64(1) << (both[~twice] & np.uint64(63)), initial=0)
+        return pa.StructArray.from_arrays([pa.array(shared), pa.array(buckets.view(np.int64))], ["shared", "buckets"])
 
     return run(F.col(leader), F.col(other))
 
@@ -147,6 +152,16 @@ def _undecided(members: DataFrame) -> DataFrame:
     return able.join(mixed.select("band"), "band")
 
 
+def _least_difference():
+    """Fewest shingles in which two sets can differ, from their differences to the pivot.
+
+    A bucket that only one of them has holds a difference that the other lacks."""
+    def common(far: str, own: str, other: str):
+        return F.col(far) - F.bit_count(F.col(own).bitwiseAND(F.bitwise_not(other)))
+
+    return F.col("far") + F.col("far2") - 2 * F.least(common("far", "buckets", "buckets2"), common("far2", "buckets2", "buckets"))
+
+
 def _own_shingles(texts: DataFrame, width: int) -> DataFrame:
     """How many shingles of each text occur in no other: id, own."""
     def run(batches):
@@ -173,7 +188,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     describe(docs, width).write.parquet(f"{work}/described")
     described = spark.read.parquet(f"{work}/described")
     members = _candidate_groups(described, work).select(
-        "*", F.col("id").alias("component"), *(F.lit(0).cast("long").alias(c) for c in ("own", "alone", "apart")))
+        "*", F.col("id").alias("component"), *(F.lit(0).cast("long").alias(c) for c in ("own", "alone", "apart")),
+        *(F.lit(None).cast("long").alias(c) for c in ("far", "buckets")))
     (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(members.select("id").distinct(), "id")
      .write.parquet(f"{work}/texts"))
     texts = spark.read.parquet(f"{work}/texts")
@@ -183,23 +199,27 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         rank = F.row_number().over(Window.partitionBy("band").orderBy("own", "id"))
         leaders = members.withColumn("rank", rank).where(F.col("rank") <= LEADERS[min(k, len(LEADERS) - 1)]).select(
             "band", place.alias("place"), F.col("id").alias("leader"), F.col("n_shingles").alias("size"),
-            F.col("component").alias("group"), F.col("alone").alias("alone2"), F.col("apart").alias("apart2"))
+            F.col("component").alias("group"), F.col("alone").alias("alone2"), F.col("apart").alias("apart2"), F.col("far").alias("far2"),
+            F.col("buckets").alias("buckets2"))
         pairs = members.join(leaders, "band").where(place > F.col("place"))
         if not pivot:
             pairs = (pairs.where("component <> group and alone + apart2 <= 0 and alone2 + apart <= 0")
-                     .where(100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")))
+                     .where(100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles"))
+                     .where(F.coalesce(_least_difference() * (100 + percent) <= (100 - percent) * (F.col("size") + F.col("n_shingles")),
+                                       F.lit(True))))
         (pairs.select("id", "leader", "n_shingles", "size").distinct().join(texts, "id")
          .join(texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
-         .select("id", "leader", "n_shingles", "size", shared_shingles("leader_text", "text", width).alias("shared"))
-         .write.parquet(f"{work}/compared-{k}"))
+         .select("id", "leader", "n_shingles", "size", shared_shingles("leader_text", "text", width).alias("s"))
+         .select("id", "leader", "n_shingles", "size", "s.shared", "s.buckets").write.parquet(f"{work}/compared-{k}"))
         compared = spark.read.parquet(f"{work}/compared-{k}")
         found = (compared.where((100 + percent) * F.col("shared") >= percent * (F.col("size") + F.col("n_shingles")))
                  .select(F.col("leader").alias("a"), F.col("id").alias("b")))
         links = components(found if links is None else found.union(links))
         if pivot:
             differ = (F.col("size") + F.col("n_shingles") - 2 * F.col("shared")) * (100 + percent)
-            members = members.join(leaders.select("band", "leader"), "band").join(
-                compared.select("id", "leader", "size", "shared"), ["id", "leader"], "left")
+            members = members.drop("far", "buckets").join(leaders.select("band", "leader"), "band").join(
+                compared.select("id", "leader", "size", "shared", "buckets"), ["id", "leader"], "left")
+            members = members.withColumn("far", F.col("size") + F.col("n_shingles") - 2 * F.col("shared"))
             allowed = (100 - percent) * F.col("n_shingles")
             members = members.withColumn("alone", F.coalesce(2 * (100 + percent) * F.col("own") - differ - allowed, F.lit(0))
                                          ).withColumn("apart", F.coalesce(differ - allowed, F.lit(0))).drop("leader", "size", "shared")
