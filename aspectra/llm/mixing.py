@@ -60,11 +60,14 @@ def schedule(sources: DataFrame, cycle: int = CYCLE) -> DataFrame:
 def mixed(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS, cycle: int = CYCLE) -> DataFrame:
     """The documents in mixed order, with all their columns and ``mix_slot``, the slot of their block.
 
-    ``weights`` has one row per source: source, weight."""
+    ``weights`` has one row per source: source, weight.  A cycle has a slot for every
+    source, which bounds the plan that all tasks get; more sources need a longer cycle."""
     sizes = docs.groupBy("source").agg(F.ceil(F.count("*") / F.lit(block_rows)).alias("blocks"))
     weights = source_weights(docs) if weights is None else weights.select("source", F.col("weight").cast("double"))
     known = sizes.alias("a").join(weights.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")), "left").select(
         "a.source", "weight", "blocks")
+    if known.count() > cycle:
+        raise ValueError(f"a cycle of {cycle} slots is too short for so many sources")
     turns = schedule(known, cycle).groupBy("source").agg(
         F.first("share").alias("share"), F.sort_array(F.collect_list(F.struct("turn", "slot"))).alias("turns"))
     plan = turns.alias("a").join(known.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source"))).select(
@@ -73,7 +76,7 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = B
     block = F.shiftright(key * F.col("blocks"), 40)
     slot = F.floor(block / F.col("share")) * cycle + F.element_at("slots", (F.pmod(block, F.col("share")) + 1).cast("int"))
     rows = (docs.select(F.struct(*docs.columns).alias("row"))
-            .join(plan, F.col("row.source").eqNullSafe(F.col("mix_source")))
+            .join(F.broadcast(plan), F.col("row.source").eqNullSafe(F.col("mix_source")))
             .select("row", slot.alias("mix_slot"), key.alias("key")))
     return (rows.repartitionByRange("mix_slot", "key").sortWithinPartitions("mix_slot", "key")
             .select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "mix_slot"), "mix_slot"))
