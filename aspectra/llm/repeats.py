@@ -133,8 +133,8 @@ def anchor_table(docs: DataFrame, length: int, anchor: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
-    """Bytes covered by a string of ``length`` bytes that starts anywhere else too: doc_id, spans (sorted pairs of
-    first and last byte, exclusive; they can overlap)."""
+    """Bytes covered by a string of ``length`` bytes that starts anywhere else too: doc_id, spans (pairs of first
+    byte and end, in no order; they can overlap)."""
     spark = docs.sparkSession
     work = new_work_dir(spark, "repeats")
     anchor_table(docs, length, anchor).write.parquet(f"{work}/anchors")
@@ -167,11 +167,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
             reach[order[first:last + 1]] = size
         at = np.flatnonzero(reach)
         string = np.searchsorted(ends, at, "right")
-        begin = at - np.concatenate([[0], ends])[string]
+        # Join what touches or overlaps in a string.
+        end = np.maximum.accumulate(at + reach[at])
+        first = np.flatnonzero(np.append(True, (at[1:] > end[:-1]) | (string[1:] != string[:-1]))[: len(at)])
+        end = end[np.append(first[1:], len(at))[: len(first)] - 1]
+        string, before = string[first], np.concatenate([[0], ends])[string[first]]
         some = string < len(strings)
         keep = pa.array(string[some])
         return pa.table({"anchor": table.column("anchor").take(keep), "stretch": table.column("stretch").take(keep),
-                         "a": begin[some].astype(np.int32), "b": (begin + reach[at])[some].astype(np.int32)})
+                         "a": (at[first] - before)[some].astype(np.int32), "b": (end - before)[some].astype(np.int32)})
 
     size = kinds.where("kinds > 1").agg(F.sum(F.col("one.hi") - F.col("one.lo"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1))
@@ -182,7 +186,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     covered = spark.read.parquet(f"{work}/covered")
     spans = F.transform("covered", lambda s: F.struct((s["a"] + F.col("lo")).alias("a"), (s["b"] + F.col("lo")).alias("b")))
     return (anchors.join(covered, ["anchor", "stretch"]).select("doc_id", spans.alias("spans"))
-            .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
+            .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -195,7 +199,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for text, parts in zip(texts.to_pylist(), spans.to_pylist()):
             text, at, gone, runs, kept = (text or "").encode(), 0, 0, 0, []
             end = -1
-            for s in parts or ():
+            for s in sorted(parts or (), key=lambda s: s["a"]):
                 if s["a"] > end:
                     kept.append(text[max(end, 0):s["a"]])
                     runs += 1
