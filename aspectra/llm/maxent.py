@@ -37,6 +37,9 @@ ROUNDS = 2
 RATE = 0.15
 BATCH = 8192
 
+#: Of each weight table, the rows without hashing and the number of features that lie there.
+OUTER, INNER = (4 * (CLASSES + 1), 4), (CLASSES, 1)
+
 _END = np.uint64(0x5851F42D4C957F2D)
 _START = np.uint64(0x14057B7EF767814F)
 
@@ -73,25 +76,35 @@ class Tokens:
         return np.stack(near + hashed, 1), np.stack(inner, 1)
 
 
-def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows[:, 0]]
-    for i in range(1, rows.shape[1]):
+def _one_hot(rows: np.ndarray, dense: int) -> np.ndarray:
+    """The features of the first ``dense`` weight rows as a small matrix; there are few, and every token has some."""
+    out = np.zeros((len(rows), dense), np.float32)
+    for i in range(rows.shape[1]):
+        out[np.arange(len(rows)), rows[:, i]] = 1
+    return out
+
+
+def _log_softmax(weights: np.ndarray, near: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    logits = near @ weights[: near.shape[1]]
+    for i in range(rows.shape[1]):
         logits += weights[rows[:, i]]
     logits -= logits.max(1, keepdims=True)
     return logits - np.log(np.exp(logits).sum(1, keepdims=True))
 
 
-def _update(weights: np.ndarray, scale: np.ndarray, seen: np.ndarray, rows: np.ndarray, target: np.ndarray) -> None:
-    """One adaptive gradient step on a batch of tokens."""
-    step = -np.exp(_log_softmax(weights, rows))
+def _update(weights: np.ndarray, scale: np.ndarray, seen: np.ndarray, dense: int, split: int, rows: np.ndarray,
+            target: np.ndarray) -> None:
+    """One adaptive gradient step on a batch of tokens; the first ``split`` features lie in the ``dense`` first rows."""
+    near, rows = _one_hot(rows[:, :split], dense), rows[:, split:]
+    step = -np.exp(_log_softmax(weights, near, rows))
     step[np.arange(len(target)), target] += 1
-    flat = rows.ravel()
+    flat = rows.T.ravel().astype(np.uint16)
     order = np.argsort(flat, kind="stable")
-    first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-    touched = flat[order[first]]
-    gradient = np.add.reduceat(step[order // rows.shape[1]], first, axis=0)
+    first = np.flatnonzero(np.diff(flat[order].astype(np.int32), prepend=-1))
+    touched = np.concatenate([np.arange(dense), flat[order[first]]])
+    gradient = np.concatenate([near.T @ step, np.add.reduceat(step[order % len(target)], first, axis=0)])
     scale[touched] += (gradient ** 2).mean(1)
-    seen[touched] += np.diff(np.append(first, len(flat)))
+    seen[touched] += np.concatenate([near.sum(0), np.diff(np.append(first, len(flat)))])
     weights[touched] += RATE * gradient / np.sqrt(scale[touched])[:, None]
 
 
@@ -113,8 +126,8 @@ def train(texts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
                     tokens = Tokens(part)
                     outer, inner = tokens.features()
                     for i in range(0, len(outer), BATCH):
-                        _update(weights[0], scale[0], seen[0], outer[i:i + BATCH], tokens.cls[i:i + BATCH])
-                        _update(weights[1], scale[1], seen[1], inner[i:i + BATCH], tokens.member[i:i + BATCH])
+                        _update(weights[0], scale[0], seen[0], *OUTER, outer[i:i + BATCH], tokens.cls[i:i + BATCH])
+                        _update(weights[1], scale[1], seen[1], *INNER, inner[i:i + BATCH], tokens.member[i:i + BATCH])
             if seen.any():
                 change = (weights - common.value) * seen[:, :, None]
                 yield pa.RecordBatch.from_arrays([pa.array([change.tobytes() + seen.tobytes()], pa.binary())], ["sums"])
@@ -186,11 +199,12 @@ def score(docs: DataFrame, held_out, rounds: int = ROUNDS) -> DataFrame:
                 tokens = Tokens(part)
                 outer, inner = tokens.features()
                 value = -room[tokens.bucket]
-                for i in range(0, len(outer), BATCH):
-                    some = np.arange(len(outer[i:i + BATCH]))
-                    value[i:i + BATCH] += (_log_softmax(weights[0], outer[i:i + BATCH])[some, tokens.cls[i:i + BATCH]]
-                                           + _log_softmax(weights[1], inner[i:i + BATCH])[some, tokens.member[i:i + BATCH]]
-                                           ) / np.log(10)
+                for table, (dense, split), rows, target in ((weights[0], OUTER, outer, tokens.cls),
+                                                            (weights[1], INNER, inner, tokens.member)):
+                    for i in range(0, len(rows), BATCH):
+                        some = rows[i:i + BATCH]
+                        logs = _log_softmax(table, _one_hot(some[:, :split], dense), some[:, split:])
+                        value[i:i + BATCH] += logs[np.arange(len(some)), target[i:i + BATCH]] / np.log(10)
                 word = tokens.word.view(np.int64)
                 at = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
                 found = known[at] == word if len(known) else np.zeros(len(word), bool)
