@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from aspectra.llm.bytetext import slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-#: Distinct parts that one Python worker remembers before it starts afresh.
-CACHE_PARTS = 1_500_000
+#: Distinct parts that one Python worker remembers before it forgets the rare ones.
+CACHE_PARTS = 250_000
 
 _BYTES = np.arange(256)
 _PRINTABLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
@@ -80,12 +80,20 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.letters = _byte_letters()
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.starts = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int32)
+
+    def _forget_rare(self) -> None:
+        """Keep the parts that came up again since the last time, and no more than half of the memory."""
+        least = max(1, np.sort(self.uses)[-CACHE_PARTS // 2]) if len(self.uses) > CACHE_PARTS // 2 else 1
+        often = self.uses > least
+        lengths = np.diff(self.starts)[often]
+        starts = np.concatenate([[0], np.cumsum(lengths)])
+        self.ids = self.ids[np.repeat(self.starts[:-1][often] - starts[:-1], lengths) + np.arange(starts[-1])]
+        self.known = {part: i for i, part in enumerate(compress(self.known, often))}
+        self.starts, self.uses = starts, np.zeros(len(lengths), np.int32)
 
     def _encode_part(self, part: bytes) -> list[int]:
         if _WORD.fullmatch(part):
@@ -97,19 +105,22 @@ class TextEncoder:
     def _numbers(self, parts: list[bytes]) -> np.ndarray:
         """Number of each part in the memory, encoding the new ones."""
         if len(self.known) + len(parts) > CACHE_PARTS:
-            self._forget()
+            self._forget_rare()
         new = [p for p in parts if p not in self.known]
         if new:
             found = [self._encode_part(p) for p in new]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
             used = int(self.starts[-1])
-            while len(self.ids) < used + len(flat):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            if len(self.ids) < used + len(flat):
+                self.ids = np.concatenate([self.ids, np.zeros(used + len(flat), np.uint32)])
             self.ids[used:used + len(flat)] = flat
             self.starts = np.concatenate([self.starts, used + np.cumsum(lengths)])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int32)])
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        return np.fromiter((self.known[p] for p in parts), np.int64, len(parts))
+        numbers = np.fromiter((self.known[p] for p in parts), np.int64, len(parts))
+        self.uses[numbers] += 1
+        return numbers
 
     def encode(self, texts: pa.Array):
         """Yield ``(first row, last row, ids, offsets)`` for runs of whole texts."""

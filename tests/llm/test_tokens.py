@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from aspectra.llm import tokens
 from aspectra.llm.huffman import Codebook, code_lengths, read_token_table, token_digests, write_token_table
 from aspectra.llm.packing import best_fit, lower_bound, pack, pack_documents
 from aspectra.llm.tokens import END_ID, TextEncoder, read_tokenizer, tokenizer_path
@@ -30,6 +31,17 @@ def test_parts_encode_like_whole_texts(plain):
     assert got == [plain(t) for t in texts]
 
 
+def test_forgotten_parts_are_encoded_again(plain, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_PARTS", 40)
+    rng = random.Random(2)
+    coder = TextEncoder(read_tokenizer())
+    for _ in range(60):
+        text = " ".join(f"word{int(rng.expovariate(0.05))}" for _ in range(30))
+        (_, _, ids, _), = coder.encode(pa.array([text]))
+        assert ids.tolist() == plain(text)
+        assert len(coder.known) == len(coder.uses) == len(coder.starts) - 1 <= 60
+
+
 def test_code_lengths_are_optimal_and_limited():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 34, 55])
     free = code_lengths(counts, 15)
