@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from aspectra.llm.bytetext import buffers
+from aspectra.llm.bytetext import buffers, slices
 from aspectra.llm.tokens import END_ID, encoder, read_tokenizer, with_end
 from aspectra.session import new_work_dir, ship_package
 
@@ -152,10 +152,11 @@ def token_ids(docs: DataFrame, tokenizer: str | None = None, end_id: int = END_I
         run, "doc_id long, n_tokens long, id_bytes int, ids binary")
 
 
-def _unpack(batch: pa.RecordBatch, ids: str) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = buffers(batch.column(ids))
+def _unpacked(batch: pa.RecordBatch):
+    """Yield runs of a batch's rows, small enough for wide temporary arrays, with their ids and offsets."""
     width = batch.column("id_bytes")[0].as_py() if len(batch) else 2
-    return data[offsets[0]:offsets[-1]].view(f"<u{width}"), (offsets - offsets[0]) // width
+    for row, end, part in slices(batch.column("ids")):
+        yield batch.slice(row, end - row), part.data.view(f"<u{width}"), part.offsets // width
 
 
 def count_ids(rows: DataFrame) -> DataFrame:
@@ -163,10 +164,11 @@ def count_ids(rows: DataFrame) -> DataFrame:
     def run(batches):
         total = np.zeros(1, np.int64)
         for batch in batches:
-            found = np.bincount(_unpack(batch, "ids")[0])
-            if len(found) > len(total):
-                total = np.pad(total, (0, len(found) - len(total)))
-            total[: len(found)] += found
+            for _, ids, _ in _unpacked(batch):
+                found = np.bincount(ids)
+                if len(found) > len(total):
+                    total = np.pad(total, (0, len(found) - len(total)))
+                total[: len(found)] += found
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["id", "n"])
 
@@ -187,13 +189,12 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str | None = None)
     def run(batches):
         coder = Codebook(*codes.value)
         for batch in batches:
-            if not len(batch):
-                continue
-            data, byte_at, blocks, block_at = coder.encode(*_unpack(batch, "ids"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_tokens"), _binary(data, byte_at),
-                 _binary(blocks.astype("<u2").view(np.uint8), 2 * block_at)],
-                ["doc_id", "n_tokens", "bits", "block_bits"])
+            for some, ids, offsets in _unpacked(batch):
+                data, byte_at, blocks, block_at = coder.encode(ids, offsets)
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("doc_id"), some.column("n_tokens"), _binary(data, byte_at),
+                     _binary(blocks.astype("<u2").view(np.uint8), 2 * block_at)],
+                    ["doc_id", "n_tokens", "bits", "block_bits"])
 
     coded = rows.mapInArrow(run, "doc_id long, n_tokens long, bits binary, block_bits binary")
     (coded.repartitionByRange(F.col("doc_id").asc_nulls_first())
@@ -210,17 +211,15 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     def run(batches):
         coder = Codebook(*codes.value)
         for batch in batches:
-            if not len(batch):
-                continue
-            data, byte_at = buffers(batch.column("bits"))
-            blocks, block_at = buffers(batch.column("block_bits"))
-            n_ids = batch.column("n_tokens").to_numpy()
-            ids = coder.decode(data[byte_at[0]:byte_at[-1]], byte_at - byte_at[0], n_ids,
-                               blocks[block_at[0]:block_at[-1]].view("<u2"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("shard"), batch.column("doc_id"), batch.column("n_tokens"),
-                 _binary(ids.view(np.uint8), 4 * np.concatenate([[0], np.cumsum(n_ids)]))],
-                ["shard", "doc_id", "n_tokens", "ids"])
+            for row, end, part in slices(batch.column("bits")):
+                some = batch.slice(row, end - row)
+                blocks, block_at = buffers(some.column("block_bits"))
+                n_ids = some.column("n_tokens").to_numpy()
+                ids = coder.decode(part.data, part.offsets, n_ids, blocks[block_at[0]:block_at[-1]].view("<u2"))
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("shard"), some.column("doc_id"), some.column("n_tokens"),
+                     _binary(ids.view(np.uint8), 4 * np.concatenate([[0], np.cumsum(n_ids)]))],
+                    ["shard", "doc_id", "n_tokens", "ids"])
 
     return spark.read.parquet(f"{path}/rows").mapInArrow(run, "shard int, doc_id long, n_tokens long, ids binary")
 
