@@ -76,6 +76,22 @@ def confusion_counts(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def served_confusion(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Confusion counts of stored predictions against labelled reviews with the same text.
+
+    Both sides are counted per text before they meet, so a text that was scored
+    or labelled many times costs a few rows, not a row per pair."""
+    counted = F.count(F.lit(1))
+    stored = predictions.groupBy("review", "model_version", *[f"pred_{a}" for a in ASPECTS]).agg(counted.alias("stored"))
+    labelled = labels.groupBy("review", *ASPECTS).agg(counted.alias("labelled"))
+    longs = stored.join(labelled, "review").select(
+        F.col("model_version").alias("version"), (F.col("stored") * F.col("labelled")).alias("pairs"),
+        F.inline(F.array(*[F.struct(F.lit(a).alias("aspect"), F.col(a).alias("truth"), F.col(f"pred_{a}").alias("prediction"))
+                           for a in ASPECTS])))
+    return (longs.where(valid_code(F.col("truth"))).groupBy("version", "aspect", "truth", "prediction")
+            .agg(F.sum("pairs").alias("n")))
+
+
 def _sum_where(cond: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
 

@@ -187,3 +187,20 @@ def compare_decision(candidate: DataFrame, production: DataFrame | None, candida
               .when(~p_given, F.lit("no production model")))
     return out.select("candidate_version", "production_version", "candidate_accuracy", "candidate_f1",
                       "production_accuracy", "production_f1", wins.alias("wins"), reason.alias("reason"))
+
+
+_RUN_METRICS = ("candidate_accuracy", "candidate_f1", "production_accuracy", "production_f1")
+
+
+def retrain_history(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every promotion with the newest earlier evaluation of its model, and every other evaluation.
+
+    ``log`` holds one row per promotion, ``runs`` one per evaluation run."""
+    tried = log.join(runs, (log["version"] == runs["candidate_version"]) & (runs["run_at"] <= log["promoted_at"]))
+    behind = tried.groupBy("seq").agg(F.max_by("run_id", F.struct("run_at", "run_id")).alias("behind"))
+    entries = log.select("seq", "promoted_at", "version").join(behind, "seq", "left")
+    return entries.join(runs, F.col("behind") == F.col("run_id"), "full").select(
+        "seq", "promoted_at", F.coalesce("version", "candidate_version").alias("version"), "run_id", "run_at",
+        "production_version", *_RUN_METRICS,
+        (F.col("candidate_accuracy") - F.col("production_accuracy")).alias("accuracy_difference"),
+        (F.col("candidate_f1") - F.col("production_f1")).alias("f1_difference"), "decision", "reason")

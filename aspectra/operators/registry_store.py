@@ -12,18 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from aspectra.operators import registry as reg
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+from aspectra.sources.tables import read_or_empty
 
 
 class RegistryStore:
@@ -35,10 +27,10 @@ class RegistryStore:
         self.log_path = os.path.join(state_dir, "promotion_log")
 
     def additions(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.additions_path, reg.REGISTRY_SCHEMA)
+        return read_or_empty(self.spark, self.additions_path, reg.REGISTRY_SCHEMA)
 
     def log(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.log_path, reg.PROMOTION_LOG_SCHEMA)
+        return read_or_empty(self.spark, self.log_path, reg.PROMOTION_LOG_SCHEMA)
 
     def current(self) -> DataFrame:
         """Base rows plus additions, flags as the promotion log makes them."""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from aspectra.config import ASPECTS, DISPLAY_NAMES, REPORT_WINDOWS, pred_col
 from aspectra.functions.codes import code_label
+from aspectra.functions.text import clean_tokens
 from aspectra.operators.window import (day_of, hour_of, minute_of, window_start)
 
 
@@ -234,3 +235,27 @@ def prediction_drift(predictions: DataFrame, test_labels: DataFrame) -> DataFram
                       F.col("n").alias("predictions"), "predicted_share",
                       F.coalesce("label_share", F.lit(0.0)).alias("label_share"),
                       (F.col("predicted_share") - F.coalesce("label_share", F.lit(0.0))).alias("drift"))
+
+
+def _opinions(keys: list[str], rows: DataFrame) -> DataFrame:
+    """Per ``keys`` and aspect: reviews, and those with the codes positive, negative and neutral."""
+    per = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("reviews"), *[
+        F.struct(*[_count_where(F.col(pred_col(a)) == code).alias(name)
+                   for name, code in (("positive", 1), ("negative", 0), ("neutral", 2))]).alias(a) for a in ASPECTS])
+    return per.select(*keys, "reviews", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("aspect"), *[F.col(f"{a}.{n}").alias(n) for n in ("positive", "negative", "neutral")])
+        for a in ASPECTS])))
+
+
+def aspect_word_sentiment(predictions: DataFrame) -> DataFrame:
+    """Per aspect and cleaned word: rows holding the word that are negative, positive and neutral on the aspect."""
+    words = predictions.select(F.explode(F.array_distinct(clean_tokens(F.col("review")))).alias("word"),
+                               *[pred_col(a) for a in ASPECTS])
+    total = F.col("negative") + F.col("positive") + F.col("neutral")
+    return _opinions(["word"], words).where(total > 0).select(
+        "aspect", "word", "negative", "positive", "neutral", (F.col("negative") / total).alias("negative_share"))
+
+
+def minute_opinions(predictions: DataFrame, time_col: str) -> DataFrame:
+    """Per minute and aspect: reviews, and how many are positive, negative and neutral."""
+    return _opinions(["minute"], predictions.withColumn("minute", minute_of(F.col(time_col))))

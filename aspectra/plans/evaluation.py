@@ -257,3 +257,27 @@ COMPARE_MODELS_SQL = (
     "CASE WHEN NOT c_ok THEN 'candidate failed to load' "
     "WHEN pv IS NOT NULL AND NOT p_ok THEN 'production failed to load' "
     "WHEN pv IS NULL THEN 'no production model' END AS reason FROM j")
+
+
+def served_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How right each model version was in service: stored predictions against test reviews with the same text."""
+    tests = distinct_reviews(read_table(spark, tables_dir, "labelled_reviews").where(F.col("dataset") == "test"),
+                             "review", *ASPECTS)
+    counts = ev.served_confusion(read_table(spark, tables_dir, "sentiment_analysis"), tests)
+    return ev.aspect_metrics(counts).select(F.col("version").alias("model_version"), "aspect",
+                                            F.col("rows").alias("pairs"), "accuracy", "weighted_f1")
+
+
+# DuckDB statement of the served accuracy, pair by pair.
+_PAIRS = " UNION ALL ".join(
+    f"SELECT s.model_version, '{a}' AS aspect, t.{a} AS truth, s.pred_{a} AS prediction FROM sentiment_analysis s "
+    f"JOIN t ON t.review = s.review WHERE t.{a} BETWEEN -1 AND 2" for a in ASPECTS)
+SERVED_ACCURACY_SQL = (
+    f"WITH t AS (SELECT DISTINCT review_id, review, {', '.join(ASPECTS)} FROM labelled_reviews WHERE dataset = 'test'), "
+    f"e AS ({_PAIRS}), g AS (SELECT model_version, aspect, count(*) AS pairs, "
+    "count(CASE WHEN truth = prediction THEN 1 END) / count(*) AS accuracy, "
+    + ", ".join(f"count(CASE WHEN truth = {c} THEN 1 END) AS s{c + 1}, count(CASE WHEN prediction = {c} THEN 1 END) AS p{c + 1}, "
+                f"count(CASE WHEN truth = {c} AND prediction = {c} THEN 1 END) AS t{c + 1}" for c in range(-1, 3))
+    + " FROM e GROUP BY model_version, aspect) SELECT model_version, aspect, pairs, accuracy, ("
+    + " + ".join(f"s{j} * CASE WHEN s{j} + p{j} = 0 THEN 0 ELSE 2.0 * t{j} / (s{j} + p{j}) END" for j in range(4))
+    + ") / (s0 + s1 + s2 + s3) AS weighted_f1 FROM g")

@@ -63,6 +63,9 @@ _REVIEW = ("CASE WHEN NOT ok THEN NULL ELSE (CASE json_type(CASE WHEN ok THEN s
            "WHEN 'BOOLEAN' THEN CAST(json_extract(CASE WHEN ok THEN s END, '$.review') AS VARCHAR) END) END")
 _DECODED = (f"SELECT partition, \"offset\", s, coalesce({_OK}, false) AS ok FROM "
             f"(SELECT partition, \"offset\", {_TEXT} AS s FROM review_messages)")
+#: Time and text of every usable message.
+SENT_REVIEWS_SQL = (f"SELECT * FROM (SELECT ts, {_REVIEW} AS review FROM (SELECT ts, s, coalesce({_OK}, false) AS ok "
+                    f"FROM (SELECT ts, {_TEXT} AS s FROM review_messages))) WHERE review IS NOT NULL")
 DECODE_MESSAGES_SQL = (f"SELECT partition, \"offset\", review, review IS NOT NULL AS valid FROM "
                        f"(SELECT partition, \"offset\", {_REVIEW} AS review FROM ({_DECODED}))")
 QUARANTINE_BAD_MESSAGES_SQL = (

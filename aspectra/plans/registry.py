@@ -35,6 +35,12 @@ def registry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.registry_audit(_registry(spark, tables_dir))
 
 
+def retrain_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promotions and evaluation runs with the test metrics behind each decision."""
+    return reg.retrain_history(read_table(spark, tables_dir, "promotion_log"),
+                               read_table(spark, tables_dir, "retrain_decisions"))
+
+
 LATEST_CANDIDATE_SQL = ("SELECT version, model_path, created_at FROM model_versions "
                         "ORDER BY created_at DESC NULLS LAST, version DESC LIMIT 1")
 PRODUCTION_MODEL_SQL = ("SELECT version, model_path FROM model_versions WHERE is_production "
@@ -69,3 +75,15 @@ PARSE_TRAINING_NOTES_SQL = (
     "TRY_CAST(j->>'$.val_loss' AS DOUBLE) AS val_loss, "
     "TRY_CAST(j->>'$.avg_accuracy' AS DOUBLE) AS notes_avg_accuracy, "
     "TRY_CAST(j->>'$.avg_f1_score' AS DOUBLE) AS notes_avg_f1_score FROM n")
+
+# DuckDB statement of the promotion history.
+RETRAIN_HISTORY_SQL = (
+    "WITH b AS (SELECT p.seq, (SELECT r.run_id FROM retrain_decisions r WHERE r.candidate_version = p.version "
+    "AND r.run_at <= p.promoted_at ORDER BY r.run_at DESC, r.run_id DESC LIMIT 1) AS run_id FROM promotion_log p), "
+    "k AS (SELECT seq, run_id FROM b UNION ALL SELECT NULL, run_id FROM retrain_decisions "
+    "WHERE run_id NOT IN (SELECT run_id FROM b WHERE run_id IS NOT NULL)) "
+    "SELECT k.seq, p.promoted_at, coalesce(p.version, r.candidate_version) AS version, k.run_id, r.run_at, "
+    "r.production_version, r.candidate_accuracy, r.candidate_f1, r.production_accuracy, r.production_f1, "
+    "r.candidate_accuracy - r.production_accuracy AS accuracy_difference, "
+    "r.candidate_f1 - r.production_f1 AS f1_difference, r.decision, r.reason "
+    "FROM k LEFT JOIN promotion_log p ON p.seq = k.seq LEFT JOIN retrain_decisions r ON r.run_id = k.run_id")

@@ -13,6 +13,7 @@ from aspectra.operators import reports
 from aspectra.operators.window import trailing_window as _window
 from aspectra.plans.common import (LABEL_CASE_SQL, LATEST, PRED_LIST_SQL, long_sql,
                                    resolve_as_of, window_sql)
+from aspectra.plans.text import clean_tokens_sql
 from aspectra.sources.tables import read_table
 
 
@@ -210,3 +211,17 @@ PREDICTION_DRIFT_SQL = (
     "coalesce(ms.label_share, 0.0) AS label_share, "
     "d.n / sum(d.n) OVER (PARTITION BY d.day, d.aspect) - coalesce(ms.label_share, 0.0) AS drift "
     "FROM d LEFT JOIN ms USING (aspect, sentiment)")
+
+
+def aspect_word_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which words go with negative, positive and neutral reviews of each aspect."""
+    return reports.aspect_word_sentiment(_predictions(spark, tables_dir))
+
+
+ASPECT_WORD_SENTIMENT_SQL = (
+    f"WITH w AS (SELECT unnest(list_distinct({clean_tokens_sql('review')})) AS word, {PRED_LIST_SQL} "
+    "FROM sentiment_analysis), l AS (" + long_sql("w", keys="word") + "), "
+    "g AS (SELECT aspect, word, count(CASE WHEN sentiment = 0 THEN 1 END) AS negative, "
+    "count(CASE WHEN sentiment = 1 THEN 1 END) AS positive, count(CASE WHEN sentiment = 2 THEN 1 END) AS neutral "
+    "FROM l WHERE sentiment BETWEEN 0 AND 2 GROUP BY aspect, word) "
+    "SELECT *, negative / (negative + positive + neutral) AS negative_share FROM g")

@@ -16,6 +16,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows stored under ``path``, none if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for a stored table.
 

@@ -122,8 +122,7 @@ def _write_batch(decoded: DataFrame, batch_id: int, chooser: VersionChooser, out
                  passthrough: tuple[str, ...], after_predictions: Callable | None, stream: str) -> None:
     version, clock = chooser.plan_for(batch_id, stream)
     model = chooser.model(version)
-    # All rows of a batch share its clock, so each batch lands in one date folder.
-    folder = f"day={clock[:10]}/stream={stream}/batch_id={batch_id}"
+    folder = batch_folder(clock, stream, batch_id)
     valid = decoded.where(F.col("review").isNotNull())
     scored = with_codes(valid, model)
     preds = scored.select(
@@ -140,6 +139,16 @@ def _write_batch(decoded: DataFrame, batch_id: int, chooser: VersionChooser, out
     rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", folder))
 
 
+def stream_name(checkpoint: str) -> str:
+    """The name under which the stream with this checkpoint writes."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
+def batch_folder(clock: str, stream: str, batch_id: int) -> str:
+    """Where a batch's rows lie: all of them share its clock, so they are in one date folder."""
+    return f"day={clock[:10]}/stream={stream}/batch_id={batch_id}"
+
+
 def start_stream_scoring(messages: DataFrame, chooser: VersionChooser, out_dir: str, checkpoint: str,
                          available_now: bool = True, interval: str = "10 seconds",
                          passthrough: tuple[str, ...] = (), after_predictions: Callable | None = None,
@@ -147,7 +156,7 @@ def start_stream_scoring(messages: DataFrame, chooser: VersionChooser, out_dir:
     """Start the scoring stream; predictions and rejects go under ``out_dir``.
 
     The checkpoint's path names the stream, so several streams can share ``out_dir``."""
-    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    stream = stream_name(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scoring_batch(batch, batch_id, chooser, out_dir, passthrough, after_predictions, stream)

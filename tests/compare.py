@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["labelled_reviews", "head_scores", "review_messages", "sentiment_analysis",
-          "model_versions", "vocabulary", "model_weights", "documents", "events"]
+          "model_versions", "vocabulary", "model_weights", "promotion_log", "retrain_decisions", "documents"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

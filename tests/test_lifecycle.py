@@ -69,3 +69,20 @@ def test_version_without_test_rows_has_empty_metrics(spark, small):
     version = scores.first()["version"]
     rows = ev.evaluate_versions(labelled.where("dataset = 'train'"), scores, version).collect()
     assert len(rows) == 1 and rows[0]["version"] == version and rows[0]["avg_accuracy"] is None
+
+
+def test_retrained_model_is_served(spark, small, tmp_path):
+    state = str(tmp_path / "state")
+    served = streaming.retrain_and_serve(spark, small, dt.datetime(2024, 5, 5, 2), state)
+    version = registry.production_model(spark, small, state).first()["version"]
+    assert [r["model_version"] for r in served.select("model_version").distinct().collect()] == [version]
+    assert served.count() == served.select("id").distinct().count() == streaming.stream_scoring(spark, small).count()
+
+
+def test_recovered_reviews_are_not_lost_again(spark, small, tmp_path):
+    lost = streaming.recover_lost_reviews(spark, small, out_dir=str(tmp_path))
+    added = spark.read.parquet(str(tmp_path / "predictions"))
+    known = read_table(spark, small, "sentiment_analysis").select("id")
+    assert added.count() == lost.agg({"lost": "sum"}).first()[0] > 0
+    assert added.select("id").union(known).distinct().count() == added.count() + known.count()
+    assert streaming.recover_lost_reviews(spark, small, out_dir=str(tmp_path)).isEmpty()

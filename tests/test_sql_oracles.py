@@ -61,6 +61,11 @@ PAIRS = {
     "rejects_report": (ingest.rejects_report, ingest.REJECTS_REPORT_SQL),
     "prediction_drift": (reports.prediction_drift, reports.PREDICTION_DRIFT_SQL),
     "live_sentiment_rollup": (streaming.live_sentiment_rollup, streaming.LIVE_SENTIMENT_ROLLUP_SQL),
+    "retrain_history": (registry.retrain_history, registry.RETRAIN_HISTORY_SQL),
+    "served_accuracy": (evaluation.served_accuracy, evaluation.SERVED_ACCURACY_SQL),
+    "aspect_word_sentiment": (reports.aspect_word_sentiment, reports.ASPECT_WORD_SENTIMENT_SQL),
+    "live_topic_report": (streaming.live_topic_report, streaming.LIVE_TOPIC_REPORT_SQL),
+    "recover_lost_reviews": (streaming.recover_lost_reviews, streaming.RECOVER_LOST_REVIEWS_SQL),
     "replay_evaluation": (streaming.replay_evaluation, streaming.REPLAY_EVALUATION_SQL),
 }
 
