@@ -1,98 +1,133 @@
-"""Removal of repeated passages by content-defined chunks.
-
-A gear hash over the last 32 bytes decides where a text may be cut, always before
-white space or a character of a script without it.  Cuts depend on nearby text
-alone, so an insertion changes the chunks around it and no others, and a passage
-that many documents share has the same chunks in all of them.
-
-The first occurrence of a chunk, by doc_id and place, stays.  Later ones are
-removed where they form a run of at least ``min_run`` bytes, so common phrases
-stay in place.  Null and short texts are returned as they are.  Rows with a null
-doc_id neither lose text nor count as occurrences, and rows that share a doc_id
-count as one document.  All columns are kept."""
+"""Removal of repeated passages, found by content-defined anchors.
+
+A passage counts as repeated if a string of ``min_run`` bytes or more stands in an
+earlier place, by doc_id and position, that it does not overlap.  Every string of
+``min_run`` bytes is assigned to its anchor, the run of ``ANCHOR`` bytes in it with
+the smallest hash, so a repeated string has its anchor in both places whatever
+surrounds it.  Stretches of text around equal anchors are compared as a whole
+first; only where they differ are their strings compared one by one.
+
+The first occurrence stays, and no such string is left whole in a later place.  Where
+passages overlap, the longest goes first, and less than ``min_run`` bytes that only
+another one adds at its end stay: beside the removed text they stand nowhere else any
+more.  Passages are removed from the first whole word to the last, and the white space
+around them stays.  A word is whole if the white space beside it is repeated too, or if
+the text begins or ends there.  Characters from U+0800 on count as words of their own,
+as their scripts often do without white space.
+
+Null and short texts are returned as they are.  Rows with a null doc_id neither lose
+text nor count as occurrences, and rows that share a doc_id count as one document.  All
+columns are kept."""
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from aspectra.llm.bytetext import IS_SPACE, TextSlice, slices
-from aspectra.session import new_work_dir, ship_package
+from aspectra.llm.bytetext import IS_SPACE
+from aspectra.llm.repeats import anchor_table, stretch_strings
+from aspectra.session import new_work_dir
 
 MIN_RUN = 120
+ANCHOR = 40
 
-_GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
-_MAY_CUT = IS_SPACE | (np.arange(256) >= 0xE0)
-_MASK = np.uint32(7 << 28)
-
+_SPACE = frozenset(np.flatnonzero(IS_SPACE).tolist())
 
-def chunk_starts(part: TextSlice) -> np.ndarray:
-    """Where the chunks of all documents of a slice begin, about 50 bytes apart in ordinary prose."""
-    gear = _GEAR[part.data]
-    for step in (1, 2, 4, 8, 16):
-        wider = gear.copy()
-        wider[step:] += gear[:-step] << np.uint32(step)
-        gear = wider
-    cut = np.flatnonzero(_MAY_CUT[part.data] & ((gear & _MASK) == 0))
-    doc = np.searchsorted(part.offsets, cut, "right") - 1
-    cut = cut[cut - part.offsets[doc] >= 32]  # before that the hash would see another document
-    starts = np.union1d(part.offsets[:-1], cut)
-    return starts[starts < len(part.data)]
 
+def _joined(spans: list[list[int]]) -> list[list[int]]:
+    """Spans in order, those that touch or overlap made one."""
+    runs: list[list[int]] = []
+    for a, b in sorted(spans):
+        if runs and a <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], b)
+        else:
+            runs.append([a, b])
+    return runs
 
-def chunk_table(docs: DataFrame) -> DataFrame:
-    """All chunks: digest, length, doc_id, start (bytes)."""
-    ship_package(docs.sparkSession)
-
-    def run(batches):
-        for batch in batches:
-            for row, _, part in slices(batch.column(1)):
-                starts = chunk_starts(part)
-                ends = np.append(starts[1:], len(part.data))[: len(starts)]
-                doc = np.searchsorted(part.offsets, starts, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part.span_hashes(starts, ends).view(np.int64)), pa.array((ends - starts).astype(np.int32)),
-                     batch.column(0).take(pa.array(row + doc)), pa.array((starts - part.offsets[doc]).astype(np.int32))],
-                    ["digest", "length", "doc_id", "start"])
 
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(
-        run, "digest long, length int, doc_id long, start int")
+def _to_remove(spans: list[dict], min_run: int) -> list[list[int]]:
+    """Passages by length, the longest first, each without what is gone already; a rest under ``min_run`` bytes goes only
+    between two others."""
+    places: dict[tuple, list] = {}
+    for s in spans:
+        places.setdefault((s["first_doc"], s["shift"]), []).append([s["a"], s["b"]])
+    passages = [p for same in places.values() for p in _joined(same)]
+    if len(places) == 1:
+        return passages
+    gone: list[list[int]] = []
+    for a, b in sorted(passages, key=lambda p: (p[0] - p[1], p[0])):
+        i = bisect_left(gone, a, key=lambda g: g[1])
+        at, between, found = a, False, []
+        while i < len(gone) and gone[i][0] <= b:
+            if gone[i][0] > at and (between or gone[i][0] - at >= min_run):
+                found.append([at, gone[i][0]])
+            at, between, i = max(at, gone[i][1]), True, i + 1
+        if b - at >= min_run:
+            found.append([at, b])
+        if found:
+            gone = _joined([*gone, *found])
+    return gone
 
 
 def _cut_out(text: bytes, spans: list[dict], min_run: int) -> bytes:
-    runs: list[list[int]] = []
-    for s in spans:
-        if runs and runs[-1][1] == s["start"]:
-            runs[-1][1] += s["length"]
-        else:
-            runs.append([s["start"], s["start"] + s["length"]])
+    """The text without the whole words of its repeated passages."""
     kept, at = [], 0
-    for a, b in runs:
-        if b - a >= min_run:
+    for a, b in _to_remove(spans, min_run):
+        b = min(b, len(text))
+        low, high = a, b
+        while 0 < a < b and text[a] < 0xE0 and (a == low or text[a] in _SPACE or text[a - 1] not in _SPACE):
+            a += 1
+        while a < b < len(text) and text[b] < 0xE0 and (b == high or text[b] not in _SPACE or text[b - 1] in _SPACE):
+            b -= 1
+        if a < b:
             kept.append(text[at:a])
             at = b
     return b"".join([*kept, text[at:]])
 
 
+def repeated_places(docs: DataFrame, min_run: int = MIN_RUN, anchor: int = ANCHOR) -> DataFrame:
+    """Bytes covered by strings of ``min_run`` bytes that stand in an earlier place too: doc_id, spans (first byte a,
+    end b, and the earlier place: its doc_id and how far its first byte is from a), in no order; they can overlap."""
+    spark = docs.sparkSession
+    work = new_work_dir(spark, "passages")
+    anchor_table(docs, min_run, anchor).write.parquet(f"{work}/anchors")
+    anchors = spark.read.parquet(f"{work}/anchors")
+    kinds = anchors.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "lo", "hi")).alias("one"))
+    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).where("total > 1")
+    kinds.join(shared, "anchor").select("stretch", "n", "kinds", "one.*").write.parquet(f"{work}/kinds")
+    kinds = spark.read.parquet(f"{work}/kinds")
+
+    # Where the strings first to last of a stretch stand first: in first_doc, in a stretch that would begin at first_lo.
+    whole = kinds.where("n > 1").select("stretch", F.lit(0).alias("first"), (F.col("hi") - F.col("lo") - min_run).alias("last"),
+                                        F.col("doc_id").alias("first_doc"), F.col("lo").alias("first_lo"))
+    stretch_strings(docs, kinds.where("kinds > 1"), min_run).write.parquet(f"{work}/strings")
+    strings = spark.read.parquet(f"{work}/strings")
+    earliest = (strings.groupBy("string").agg(F.min(F.struct("doc_id", "at")).alias("e"), F.count("*").alias("n"))
+                .where("n > 1").select("string", F.col("e.doc_id").alias("first_doc"), F.col("e.at").alias("first_at")))
+    parts = (strings.join(earliest, "string").where("doc_id != first_doc or at != first_at")
+             .groupBy("stretch", "first_doc", (F.col("first_at") - F.col("i")).alias("first_lo"))
+             .agg(F.min("i").alias("first"), F.max("i").alias("last")))
+    whole.unionByName(parts).write.parquet(f"{work}/earlier")
+    earlier = spark.read.parquet(f"{work}/earlier")
+    return (anchors.select("stretch", "doc_id", "lo").join(earlier, "stretch")
+            .where((F.col("doc_id") != F.col("first_doc")) | (F.col("first_lo") + min_run <= F.col("lo")))
+            .groupBy("doc_id").agg(F.collect_set(F.struct(
+                (F.col("lo") + F.col("first")).alias("a"), (F.col("lo") + F.col("last") + min_run).alias("b"),
+                "first_doc", (F.col("first_lo") - F.col("lo")).alias("shift"))).alias("spans")))
+
+
 def drop_repeats(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """The documents without passages that already stand elsewhere, with all their columns."""
-    spark = docs.sparkSession
-    work = new_work_dir(spark, "chunks")
-    chunks = chunk_table(docs)
-    place = F.struct("doc_id", "start")
-    (chunks.groupBy("digest", "length").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-     .write.parquet(f"{work}/repeated"))
-    again = chunks.join(spark.read.parquet(f"{work}/repeated"), ["digest", "length"]).where(place != F.col("first"))
-    (again.groupBy(F.col("doc_id").alias("chunk_doc")).agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"))
-     .where(F.aggregate("spans", F.lit(0), lambda n, s: n + s["length"]) >= min_run).write.parquet(f"{work}/spans"))
+    spans = repeated_places(docs, min_run).withColumnRenamed("doc_id", "span_doc")
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([t if not s else _cut_out(t.encode(), s, min_run).decode()
+        return pa.array([t if not s or t is None else _cut_out(t.encode(), s, min_run).decode()
                          for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
-    spans = spark.read.parquet(f"{work}/spans")
-    joined = docs.select(F.struct(*docs.columns).alias("row")).join(spans, F.col("row.doc_id") == F.col("chunk_doc"), "left")
+    joined = docs.select(F.struct(*docs.columns).alias("row")).join(spans, F.col("row.doc_id") == F.col("span_doc"), "left")
     return joined.select(*(without(F.col("row.text"), F.col("spans")).alias("text") if c == "text" else F.col("row")[c].alias(c)
                            for c in docs.columns))

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from aspectra.llm.bytetext import TextSlice, mix64, slices
+from aspectra.llm.bytetext import TextSlice, slices
 from aspectra.session import new_work_dir, ship_package
 
 LENGTH = 400
@@ -122,7 +122,7 @@ def anchor_table(docs: DataFrame, length: int, anchor: int) -> DataFrame:
                 place, lo, hi = _anchors(part, length, anchor)
                 hi = hi + length
                 doc = np.searchsorted(part.offsets, lo, "right") - 1
-                stretch = mix64(part.span_hashes(lo, hi) + (place - lo).astype(np.uint64))
+                stretch = part.span_hashes(lo, hi)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part.span_hashes(place, place + anchor).view(np.int64)), pa.array(stretch.view(np.int64)),
                      batch.column(0).take(pa.array(row + doc)), pa.array((lo - part.offsets[doc]).astype(np.int32)),
@@ -132,6 +132,32 @@ def anchor_table(docs: DataFrame, length: int, anchor: int) -> DataFrame:
         run, "anchor long, stretch long, doc_id long, lo int, hi int")
 
 
+def stretch_strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """One row per string of ``length`` bytes in some stretches: its hash, the stretch and its number there (i), doc_id, and
+    its first byte (at).  ``wanted`` has a row per stretch: stretch, doc_id, lo, hi."""
+
+    def run(batches):
+        for batch in batches:
+            stretch, doc_id, lo = (batch.column(k).to_numpy() for k in range(3))
+            for row, end, part in slices(batch.column(3)):
+                # Another row with the same doc_id can hold other text there.
+                right = part.span_hashes(part.offsets[:-1], part.offsets[1:]).view(np.int64) == stretch[row:end]
+                count = np.where(right, np.maximum(np.diff(part.offsets) - length + 1, 0), 0)
+                owner = np.repeat(np.arange(part.n_docs), count)
+                i = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+                at = part.offsets[owner] + i
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part.span_hashes(at, at + length).view(np.int64)), pa.array(stretch[row + owner]),
+                     pa.array(i.astype(np.int32)), pa.array(doc_id[row + owner]), pa.array((lo[row + owner] + i).astype(np.int32))],
+                    ["string", "stretch", "i", "doc_id", "at"])
+
+    by_doc = wanted.groupBy(F.col("doc_id").alias("wanted_doc")).agg(F.collect_list(F.struct("stretch", "lo", "hi")).alias("wanted"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+            .join(by_doc, F.col("doc_id") == F.col("wanted_doc")).select("doc_id", "text", F.explode("wanted").alias("w"))
+            .select("w.stretch", "doc_id", "w.lo", F.substring("text", F.col("w.lo") + 1, F.col("w.hi") - F.col("w.lo")).alias("text"))
+            .mapInArrow(run, "string long, stretch long, i int, doc_id long, at int"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """Bytes covered by a string of ``length`` bytes that starts anywhere else too: doc_id, spans (pairs of first
     byte and end, in no order; they can overlap)."""

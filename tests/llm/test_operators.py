@@ -88,6 +88,42 @@ def test_repeated_passage_goes_once(spark):
         assert texts[i].startswith(text[:400]) and texts[i].endswith(text[-200:])
 
 
+def test_short_passages_go_whole_in_any_surroundings(spark):
+    rng = random.Random(12)
+    passages = [prose(rng, 26).replace("\n", "") for _ in range(60)]
+    rows = [(100 * k + i, f"{prose(rng, 40)}. {p} .{prose(rng, 30)}", "en", "s", 1, 1, "x") for k, p in enumerate(passages) for i in range(3)]
+    rows.append((9000, "漢字" * 10 + passages[0] + "漢é" * 10, "en", "s", 1, 1, "x"))
+    texts = {r.doc_id: r.text for r in chunks.drop_repeats(frame(spark, rows)).collect()}
+    assert texts.pop(9000) == "漢字" * 10 + passages[0].split()[0] + " " + "漢é" * 10
+    for doc, text, *_ in rows[:-1]:
+        assert texts[doc] == (text if doc % 100 == 0 else text.replace(passages[doc // 100], ""))
+
+
+def test_removed_bytes_match_all_strings(spark):
+    rng = random.Random(13)
+    rows = odd_documents() + [(900 + i, *r) for i, *r in near_rows(rng)[:40]]
+    first, want = {}, {}
+    for doc, text, *_ in sorted(rows, key=lambda r: r[0]):
+        data = (text or "").encode()
+        want[doc] = set()
+        for i in range(len(data) - 119):
+            d, at = first.setdefault(data[i:i + 120], (doc, i))
+            if d != doc or at + 120 <= i:
+                want[doc].update(range(i, i + 120))
+    got = {r.doc_id: {i for s in r.spans for i in range(s.a, s.b)} for r in chunks.repeated_places(frame(spark, rows)).collect()}
+    assert {d: s for d, s in want.items() if s} == got
+
+
+def test_no_repeated_string_is_left_whole():
+    rng = random.Random(14)
+    for _ in range(500):
+        spans = [{"a": a, "b": a + rng.randrange(12, 40), "first_doc": rng.randrange(3), "shift": rng.randrange(2)}
+                 for a in rng.choices(range(150), k=rng.randrange(1, 12))]
+        gone = {i for a, b in chunks._to_remove(spans, 12) for i in range(a, b)}
+        assert gone <= {i for s in spans for i in range(s["a"], s["b"])}
+        assert all(gone & set(range(i, i + 12)) for s in spans for i in range(s["a"], s["b"] - 11))
+
+
 def test_mix_stays_within_a_block_of_its_weights(spark):
     weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), (None, 1.5), ("d", 0.5)], "source string, weight double")
     plan = mixing.schedule(weights, 200).orderBy("slot").collect()
