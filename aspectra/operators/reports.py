@@ -217,14 +217,16 @@ def prediction_drift(predictions: DataFrame, test_labels: DataFrame) -> DataFram
     """Per UTC day, aspect and code: the share of predictions with that code against the
     share of test labels with it; only the four valid codes count on either side.
 
-    The label side holds at most 8 x 4 rows, so it joins the daily shares without a
-    shuffle of the predictions."""
-    daily = (long_codes(predictions.select(day_of(F.col("processed_at")).alias("day"),
-                                           *[pred_col(a) for a in ASPECTS]), ["day"])
-             .where(F.col("sentiment").between(-1, 2))
-             .groupBy("day", "aspect", "sentiment").agg(F.count(F.lit(1)).alias("n")))
-    daily = daily.withColumn("predicted_share",
-                             F.col("n") / F.sum("n").over(Window.partitionBy("day", "aspect")))
+    Each day with predictions has a row for all 8 x 4 pairs, so a code that is no longer
+    predicted shows with 0.  The shares of an aspect without any valid code on a day are
+    null.  The label side holds at most 8 x 4 rows and joins without a shuffle."""
+    per_day = predictions.groupBy(day_of(F.col("processed_at")).alias("day")).agg(*[
+        F.array(*[_count_where(F.col(pred_col(a)) == code) for code in range(-1, 3)]).alias(a) for a in ASPECTS])
+    daily = per_day.select("day", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("aspect"), F.lit(code).alias("sentiment"), F.col(a)[code + 1].alias("n"),
+                 F.aggregate(a, F.lit(0).cast("long"), lambda total, n: total + n).alias("total"))
+        for a in ASPECTS for code in range(-1, 3)])))
+    daily = daily.withColumn("predicted_share", F.try_divide("n", "total"))
     labels = (test_labels.select(*ASPECTS).unpivot([], list(ASPECTS), "aspect", "sentiment")
               .where(F.col("sentiment").between(-1, 2))
               .groupBy("aspect", "sentiment").agg(F.count(F.lit(1)).alias("m")))

@@ -197,8 +197,11 @@ def prediction_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _DAILY = ("WITH l AS (" + long_sql("sentiment_analysis", keys="CAST(processed_at AS DATE) AS day") + "), "
-          "d AS (SELECT day, aspect, sentiment, count(*) AS n FROM l WHERE sentiment BETWEEN -1 AND 2 "
+          "c AS (SELECT day, aspect, sentiment, count(*) AS n FROM l WHERE sentiment BETWEEN -1 AND 2 "
           "GROUP BY ALL), "
+          "d AS (SELECT g.day, a.aspect, s.sentiment, coalesce(c.n, 0) AS n FROM (SELECT DISTINCT day FROM l) g "
+          "CROSS JOIN (SELECT DISTINCT aspect FROM l) a CROSS JOIN (SELECT unnest([-1, 0, 1, 2]) AS sentiment) s "
+          "LEFT JOIN c ON c.day IS NOT DISTINCT FROM g.day AND c.aspect = a.aspect AND c.sentiment = s.sentiment), "
           "t AS (SELECT DISTINCT review_id, " + ", ".join(ASPECTS) + " FROM labelled_reviews "
           "WHERE dataset = 'test'), "
           "tl AS (" + " UNION ALL ".join(f"SELECT '{a}' AS aspect, {a} AS sentiment FROM t" for a in ASPECTS)
@@ -207,9 +210,9 @@ _DAILY = ("WITH l AS (" + long_sql("sentiment_analysis", keys="CAST(processed_at
           "FROM m) ")
 PREDICTION_DRIFT_SQL = (
     _DAILY + "SELECT d.day, d.aspect, CAST(d.sentiment AS INTEGER) AS sentiment, d.n AS predictions, "
-    "d.n / sum(d.n) OVER (PARTITION BY d.day, d.aspect) AS predicted_share, "
+    "d.n / nullif(sum(d.n) OVER (PARTITION BY d.day, d.aspect), 0) AS predicted_share, "
     "coalesce(ms.label_share, 0.0) AS label_share, "
-    "d.n / sum(d.n) OVER (PARTITION BY d.day, d.aspect) - coalesce(ms.label_share, 0.0) AS drift "
+    "d.n / nullif(sum(d.n) OVER (PARTITION BY d.day, d.aspect), 0) - coalesce(ms.label_share, 0.0) AS drift "
     "FROM d LEFT JOIN ms USING (aspect, sentiment)")
 
 

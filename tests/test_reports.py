@@ -129,3 +129,12 @@ def test_latest_as_of_reads_the_newest_date_only(spark, preds, tmp_path):
     assert resolve_as_of(spark.read.parquet(path), LATEST) == newest
     assert resolve_as_of(preds, LATEST) == newest
     assert resolve_as_of(preds, AS_OF) == AS_OF
+
+
+def test_drift_shows_codes_that_are_not_predicted(preds):
+    labels = preds.sparkSession.createDataFrame([[1] * len(ASPECTS)], ", ".join(f"{a} int" for a in ASPECTS))
+    rows = {(str(r["day"]), r["aspect"], r["sentiment"]): r for r in R.prediction_drift(preds, labels).collect()}
+    assert len(rows) == 2 * 8 * 4
+    missing = rows["2024-02-01", "general", 1]
+    assert (missing["predictions"], missing["predicted_share"], missing["drift"]) == (0, 0.0, -1.0)
+    assert rows["2024-02-01", "price", 1]["predicted_share"] is None  # its only code is unknown
