@@ -2,9 +2,10 @@
 
 The tokenizer splits text into pieces before it merges bytes, and some piece
 borders depend on the neighbouring characters only: a single space or line break
-between visible characters, and a letter followed by ASCII punctuation.  Texts are cut there, each distinct part
+between visible characters, and a letter followed by ASCII punctuation.  Texts are cut there, but never
+within the text of an added token such as ``<|endoftext|>``.  Each distinct part
 is encoded once, and the ids are put together again.  The result equals
-encoding the whole text."""
+encoding the whole text without adding special tokens to it."""
 
 from __future__ import annotations
 
@@ -51,8 +52,10 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Document borders and positions before which a text can be cut without changing its ids."""
+def _cuts(data: np.ndarray, offsets: np.ndarray, added: list[bytes]) -> np.ndarray:
+    """Document borders and positions before which a text can be cut without changing its ids.
+
+    The texts of ``added`` tokens stay whole, with the characters beside them."""
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     if len(data) > 2:
@@ -68,6 +71,13 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cut[1:-2] |= line | alone & (mid == 0x20)
         cut[2:-1] |= line
         cut[1:-1] |= letter[:-1] & _PUNCTUATION[data[1:]]
+        text = data.tobytes()
+        for token in added:
+            at = text.find(token)
+            while at >= 0:
+                cut[max(at - 1, 0):at + len(token) + 2] = False
+                at = text.find(token, at + 1)
+        cut[offsets] = True
     return np.flatnonzero(cut)
 
 
@@ -78,7 +88,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
         self.known: dict[bytes, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
@@ -96,7 +106,7 @@ class TextEncoder:
         self.starts, self.uses = starts, np.zeros(len(lengths), np.int32)
 
     def _encode_part(self, part: bytes) -> list[int]:
-        if _WORD.fullmatch(part):
+        if _WORD.fullmatch(part) and not any(token in part for token in self.added):
             text = part.decode("latin-1")
             text = text.replace(" ", self.letters[0x20]) if text.isascii() else text.translate(self.letters)
             return [t.id for t in self.tokenizer.model.tokenize(text)]
@@ -125,7 +135,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array):
         """Yield ``(first row, last row, ids, offsets)`` for runs of whole texts."""
         for row, end, part in slices(texts):
-            cuts = _cuts(part.data, part.offsets)
+            cuts = _cuts(part.data, part.offsets, self.added)
             raw = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(part.data)])
             coded = raw.dictionary_encode()

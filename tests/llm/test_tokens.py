@@ -17,7 +17,6 @@ from tests.llm.rows import frame, odd_documents
 @pytest.fixture(scope="module")
 def plain():
     t = Tokenizer.from_file(tokenizer_path())
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids
 
 
@@ -31,6 +30,17 @@ def test_parts_encode_like_whole_texts(plain):
     assert got == [plain(t) for t in texts]
 
 
+def test_added_tokens_keep_their_ids(plain):
+    rng = random.Random(4)
+    signs = ["<|endoftext|>", "<|endoftext|>", "<|endof", "text|>", " ", "\n", "a", "B", "'s", ",", "9", "é", "漢"]
+    texts = ["".join(rng.choices(signs, k=12)) for _ in range(2000)]
+    assert plain("a<|endoftext|>")[1:] == [50256]
+    got = []
+    for _, _, ids, offsets in TextEncoder(read_tokenizer()).encode(pa.array(texts)):
+        got += [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
+    assert got == [plain(t) for t in texts]
+
+
 def test_forgotten_parts_are_encoded_again(plain, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_PARTS", 40)
     rng = random.Random(2)
