@@ -1,32 +1,35 @@
-"""Mixing sources to target weights by proportionate-fair scheduling.
+"""Mixing sources to target weights, evenly at every point of the order.
 
-Each source is cut into blocks of about ``block_rows`` documents by a hash.  Its
-share s of a cycle of M slots gives block k the window from floor(k M / s) to
-ceil((k + 1) M / s).  In every slot the released block with the earliest deadline
-goes next.  After any number of slots each source is then less than one block
-away from its target, as long as all sources have blocks left.  A source that
-runs out leaves its slots empty, and the others go on in their own proportions,
-so every document is used exactly once.
+Each source is cut into blocks of about ``block_rows`` documents by a hash.  A Huffman
+tree over the weights orders the blocks: at each node the two sides take turns so that
+after any number of slots each is at most half a block away from its exact share.  The
+errors of the nodes above a source shrink with its part of them, so in all it is never
+more than 1.7 blocks away from its target, however long the order is and however many
+sources there are, as long as all have blocks left.  A source that runs out leaves its
+slots empty, and the others go on in their own proportions, so every document is used
+exactly once.
 
-Documents without a source form a source of their own.  Sources without a weight
-get the smallest share, one slot of a cycle.  Everything is built-in DataFrame
-functions; the schedule of one cycle depends on the weights alone."""
+Documents without a source form a source of their own.  Sources without a positive
+weight get the smallest weight of the others.  The tree is built from one row per source;
+everything else is built-in DataFrame functions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+import heapq
+import math
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, functions as F
 
 BLOCK_ROWS = 100
-CYCLE = 1000
+#: Weights are whole parts of this sum.
+PARTS = 1 << 32
 
-#: Earliest deadline first over one cycle.  ``shares`` holds each source's slots, ``done`` its blocks so far.
-_NEXT = """array_min(transform(acc.done, (d, i) ->
-    if(floor(d * {m} / shares[i]) <= t, struct(ceil((d + 1) * {m} / shares[i]) AS deadline, i AS i), NULL))).i"""
-_CYCLE = """aggregate(sequence(0, {m} - 1),
-    struct(transform(shares, s -> 0L) AS done, CAST(array() AS array<int>) AS picks),
-    (acc, t) -> transform(array({next}), p -> struct(
-        transform(acc.done, (d, i) -> d + if(i = p, 1L, 0L)) AS done, array_append(acc.picks, p) AS picks))[0],
-    acc -> acc.picks)"""
+_STEP = pa.struct([("first", pa.bool_()), ("part", pa.int64()), ("whole", pa.int64())])
+#: The slot of a node's block number k among the blocks of the node above, up to the root.
+_SLOT = """aggregate({path}, CAST({block} AS BIGINT), (k, s) -> if(s.first,
+    ((CAST(k AS DECIMAL(19, 0)) + 1) * CAST(s.whole AS DECIMAL(12, 0)) - s.whole div 2 + s.part - 1) div s.part - 1,
+    (CAST(k AS DECIMAL(19, 0)) * CAST(s.whole AS DECIMAL(12, 0)) + s.whole div 2) div s.part))"""
 
 
 def source_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
@@ -34,49 +37,67 @@ def source_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count("*"), F.lit(power)).alias("weight"))
 
 
-def schedule(sources: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """One cycle: source, share, turn (0 to share - 1), slot (0 to cycle - 1).
-
-    ``sources`` has a row per source with a weight.  Each gets one slot, and the
-    rest go by weight, with left-over slots to the largest remainders."""
-    every = Window.partitionBy()
-    ideal = F.coalesce("weight", F.lit(0.0)) / F.greatest(F.sum("weight").over(every), F.lit(1e-300)) * (
-        F.lit(cycle) - F.count("*").over(every))
-    shares = (sources.select("source", F.coalesce(ideal, F.lit(0.0)).alias("ideal"))
-              .withColumn("share", 1 + F.floor("ideal"))
-              .withColumn("left", F.lit(cycle) - F.sum("share").over(every))
-              .withColumn("place", F.row_number().over(every.orderBy(F.desc(F.col("ideal") - F.floor("ideal")), "source")) - 1)
-              .withColumn("n", F.count("*").over(every))
-              .withColumn("share", F.col("share") + F.floor(F.col("left") / F.col("n"))
-                          + F.when(F.col("place") < F.pmod("left", "n"), 1).otherwise(0)))
-    row = shares.agg(F.sort_array(F.collect_list(F.struct("place", "source", "share"))).alias("all")).select(
-        "all", F.col("all.share").alias("shares"))
-    picks = row.select("all", F.posexplode(F.expr(_CYCLE.format(m=cycle, next=_NEXT.format(m=cycle)))).alias("slot", "pick"))
-    chosen = picks.select("slot", F.col("all")[F.col("pick")].alias("s"))
-    turn = F.row_number().over(Window.partitionBy("s.source").orderBy("slot")) - 1
-    return chosen.select(F.col("s.source").alias("source"), F.col("s.share").alias("share"), turn.alias("turn"), "slot")
-
-
-def mixed(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS, cycle: int = CYCLE) -> DataFrame:
+def _paths(weights: list[float | None]) -> tuple[list[float], list[list[dict]]]:
+    """Each source's share of all slots, and its way up the tree: whether it is the first side, its part, and the whole."""
+    known = [w for w in weights if w and 0 < w < math.inf]
+    least = min(known, default=1.0)
+    weights = [w if w and 0 < w < math.inf else least for w in weights]
+    total = math.fsum(weights)
+    parts = [max(1, round(w / total * PARTS)) for w in weights]
+    above: list[tuple[int, dict] | None] = [None] * len(parts)
+    heap = [(w, i) for i, w in enumerate(parts)]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        (a, i), (b, j) = heapq.heappop(heap), heapq.heappop(heap)
+        above[i] = len(above), {"first": True, "part": a, "whole": a + b}
+        above[j] = len(above), {"first": False, "part": b, "whole": a + b}
+        heapq.heappush(heap, (a + b, len(above)))
+        above.append(None)
+    paths = []
+    for i in range(len(parts)):
+        path, at = [], above[i]
+        while at:
+            path.append(at[1])
+            at = above[at[0]]
+        paths.append(path)
+    return [w / heap[0][0] for w in parts], paths
+
+
+def _plan(sources: DataFrame) -> DataFrame:
+    """source, blocks, part (of all slots) and path for each row of ``sources``: source, weight, blocks."""
+    rows = sources.select("source", "weight", "blocks").orderBy("source").collect()
+    parts, paths = _paths([r["weight"] for r in rows])
+    return sources.sparkSession.createDataFrame(pa.table({
+        "source": pa.array([r["source"] for r in rows], pa.string()), "blocks": pa.array([r["blocks"] for r in rows], pa.int64()),
+        "part": pa.array(parts, pa.float64()), "path": pa.array(paths, pa.list_(_STEP))}))
+
+
+def _slot(path: str, block: str) -> Column:
+    return F.expr(_SLOT.format(path=path, block=block))
+
+
+def schedule(sources: DataFrame, slots: int = 1000) -> DataFrame:
+    """The first slots of the order: source, share (its exact part of them), turn (its block), slot.
+
+    ``sources`` has a row per source with a weight."""
+    share = F.col("part") * slots
+    turns = _plan(sources.withColumn("blocks", F.lit(0))).select(
+        "source", share.alias("share"), "path", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(share) + 2)).alias("turn"))
+    return turns.select("source", "share", "turn", _slot("path", "turn").alias("slot")).where(F.col("slot") < slots)
+
+
+def mixed(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The documents in mixed order, with all their columns and ``mix_slot``, the slot of their block.
 
-    ``weights`` has one row per source: source, weight.  A cycle has a slot for every
-    source, which bounds the plan that all tasks get; more sources need a longer cycle."""
+    ``weights`` has one row per source: source, weight."""
     sizes = docs.groupBy("source").agg(F.ceil(F.count("*") / F.lit(block_rows)).alias("blocks"))
     weights = source_weights(docs) if weights is None else weights.select("source", F.col("weight").cast("double"))
-    known = sizes.alias("a").join(weights.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")), "left").select(
-        "a.source", "weight", "blocks")
-    if known.count() > cycle:
-        raise ValueError(f"a cycle of {cycle} slots is too short for so many sources")
-    turns = schedule(known, cycle).groupBy("source").agg(
-        F.first("share").alias("share"), F.sort_array(F.collect_list(F.struct("turn", "slot"))).alias("turns"))
-    plan = turns.alias("a").join(known.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source"))).select(
-        F.col("a.source").alias("mix_source"), "share", F.col("turns.slot").alias("slots"), "blocks")
+    plan = _plan(sizes.alias("a").join(weights.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")), "left").select(
+        "a.source", "weight", "blocks")).select(F.col("source").alias("mix_source"), "blocks", "path")
     key = F.shiftrightunsigned(F.xxhash64("row.doc_id", "row.text"), 24)  # 40 bits
-    block = F.shiftright(key * F.col("blocks"), 40)
-    slot = F.floor(block / F.col("share")) * cycle + F.element_at("slots", (F.pmod(block, F.col("share")) + 1).cast("int"))
     rows = (docs.select(F.struct(*docs.columns).alias("row"))
             .join(F.broadcast(plan), F.col("row.source").eqNullSafe(F.col("mix_source")))
-            .select("row", slot.alias("mix_slot"), key.alias("key")))
+            .select("row", "path", key.alias("key"), F.shiftright(key * F.col("blocks"), 40).alias("block"))
+            .select("row", _slot("path", "block").alias("mix_slot"), "key"))
     return (rows.repartitionByRange("mix_slot", "key").sortWithinPartitions("mix_slot", "key")
             .select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "mix_slot"), "mix_slot"))

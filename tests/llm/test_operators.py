@@ -137,6 +137,20 @@ def test_mix_stays_within_a_block_of_its_weights(spark):
     assert abs(seen["a"] - 100) <= 2
 
 
+def test_long_mix_follows_exact_weights(spark):
+    weights = {"large": 9.5, **{f"s{i}": 1.0 for i in range(19)}}
+    plan = mixing.schedule(spark.createDataFrame(list(weights.items()), "source string, weight double"), 50_000).toPandas()
+    assert sorted(plan.slot) == list(range(50_000))
+    for source, weight in weights.items():
+        seen = np.cumsum(np.bincount(plan.slot[plan.source == source], minlength=50_000))
+        assert np.abs(seen - weight / 28.5 * np.arange(1, 50_001)).max() < 1.7
+
+
+def test_mix_takes_any_number_of_sources(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'x' AS text", "CAST(id % 1500 AS string) AS source")
+    assert sorted(r.doc_id for r in mixing.mixed(docs).collect()) == list(range(6000))
+
+
 def test_mix_keeps_every_document(docs):
     got = mixing.mixed(docs, block_rows=3)
     assert sorted(r.doc_id for r in got.collect()) == sorted(r.doc_id for r in docs.collect())
