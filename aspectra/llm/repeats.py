@@ -9,7 +9,9 @@ assigned to its anchor, the run of ``ANCHOR`` bytes in it with the smallest hash
 Equal strings have equal anchors at equal places, so strings are compared only
 among texts around equal anchors.  Neighbouring strings mostly share an anchor; one
 stretch of text around it holds them all.  Anchors that occur once are dropped
-before any text is moved, and equal stretches are compared once.
+before any text is moved, and equal stretches are compared once.  Where an anchor has very many
+different stretches, as in a passage that much of the corpus quotes, the hashes of their
+strings are counted instead, which spreads over all tasks.
 
 Matches never cross documents.  Null texts count as empty.  Rows with a null doc_id
 take no part, and rows that share a doc_id count as one document."""
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from aspectra.llm.bytetext import TextSlice, slices
 from aspectra.session import new_work_dir, ship_package
@@ -27,6 +29,8 @@ LENGTH = 400
 ANCHOR = 100
 #: Bytes of text whose suffixes one task sorts together.
 SHARD_BYTES = 1 << 21
+#: Different stretches around one anchor that are still sorted together.
+MOST_STRETCHES = 1000
 
 
 def suffix_array(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,7 +162,17 @@ def stretch_strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFram
             .mapInArrow(run, "string long, stretch long, i int, doc_id long, at int"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+def _counted(docs: DataFrame, kinds: DataFrame, length: int, work: str) -> DataFrame:
+    """Repeated parts of stretches by the number of times that each string occurs: stretch, a, b."""
+    stretch_strings(docs, kinds.select("stretch", "one.*"), length).select("string", "stretch", "i").write.parquet(f"{work}/strings")
+    strings = docs.sparkSession.read.parquet(f"{work}/strings")
+    again = strings.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
+    run = F.col("i") - F.row_number().over(Window.partitionBy("stretch").orderBy("i"))
+    return (strings.join(again, "string").select("stretch", "i").distinct().select("stretch", "i", run.alias("run"))
+            .groupBy("stretch", "run").agg(F.min("i").alias("a"), (F.max("i") + length).alias("b")).drop("run"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, most: int = MOST_STRETCHES) -> DataFrame:
     """Bytes covered by a string of ``length`` bytes that starts anywhere else too: doc_id, spans (pairs of first
     byte and end, in no order; they can overlap)."""
     spark = docs.sparkSession
@@ -170,11 +184,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).where("total > 1")
     kinds.join(shared, "anchor").select("anchor", "stretch", "n", "kinds", "one").write.parquet(f"{work}/kinds")
     kinds = spark.read.parquet(f"{work}/kinds")
-    whole = kinds.where("n > 1").select("anchor", "stretch", F.array(F.struct(
+    whole = kinds.where("n > 1").select("stretch", F.array(F.struct(
         F.lit(0).alias("a"), (F.col("one.hi") - F.col("one.lo")).alias("b"))).alias("covered"))
 
     # Stretches seen once whose anchor has others: compare their texts.
-    wanted = kinds.where("kinds > 1").groupBy(F.col("one.doc_id").alias("wanted_doc")).agg(
+    few = kinds.where(F.col("kinds").between(2, most))
+    wanted = few.groupBy(F.col("one.doc_id").alias("wanted_doc")).agg(
         F.collect_list(F.struct("anchor", "stretch", "n", "one.lo", "one.hi")).alias("wanted"))
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
              .join(wanted, F.col("doc_id") == F.col("wanted_doc")).select("text", F.explode("wanted").alias("w"))
@@ -203,21 +218,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
         return pa.table({"anchor": table.column("anchor").take(keep), "stretch": table.column("stretch").take(keep),
                          "a": (at[first] - before)[some].astype(np.int32), "b": (end - before)[some].astype(np.int32)})
 
-    size = kinds.where("kinds > 1").agg(F.sum(F.col("one.hi") - F.col("one.lo"))).first()[0] or 0
+    size = few.agg(F.sum(F.col("one.hi") - F.col("one.lo"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1))
     parts = (texts.withColumn("shard", shard).groupBy("shard")
-             .applyInArrow(compare, "anchor long, stretch long, a int, b int")
-             .groupBy("anchor", "stretch").agg(F.collect_list(F.struct("a", "b")).alias("covered")))
+             .applyInArrow(compare, "anchor long, stretch long, a int, b int").drop("anchor")
+             .unionByName(_counted(docs, kinds.where(F.col("kinds") > max(most, 1)), length, work))
+             .groupBy("stretch").agg(F.collect_list(F.struct("a", "b")).alias("covered")))
     parts.unionByName(whole).write.parquet(f"{work}/covered")
     covered = spark.read.parquet(f"{work}/covered")
     spans = F.transform("covered", lambda s: F.struct((s["a"] + F.col("lo")).alias("a"), (s["b"] + F.col("lo")).alias("b")))
-    return (anchors.join(covered, ["anchor", "stretch"]).select("doc_id", spans.alias("spans"))
+    return (anchors.join(covered, "stretch").select("doc_id", spans.alias("spans"))
             .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, most: int = MOST_STRETCHES) -> DataFrame:
     """What is left of each document: doc_id, n_bytes, n_removed, n_spans (removed runs), kept (binary)."""
-    spans = repeated_spans(docs, length).withColumnRenamed("doc_id", "span_doc")
+    spans = repeated_spans(docs, length, most=most).withColumnRenamed("doc_id", "span_doc")
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -3,8 +3,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from aspectra.llm.repeats import maximal_repeats, without_repeats
+from aspectra.llm.repeats import MOST_STRETCHES, maximal_repeats, without_repeats
 from tests.llm.rows import frame, odd_documents, prose
 
 
@@ -29,7 +30,8 @@ def test_maximal_repeats_match_all_substrings():
         assert {(n, tuple(sorted(order[a:b + 1].tolist()))) for a, b, n in groups} == want
 
 
-def test_bytes_of_repeated_strings_go(spark):
+@pytest.mark.parametrize("most", [1, 4, MOST_STRETCHES])
+def test_bytes_of_repeated_strings_go(spark, most):
     rng = random.Random(9)
     shared = [prose(rng, 90), prose(rng, 140)]
     rows = odd_documents() + [
@@ -37,7 +39,7 @@ def test_bytes_of_repeated_strings_go(spark):
         for i in range(12)]
     texts = {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(t[i:i + 400] for t in texts.values() for i in range(len(t) - 399))
-    for r in without_repeats(frame(spark, rows)).collect():
+    for r in without_repeats(frame(spark, rows), most=most).collect():
         text, gone = texts[r.doc_id], np.zeros(len(texts[r.doc_id]) + 1, bool)
         for i in range(len(text) - 399):
             if seen[text[i:i + 400]] > 1:
