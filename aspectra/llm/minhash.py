@@ -187,7 +187,18 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     work = new_work_dir(spark, "near-duplicates")
     describe(docs, width).write.parquet(f"{work}/described")
     described = spark.read.parquet(f"{work}/described")
-    members = _candidate_groups(described, work).select(
+    members = _candidate_groups(described, work)
+    return link_members(docs, described, spark.read.parquet(f"{work}/sets"), members, width, percent, work)
+
+
+def link_members(docs: DataFrame, described: DataFrame, sets: DataFrame, members: DataFrame, width: int, percent: int,
+                 work: str) -> DataFrame:
+    """Compare the members of candidate groups on their full sets, and return what ``link_documents`` does.
+
+    ``described`` has each document's doc_id, n_shingles, digest and digest2, ``sets`` one id for each different set,
+    and ``members`` the ids in each group: band, id, n_shingles.  Two sets that can be linked share a group at least."""
+    spark = docs.sparkSession
+    members = members.select(
         "*", F.col("id").alias("component"), *(F.lit(0).cast("long").alias(c) for c in ("own", "alone", "apart")),
         *(F.lit(None).cast("long").alias(c) for c in ("far", "buckets")))
     (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(members.select("id").distinct(), "id")
@@ -235,7 +246,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             (members.drop("own").join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0).cast("long")))
              .write.parquet(f"{work}/open"))
             members = spark.read.parquet(f"{work}/open")
-    sets = spark.read.parquet(f"{work}/sets").select("n_shingles", "digest", "digest2", F.col("id").alias("node"))
+    sets = sets.select("n_shingles", "digest", "digest2", F.col("id").alias("node"))
     grouped = sets.join(links, "node", "left").select(
         "n_shingles", "digest", "digest2", F.coalesce("component", "node").alias("component_id"))
     return (described.join(grouped, ["n_shingles", "digest", "digest2"], "left")

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from aspectra.llm import chunks, hamming, huffman, maxent, minhash, mixing, packing, quality, repeats
+from aspectra.llm import chunks, hamming, huffman, maxent, minhash, mixing, packing, parity, quality, repeats
 from aspectra.session import new_work_dir
 from aspectra.sources.tables import read_table
 
@@ -28,6 +28,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minhash.link_documents(read_table(spark, tables_dir, "documents"), width=3, percent=85)
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link documents whose sets of 4-word runs overlap by 85 % or more."""
+    return parity.join_similar(read_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text counts and whether the quality rules keep it."""
     short = F.col("n_words") < quality.MIN_WORDS

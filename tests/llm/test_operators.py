@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from aspectra.llm import chunks, hamming, minhash, mixing, quality, rollups
+from aspectra.llm import chunks, hamming, minhash, mixing, parity, quality, rollups
 from tests.llm.rows import frame, odd_documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -28,8 +28,10 @@ def near_rows(rng):
     return rows
 
 
-@pytest.mark.parametrize("width,percent", [(3, 85), (5, 80)])
-def test_near_duplicates_match_all_pairs(spark, width, percent):
+@pytest.mark.parametrize("width,percent,operator", [
+    (3, 85, minhash.link_documents), (5, 80, minhash.link_documents),
+    (4, 85, parity.join_similar), (2, 60, parity.join_similar)])
+def test_linked_documents_match_all_pairs(spark, width, percent, operator):
     rows = odd_documents() + [(1000 + i, *r) for i, *r in near_rows(random.Random(4))]
     fold = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
@@ -46,10 +48,11 @@ def test_near_duplicates_match_all_pairs(spark, width, percent):
             if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
-    got = minhash.link_documents(frame(spark, rows), width, percent).collect()
-    assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == {
-        (d, len(s), find(d), find(d) == d) for d, s in sets.items()}
+    got = operator(frame(spark, rows), width, percent).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(d, len(s), find(d)) for d, s in sets.items()}
     assert len(got) == len(rows)
+    assert all(r.kept == (r.component_id == r.doc_id) for r in got if "kept" in r)
+    assert operator(frame(spark, rows).where("false"), width, percent).count() == 0
 
 
 def test_quality_rules(docs):
