@@ -7,11 +7,12 @@ differ in at most as many bits as the sets differ in elements.
 
 Only sets of similar size can be similar, so sketches are made and compared per size band.
 The largest sets of a band bound the number of differing elements, d, and sketches have
-d + 2 segments there: two sketches that differ in at most d bits have two equal segments
-or more, by the pigeonhole principle.  Documents with an equal segment are candidates, and
-their full sets decide.  A segment without any bit set only counts for sketches with
-several of them; others have another segment to be found by.  Segments are long and mostly
-zero, so each is stored as one number, the combined hash of its bits.
+d + 1 + s segments there: two sketches that differ in at most d bits have s + 1 equal segments
+or more, by the pigeonhole principle.  Each sketch leaves out its s segments with the fewest
+bits, which many texts have by chance.  The fullest of the equal segments is left out by
+neither, so documents with an equal segment are candidates, and their full sets decide.
+Segments are long and mostly zero, so each is stored as one number, the combined hash of its
+bits.
 
 No link is lost.  Documents without a word, or with a null text, have an empty set and are
 linked with nothing.  Rows with a null doc_id make no links; their group is that of an equal
@@ -27,8 +28,6 @@ from aspectra.llm.bytetext import combine, mix64, slices
 from aspectra.llm.minhash import link_members, shingles
 from aspectra.session import new_work_dir, ship_package
 
-#: Bits of a segment, as a power of two.
-SEGMENT_BITS = 24
 #: The largest set of a size band is about this many times the smallest one.
 BAND_RATIO = 1.6
 
@@ -48,20 +47,21 @@ def _segments(keys: np.ndarray, at: np.ndarray, chosen: np.ndarray, band: np.nda
     chosen, band, most = chosen[most > 0], band[most > 0], most[most > 0]  # other sets are linked only if equal
     if not len(chosen):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    sizes, parts = at[chosen + 1] - at[chosen], most + 2
+    sizes, spare = at[chosen + 1] - at[chosen], 1 + most // 4
+    parts = most + 1 + spare
     begin = np.cumsum(parts) - parts
     owner = np.repeat(np.arange(len(chosen)), sizes)
     own = keys[at[chosen][owner] + np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]]
-    # Keys are in order, so those of a segment follow each other.
+    # The upper half of a key chooses the segment, the lower half the bit.  Keys are in order, so those of a segment follow each other.
     part = begin[owner] + ((own >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.diff(part, prepend=-1))
     bits = np.zeros(parts.sum(), np.uint64)
-    bits[part[first]] = np.bitwise_xor.reduceat(mix64((own & np.uint64((1 << SEGMENT_BITS) - 1)) + np.uint64(1)), first)
+    bits[part[first]] = np.bitwise_xor.reduceat(mix64((own & np.uint64(0xFFFFFFFF)) + np.uint64(1)), first)
     owner = np.repeat(np.arange(len(chosen)), parts)
-    blank = bits == 0
-    keep = ~blank | (np.add.reduceat(blank, begin) > 1)[owner]
-    place = (np.arange(len(bits)) - begin[owner]) + (band[owner] << 40)
-    return chosen[owner[keep]], combine([bits[keep], place[keep].astype(np.uint64)])
+    order = np.lexsort((bits, np.bincount(part, minlength=len(bits)), owner))
+    keep = order[np.arange(len(bits)) - begin[owner] >= spare[owner]]
+    place = (keep - begin[owner[keep]]) + (band[owner[keep]] << 40)
+    return chosen[owner[keep]], combine([bits[keep], place.astype(np.uint64)])
 
 
 def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
