@@ -37,17 +37,3 @@ def with_clean(df: DataFrame, text_col: str = "review", slang: Mapping[str, str]
 
 def normalized(df: DataFrame, text_col: str = "review") -> DataFrame:
     return df.withColumn("normalized", T.normalize_text(F.col(text_col)))
-
-
-def tokenized(df: DataFrame, text_col: str = "review") -> DataFrame:
-    return df.withColumn("tokens", T.tokenize(T.normalize_text(F.col(text_col))))
-
-
-def slang_expanded(df: DataFrame, text_col: str = "review",
-                   slang: Mapping[str, str] = SLANG) -> DataFrame:
-    return df.withColumn("tokens", T.expand_slang(T.tokenize(T.normalize_text(F.col(text_col))), slang))
-
-
-def stopwords_removed(df: DataFrame, text_col: str = "review", slang: Mapping[str, str] = SLANG,
-                      stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
-    return df.withColumn("tokens", T.clean_tokens(F.col(text_col), slang, stop_words))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from aspectra.config import ASPECTS
 from aspectra.operators.evaluation import REGISTRY_METRICS
+from aspectra.sources.messages import strict_json
 
 NOTES_PREFIX = "Training metrics: "
 VERSION_FORMAT = "yyyyMMdd_HHmmss"
@@ -75,7 +76,8 @@ def notes_json(notes: Column) -> Column:
 
 def parse_training_notes(registry: DataFrame) -> DataFrame:
     """Typed training facts from each row's notes; NULL where absent or malformed."""
-    parsed = F.from_json(notes_json(F.col("notes")), NOTES_SCHEMA, {"mode": "PERMISSIVE"})
+    text = notes_json(F.col("notes"))
+    parsed = F.from_json(F.when(strict_json(text).isNotNull(), text), NOTES_SCHEMA, {"mode": "PERMISSIVE"})
     return registry.select("version", parsed.alias("j")).select(
         "version", F.col("j.train_samples").alias("train_samples"),
         F.col("j.val_samples").alias("val_samples"), F.col("j.epochs").alias("epochs"),

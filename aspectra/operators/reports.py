@@ -10,6 +10,7 @@ them to a few rows per task before anything is exchanged.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -100,10 +101,30 @@ def sentiment_trend(window: DataFrame, time_col: str = "processed_at",
             .orderBy("time"))
 
 
-def recent_reviews(predictions: DataFrame, n: int = 10) -> DataFrame:
-    """The n newest rows by processing time, ties broken by greater id (a bounded top-k)."""
+def _newest_days(rows: DataFrame, n: int, day_col: str) -> DataFrame:
+    """The newest date folders that hold ``n`` rows.  The folders' names are known without reading any file."""
+    found, days = 0, {m[1] for path in rows.inputFiles() if (m := re.search(f"/{day_col}=([0-9-]+)/", path))}
+    for day in sorted(days, reverse=True):
+        found += rows.where(F.col(day_col) == F.lit(day).cast("date")).count()
+        if found >= n:
+            return rows.where(F.col(day_col) >= F.lit(day).cast("date"))
+    return rows
+
+
+def recent_reviews(predictions: DataFrame, n: int = 10, day_col: str = "day") -> DataFrame:
+    """The n newest rows by processing time, ties broken by greater id.
+
+    The texts are read for the newest rows only.  In a table with a folder for each date (a ``day`` column),
+    the newest folders that hold n rows are enough.  There, the n-th newest time is found from the times alone,
+    and the filter on it skips all row groups with older rows."""
+    rows = predictions
+    if day_col in rows.columns:
+        rows = _newest_days(rows, int(n), day_col)
+    oldest = rows.select("processed_at").orderBy(F.desc("processed_at")).limit(int(n)).agg(F.min("processed_at")).first()[0]
+    if oldest is not None:
+        rows = rows.where(F.col("processed_at") >= F.lit(oldest).cast("timestamp_ntz"))
     cols = ["id", "review", *[pred_col(a) for a in ASPECTS], "processed_at"]
-    return predictions.select(*cols).orderBy(F.desc("processed_at"), F.desc("id")).limit(int(n))
+    return rows.select(*cols).orderBy(F.desc("processed_at"), F.desc("id")).limit(int(n))
 
 
 def label_sentiments(window: DataFrame) -> DataFrame:
@@ -167,50 +188,56 @@ def model_version_report(predictions: DataFrame) -> DataFrame:
                          (F.col("count") / total).alias("share"))
 
 
-def dashboard_refresh(window: DataFrame, trend_aspects: tuple[str, ...] = ("price", "quality", "general")
-                      ) -> DataFrame:
-    """Every figure of one report refresh, in long form, from one pass over the window.
-
-    The window is reduced once to counts per (minute, aspect, code); every
-    figure derives from that small result, and Spark reuses its shuffle for
-    all of them.
-    """
-    base = (long_codes(window.select(minute_of(F.col("processed_at")).alias("minute"),
-                                     *[pred_col(a) for a in ASPECTS]), ["minute"])
-            .groupBy("minute", "aspect", "sentiment").agg(F.count(F.lit(1)).alias("n")))
-    null_int = F.lit(None).cast("int")
-    null_ts = F.lit(None).cast("timestamp_ntz")
-
-    general = base.where(F.col("aspect") == "general")
-    totals = general.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
-        F.coalesce(F.sum(F.when(F.col("sentiment") == 1, F.col("n"))), F.lit(0)).alias("positive"),
-        F.coalesce(F.sum(F.when(F.col("sentiment") == 0, F.col("n"))), F.lit(0)).alias("negative"),
-        F.coalesce(F.sum(F.when(F.col("sentiment") == 2, F.col("n"))), F.lit(0)).alias("neutral"))
-    headline = totals.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("figure"), F.lit("general").alias("aspect"),
-                 null_int.alias("sentiment"), null_ts.alias("minute"),
-                 F.col(name).cast("double").alias("value"))
-        for name in ("total", "positive", "negative", "neutral")])))
-
-    per_code = base.groupBy("aspect", "sentiment").agg(F.sum("n").alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("aspect"))
-    counts = per_code.select(F.lit("count").alias("figure"), "aspect", "sentiment",
-                             null_ts.alias("minute"), F.col("n").cast("double").alias("value"))
-    shares = per_code.select(F.lit("share").alias("figure"), "aspect", "sentiment",
-                             null_ts.alias("minute"), share.alias("value"))
-
-    known = F.col("sentiment") >= 0
-    trend = (base.where(F.col("aspect").isin(*trend_aspects))
-             .groupBy("minute", "aspect")
-             .agg((F.sum(F.when(known, F.col("sentiment") * F.col("n")))
-                   / F.sum(F.when(known, F.col("n")))).alias("value"))
-             .select(F.lit("trend").alias("figure"), "aspect", null_int.alias("sentiment"),
-                     "minute", "value"))
-    trend_count = (general.groupBy("minute").agg(F.sum("n").cast("double").alias("value"))
-                   .select(F.lit("trend_count").alias("figure"), F.lit(None).cast("string").alias("aspect"),
-                           null_int.alias("sentiment"), "minute", "value"))
-    return headline.unionByName(counts).unionByName(shares).unionByName(trend).unionByName(trend_count)
+def minute_counts(predictions: DataFrame) -> DataFrame:
+    """Rows per minute, aspect and stored code: the counts from which every report figure follows."""
+    longs = long_codes(predictions.select(minute_of(F.col("processed_at")).alias("minute"), *[pred_col(a) for a in ASPECTS]), ["minute"])
+    return longs.groupBy("minute", "aspect", "sentiment").agg(F.count(F.lit(1)).alias("count"))
+
+
+def counts_in_window(stored: DataFrame, predictions: DataFrame, start: Column) -> DataFrame:
+    """Minute counts of the rows since ``start``: stored ones, and for the minute that ``start`` cuts those of its rows.
+
+    ``stored`` has the counts of all ``predictions``."""
+    minute = minute_of(start)
+    first_whole = F.when(minute < start, minute + F.make_dt_interval(mins=F.lit(1))).otherwise(start)
+    cut = predictions.where((F.col("processed_at") >= start) & (F.col("processed_at") < first_whole))
+    return stored.where(F.col("minute") >= first_whole).select("minute", "aspect", "sentiment", "count").unionByName(minute_counts(cut))
+
+
+def refresh_figures(counts: DataFrame, trend_aspects: tuple[str, ...] = ("price", "quality", "general")) -> DataFrame:
+    """Every figure of one report refresh, in long form, from minute counts.
+
+    Each count is turned into its part of every figure, so that one aggregation gives all of them."""
+    n, code, aspect = F.col("count"), F.col("sentiment"), F.col("aspect")
+    none, no_code, no_minute = F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(None).cast("timestamp_ntz")
+
+    def part(figure: str, where: Column, value: Column, weight: Column = F.lit(1), aspect: Column = aspect, code: Column = no_code,
+             minute: Column = no_minute) -> Column:
+        return F.when(where, F.struct(F.lit(figure).alias("figure"), aspect.alias("aspect"), code.alias("sentiment"), minute.alias("minute"),
+                                      value.cast("long").alias("value"), weight.cast("long").alias("weight")))
+
+    general, known = aspect == "general", F.coalesce(code >= 0, F.lit(False))
+    headline = {"total": F.lit(True), "positive": code == 1, "negative": code == 0, "neutral": code == 2}
+    parts = F.array(
+        *[part(name, general, F.when(which, n).otherwise(0)) for name, which in headline.items()],
+        part("count", F.lit(True), n, code=code),
+        part("trend", aspect.isin(*trend_aspects), F.when(known, code * n), F.when(known, n).otherwise(0), minute=F.col("minute")),
+        part("trend_count", general, n, aspect=none, minute=F.col("minute")))
+    zeros = counts.sparkSession.range(1).select(F.inline(F.array(*[
+        part(name, F.lit(True), F.lit(0), aspect=F.lit("general")) for name in headline])))
+    figures = counts.select(F.explode(parts).alias("p")).where("p IS NOT NULL").select("p.*").unionByName(zeros).groupBy(
+        "figure", "aspect", "sentiment", "minute").agg(F.sum("value").alias("value"), F.sum("weight").alias("weight"))
+    figure, value = F.col("figure"), F.col("value").cast("double")
+    figures = figures.withColumn("total", F.sum("value").over(Window.partitionBy("figure", "aspect")))
+    rows = F.array(F.struct(figure.alias("figure"), F.when(figure == "trend", F.try_divide(value, "weight")).otherwise(value).alias("value")),
+                   F.when(figure == "count", F.struct(F.lit("share").alias("figure"), (value / F.col("total")).alias("value"))))
+    return figures.select("aspect", "sentiment", "minute", F.explode(rows).alias("r")).where("r IS NOT NULL").select(
+        "r.figure", "aspect", "sentiment", "minute", "r.value")
+
+
+def dashboard_refresh(window: DataFrame) -> DataFrame:
+    """Every figure of one report refresh, in long form, from one scan of the window's rows."""
+    return refresh_figures(minute_counts(window))
 
 
 def prediction_drift(predictions: DataFrame, test_labels: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from aspectra.session import ship_package
 
 log = logging.getLogger("aspectra.scoring")
 
+#: Words whose 32 weights are held in memory together.
+WORDS_AT_ONCE = 1 << 16
+
 _CACHE: dict = {}
 _ALL_NONE = [-1] * len(ASPECTS)
 
@@ -61,16 +64,17 @@ class _Scorer:
         n = len(lengths)
         sums = np.zeros((n, self.weights.shape[1]))
         failed = np.zeros(n, dtype=bool)
-        if len(ids):
-            rows = np.repeat(np.arange(n), lengths)
-            keep = ids != 0
-            contrib = self.weights[ids[keep]]
-            row_of = rows[keep]
-            if len(row_of):
-                starts = np.flatnonzero(np.r_[True, row_of[1:] != row_of[:-1]])
-                sums[row_of[starts]] = np.add.reduceat(contrib, starts, axis=0)
-            bad_rows = row_of[self.bad[ids[keep]]]
-            failed[bad_rows] = True
+        rows = np.repeat(np.arange(n), lengths)[ids != 0]
+        ids = ids[ids != 0]
+        starts = np.append(np.flatnonzero(np.diff(rows, prepend=-1)), len(rows))
+        # Whole rows at a time, as many as their words' weights stay small in memory.
+        first = 0
+        while first < len(starts) - 1:
+            last = max(first + 1, int(np.searchsorted(starts, starts[first] + WORDS_AT_ONCE, "right")) - 1)
+            part = slice(starts[first], starts[last])
+            sums[rows[starts[first:last]]] = np.add.reduceat(self.weights[ids[part]], starts[first:last] - starts[first], axis=0)
+            first = last
+        failed[rows[self.bad[ids]]] = True
         return self.bias + sums, failed
 
 
@@ -90,8 +94,8 @@ _BROADCASTS: list = []
 _KEEP_BROADCASTS = 4
 
 
-def _broadcast(spark, model: LinearModel):
-    """One broadcast per loaded model, reused across queries and micro-batches;
+def _broadcast(spark, model: LinearModel | list[str]):
+    """One broadcast per loaded model or vocabulary, reused across queries and micro-batches;
     the oldest are released once more than a few models have been used."""
     ship_package(spark)
     for m, bc in _BROADCASTS:
@@ -197,8 +201,7 @@ def score_tokens_with_fallback(tokens: Column, model: LinearModel | None, spark,
 
 def encode_ids(tokens: Column, model_tokens: list[str], spark) -> Column:
     """Vocabulary ids of each token (unknown -> 1), all positions, in order."""
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(list(model_tokens))
+    bc = _broadcast(spark, model_tokens)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

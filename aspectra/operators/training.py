@@ -1,8 +1,8 @@
 """Training per-aspect linear models in the stored-model layout.
 
-Naive Bayes is one distributed count: token occurrences per (aspect, class,
-token id) with map-side combining, so the shuffle carries at most
-8 x 4 x vocabulary rows per task.  Softmax regression uses MLlib's
+Naive Bayes is one distributed count: each word's occurrences per aspect and
+class, side by side, with map-side combining, so the shuffle carries one row per
+word and task.  Softmax regression uses MLlib's
 multinomial logistic regression on sparse token-count vectors.  Both give a
 ``vocabulary x 32`` weight table plus biases, served by the same scorer.
 """
@@ -19,17 +19,15 @@ from pyspark.sql import DataFrame, functions as F
 
 from aspectra.config import ASPECTS, MAX_LEN, NUM_CLASSES, UNK_ID
 from aspectra.functions.codes import valid_code
-from aspectra.operators.model import WIDTH, LinearModel, checked_collect
-from aspectra.operators.vocab import bounded_broadcast
+from aspectra.operators.model import WIDTH, checked_collect
 
 
 def token_ids(rows: DataFrame, vocabulary: DataFrame, max_len: int = MAX_LEN,
               tokens_col: str = "tokens") -> DataFrame:
     """One row per (review, position < max_len): review_id, the 8 labels and the token id.
 
-    Tokens are matched to the (size-checked, broadcast) vocabulary; unknown
-    tokens get id 1.  Positions beyond max_len are cut as the model input is."""
-    vocab = bounded_broadcast(vocabulary.where(F.col("id") >= 2).select("token", "id"))
+    Unknown tokens get id 1.  Positions beyond max_len are cut as the model input is."""
+    vocab = vocabulary.where(F.col("id") >= 2).select("token", "id")
     exploded = rows.select("review_id", *ASPECTS,
                            F.posexplode(F.slice(F.col(tokens_col), 1, max_len)).alias("pos", "token"))
     return (exploded.join(vocab, "token", "left")
@@ -62,19 +60,16 @@ def naive_bayes_weights(rows: DataFrame, vocabulary: DataFrame, max_len: int = M
     Row t >= 1: ln((cnt_kc(t) + 1) / (T_kc + n - 1)); row 0: ln((N_kc + 1) / (N_k + 4)).
     Returns (token_id, token, weights)."""
     n = vocabulary.count()
-    ids = token_ids(rows, vocabulary, max_len)
-    labelled = (ids.select("token_id", *[F.struct(F.lit(k).alias("k"), F.col(a).alias("label")).alias(a)
-                                         for k, a in enumerate(ASPECTS)])
-                .unpivot(["token_id"], list(ASPECTS), "aspect", "kl")
-                .where(valid_code(F.col("kl.label")))
-                .select("token_id", (F.col("kl.k") * NUM_CLASSES + F.col("kl.label") + 1).alias("slot")))
-    counts = labelled.groupBy("token_id", "slot").agg(F.count(F.lit(1)).alias("cnt"))
+    words = rows.select(*ASPECTS, F.explode(F.slice("tokens", 1, int(max_len))).alias("token")).groupBy("token").agg(*[
+        F.count(F.when(F.col(a) == c - 1, 1)).alias(f"c{k * NUM_CLASSES + c}") for k, a in enumerate(ASPECTS) for c in range(NUM_CLASSES)])
+    ids = vocabulary.where(F.col("id") >= 2).select("token", "id")
+    per_id = words.join(ids, "token", "left").groupBy(F.coalesce("id", F.lit(UNK_ID)).alias("token_id")).agg(
+        F.array(*[F.sum(f"c{s}") for s in range(WIDTH)]).alias("counts"))
     label_n, label_t = _class_totals(rows, max_len)
     totals = [float(label_t[s // NUM_CLASSES, s % NUM_CLASSES]) for s in range(WIDTH)]
-    per_id = counts.groupBy("token_id").agg(F.map_from_entries(F.collect_list(F.struct("slot", "cnt"))).alias("m"))
     denom = F.array(*[F.lit(totals[s] + n - 1) for s in range(WIDTH)])
     weights = F.transform(F.sequence(F.lit(0), F.lit(WIDTH - 1)),
-                          lambda s: F.log((F.coalesce(F.try_element_at(F.col("m"), s), F.lit(0)) + 1.0)
+                          lambda s: F.log((F.coalesce(F.get("counts", s), F.lit(0)) + 1.0)
                                           / F.get(denom, s)))
     body = (vocabulary.where(F.col("id") >= 1).select(F.col("id").alias("token_id"), "token")
             .join(per_id, "token_id", "left")
@@ -133,9 +128,3 @@ def logistic_weights(rows: DataFrame, vocabulary: DataFrame, max_len: int = MAX_
     out = [(int(r["id"]), r["token"], [float(x) for x in weights[r["id"]]]) for r in vocab_rows]
     return spark.createDataFrame(out, "token_id int, token string, weights array<double>")
 
-
-def as_model(version: str, vocabulary: DataFrame, weights: DataFrame, max_len: int = MAX_LEN) -> LinearModel:
-    """Collect a trained (size-bounded) model for broadcasting to scorers."""
-    from aspectra.operators.model import load_linear_model
-    return load_linear_model(vocabulary.withColumn("version", F.lit(version)),
-                             weights.withColumn("version", F.lit(version)), version, max_len)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from aspectra.config import MAX_BROADCAST_VOCAB, PAD_TOKEN, UNK_TOKEN, VOCAB_CAP
+from aspectra.config import PAD_TOKEN, UNK_TOKEN, VOCAB_CAP
 from aspectra.operators.window import day_of
 
 
@@ -25,28 +25,17 @@ def build_vocabulary(tokens: DataFrame, cap: int = VOCAB_CAP, tokens_col: str =
     return reserved.unionByName(numbered)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_VOCAB) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``limit`` rows;
-    a larger side is joined by shuffle instead."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def unknown_token_share(tokens: DataFrame, vocabulary: DataFrame, tokens_col: str = "tokens",
                         time_col: str = "processed_at") -> DataFrame:
     """Per UTC day: rows, token occurrences, occurrences missing from the vocabulary, share.
 
-    Tokens are exploded and matched against the (size-checked, broadcast)
-    vocabulary; the daily aggregation is pre-combined in every task."""
-    known = bounded_broadcast(vocabulary.select("token").distinct().withColumn("_known", F.lit(True)))
-    exploded = (tokens.select(day_of(F.col(time_col)).alias("day"),
-                              F.posexplode_outer(F.col(tokens_col)).alias("pos", "token"))
-                .join(known, "token", "left"))
-    out = exploded.groupBy("day").agg(
-        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("rows"),
-        F.count("token").cast("long").alias("tokens"),
-        F.count(F.when(F.col("token").isNotNull() & F.col("_known").isNull(), 1)).cast("long")
-        .alias("unknown_tokens"))
+    Words are counted per day first, so that the vocabulary is joined with the day's
+    distinct words and not with every occurrence."""
+    known = vocabulary.select("token").distinct().withColumn("_known", F.lit(True))
+    words = tokens.select(day_of(F.col(time_col)).alias("day"), F.posexplode_outer(F.col(tokens_col)).alias("pos", "token")).groupBy(
+        "day", "token").agg(F.count("token").alias("n"), F.count(F.when(F.coalesce("pos", F.lit(0)) == 0, 1)).alias("first"))
+    unknown = F.when(F.col("_known").isNull(), F.col("n")).otherwise(0)
+    out = words.join(known, "token", "left").groupBy("day").agg(
+        F.sum("first").alias("rows"), F.sum("n").alias("tokens"), F.sum(unknown).alias("unknown_tokens"))
     return out.withColumn("unknown_share", F.when(F.col("tokens") == 0, F.lit(None).cast("double"))
                           .otherwise(F.col("unknown_tokens") / F.col("tokens")))

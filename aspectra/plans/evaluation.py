@@ -66,10 +66,10 @@ def per_class_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, tables_dir: str, version: str | None = None) -> DataFrame:
-    """Registry-layout test metrics of one version (default: the production model)."""
+    """Registry-layout test metrics of one version (default: the production model; no row if there is none)."""
     v = default_version(spark, tables_dir, version)
     labelled, hs = _tables(spark, tables_dir)
-    return ev.evaluate_versions(labelled, hs, v)
+    return ev.evaluate_versions(labelled, hs.where(F.col("version") == F.lit(v).cast("string")))
 
 
 def evaluate_all_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

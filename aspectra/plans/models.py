@@ -168,7 +168,7 @@ def model_store(spark: SparkSession, tables_dir: str, root: str | None = None) -
     root = root or new_work_dir(spark, "model-store")
     vocab = read_table(spark, tables_dir, "vocabulary")
     weights = read_table(spark, tables_dir, "model_weights")
-    parts = []
+    parts = [weights.select("version", "token_id", F.lit("").alias("token"), "weights", F.lit(0).alias("max_len")).limit(0)]
     for version in M.save_all_versions(root, vocab, weights, MAX_LEN):
         path = M.store_path(root, version)
         tokens, rows, meta = (spark.read.parquet(os.path.join(path, t)) for t in ("vocabulary", "weights", "meta"))

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aspectra.config import ASPECTS, normalize_window
 from aspectra.operators import reports
-from aspectra.operators.window import trailing_window as _window
+from aspectra.operators.window import minute_of, trailing_window as _window, window_start
 from aspectra.plans.common import (LABEL_CASE_SQL, LATEST, PRED_LIST_SQL, long_sql,
                                    resolve_as_of, window_sql)
+from aspectra.plans.streaming import live_sentiment_rollup
 from aspectra.plans.text import clean_tokens_sql
+from aspectra.session import new_work_dir
 from aspectra.sources.tables import read_table
+from aspectra.streaming import rollup
 
 
 def _predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +172,21 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=LATEST, hours:
     return reports.dashboard_refresh(_window_of(spark, tables_dir, as_of, hours))
 
 
+def refresh_from_rollup(spark: SparkSession, tables_dir: str, as_of=LATEST, hours: int = 24,
+                        rollup_dir: str | None = None) -> DataFrame:
+    """The figures of ``dashboard_refresh`` from the live rollup's counts: of the predictions themselves, only the rows
+    of the minute that the window cuts are read.
+
+    ``rollup_dir`` is the folder of a rollup that has read all predictions; without one, it runs first."""
+    if rollup_dir is None:
+        rollup_dir = new_work_dir(spark, "rollup")
+        live_sentiment_rollup(spark, tables_dir, rollup_dir)
+    preds = _predictions(spark, tables_dir)
+    start = window_start(resolve_as_of(preds, as_of), normalize_window(hours))
+    stored = rollup.current_counts(spark, rollup_dir, minute_of(start))
+    return reports.refresh_figures(reports.counts_in_window(stored, preds, start))
+
+
 DASHBOARD_REFRESH_SQL = (
     f"WITH w AS ({window_sql(24)}), "
     "l AS (" + long_sql("w", keys="date_trunc('minute', processed_at) AS minute") + "), "

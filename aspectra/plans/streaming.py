@@ -24,6 +24,7 @@ from aspectra.plans.models import linear_codes_sql, model_loader
 from aspectra.plans.retrain import retrain_and_promote
 from aspectra.session import new_work_dir
 from aspectra.sources import messages as msg
+from aspectra.sources.publish import publish
 from aspectra.sources.tables import read_or_empty, read_table, stream_path, table_path
 from aspectra.streaming import rollup
 from aspectra.streaming import scoring as ss
@@ -90,8 +91,8 @@ def live_topic_report(spark: SparkSession, tables_dir: str, version: str | None
                       max_files: int | None = None) -> DataFrame:
     """Score the message stream and keep counts of each aspect's codes per minute of sending.
 
-    Each micro-batch adds its own counts under its number, so a repeated batch
-    replaces them, late messages count, and the report is the sum over the batches."""
+    Each micro-batch adds its own counts under its number once, so a repeated batch
+    changes nothing, late messages count, and the report is the sum over the batches."""
     v = default_version(spark, tables_dir, version)
     out_dir = out_dir or new_work_dir(spark, "topic-report")
     checkpoint = os.path.join(out_dir, "checkpoint")
@@ -101,8 +102,7 @@ def live_topic_report(spark: SparkSession, tables_dir: str, version: str | None
     def count(batch_id: int) -> None:
         folder = ss.batch_folder(chooser.plan_for(batch_id, stream)[1], stream, batch_id)
         scored = spark.read.parquet(os.path.join(out_dir, "predictions", folder))
-        reports.minute_opinions(scored, "ts").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "minutes", f"batch_id={batch_id}"))
+        publish(reports.minute_opinions(scored, "ts"), os.path.join(out_dir, "minutes"), f"batch_id={batch_id}")
 
     messages = ss.file_messages(spark, table_path(tables_dir, "review_messages"), max_files, extra="ts TIMESTAMP_NTZ")
     run_scoring(spark, messages, chooser, out_dir, checkpoint, ("ts",), count)
@@ -147,7 +147,7 @@ PREDICTIONS_SCHEMA = ("id BIGINT, review STRING, " + ", ".join(f"pred_{a} INT" f
 
 def live_sentiment_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           max_files: int | None = None) -> DataFrame:
-    """Per-minute counts of each aspect's codes, kept current as predictions stream in."""
+    """Per-minute counts of each aspect's codes, kept current under ``out_dir`` as predictions stream in."""
     out_dir = out_dir or new_work_dir(spark, "rollup")
     path = table_path(tables_dir, "sentiment_analysis")
     reader = spark.readStream.schema(PREDICTIONS_SCHEMA)

@@ -17,10 +17,10 @@ MISSING_REVIEW = "missing review"
 _SCALAR_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "BOOLEAN")
 
 
-def _strict_json(text: Column) -> Column:
+def strict_json(text: Column) -> Column:
     """The text's JSON value, or NULL when anything follows it; the parser alone stops after the first value."""
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')))
-    alone = F.try_variant_get(framed, "$[1]", "string") == "#end#"
+    alone = (F.try_variant_get(framed, "$[1]", "string") == "#end#") & F.try_variant_get(framed, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
 
 
@@ -44,7 +44,7 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     # The parse is produced by a one-row generator: a filter on the results (such
     # as reason IS NOT NULL) cannot be pushed below it, so the optimizer cannot
     # copy the parse into the filter; each value is parsed exactly once.
-    parsed = F.inline(F.array(F.struct(text.alias("_text"), _strict_json(text).alias("_parsed"))))
+    parsed = F.inline(F.array(F.struct(text.alias("_text"), strict_json(text).alias("_parsed"))))
     staged = messages.select("*", parsed)
     staged = staged.withColumns({
         "_is_object": F.coalesce(F.col("_parsed").isNotNull()

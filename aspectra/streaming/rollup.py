@@ -1,11 +1,10 @@
 """Live per-minute sentiment counts over streaming predictions.
 
-The stream keeps one running count per (minute, aspect, code) in the state
-store and, on every trigger, writes the counts that changed into a folder
-named by the batch id.  No watermark is set: rows that arrive late still
-count, and state grows with the number of distinct minutes (8 aspects x a
-handful of codes each), not with the number of rows.
-"""
+Every micro-batch adds its own counts per (minute, aspect, code) under its number.  Counts
+add up, so a row counts however late it arrives, a repeated batch changes nothing, and the
+stream keeps no state.  After every ``COMPACT_AFTER`` batches the counts so far are summed up
+in a snapshot, so readers sum one snapshot and the few batches after it.  Snapshots are
+partitioned by day, so a report over a window reads its days only."""
 
 from __future__ import annotations
 
@@ -14,32 +13,50 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aspectra.operators.reports import long_codes
-from aspectra.operators.window import minute_of
+from aspectra.operators.reports import minute_counts
+from aspectra.sources.publish import folders, publish
+from aspectra.sources.tables import read_or_empty
 
+COMPACT_AFTER = 100
+COUNTS_SCHEMA = "minute timestamp_ntz, aspect string, sentiment int, count long, day date"
 
-def minute_counts(predictions: DataFrame) -> DataFrame:
-    """Counts per (minute, aspect, stored code) — the same plan in batch and streaming."""
-    longs = long_codes(predictions.select(minute_of(F.col("processed_at")).alias("minute"),
-                                          *[c for c in predictions.columns if c.startswith("pred_")]),
-                       ["minute"])
-    return longs.groupBy("minute", "aspect", "sentiment").agg(F.count(F.lit(1)).alias("count"))
 
+def _last_snapshot(spark: SparkSession, out_dir: str) -> int:
+    """Number of the last batch in the newest snapshot, -1 if there is none."""
+    names = folders(spark, os.path.join(out_dir, "snapshots"))
+    return max((int(n.split("=")[1]) for n in names if n.startswith("upto=")), default=-1)
 
-def start_rollup(predictions: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                 interval: str = "1 minute") -> StreamingQuery:
-    """Emit updated counts on each trigger into ``out_dir/updates/batch_id=N``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "updates", f"batch_id={batch_id}"))
 
-    writer = (minute_counts(predictions).writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+def current_counts(spark: SparkSession, out_dir: str, since=None) -> DataFrame:
+    """The counts so far: minute, aspect, sentiment, count.  ``since`` (a timestamp column) leaves out earlier minutes."""
+    last = _last_snapshot(spark, out_dir)
+    parts = [read_or_empty(spark, os.path.join(out_dir, "batches", f"after={last}"), COUNTS_SCHEMA).select("minute", "aspect", "sentiment", "count", "day")]
+    if last >= 0:
+        parts.append(spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(out_dir, "snapshots", f"upto={last}")).select(*parts[0].columns))
+    if since is not None:
+        parts = [p.where((F.col("day") >= F.to_date(since)) & (F.col("minute") >= since)) for p in parts]
+    counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return counts.groupBy("minute", "aspect", "sentiment").agg(F.sum("count").alias("count"))
+
 
+def add_batch(batch: DataFrame, batch_id: int, out_dir: str, compact_after: int = COMPACT_AFTER) -> None:
+    """Add the counts of one micro-batch, once."""
+    spark = batch.sparkSession
+    last = _last_snapshot(spark, out_dir)
+    if batch_id <= last:
+        return
+    day = F.to_date("minute").alias("day")
+    publish(minute_counts(batch).select("*", day).coalesce(1), os.path.join(out_dir, "batches", f"after={last}"), f"batch_id={batch_id}")
+    if batch_id - last >= compact_after:
+        # One file a day: a day has at most 1440 minutes.
+        publish(current_counts(spark, out_dir).select("*", day).repartition("day"), os.path.join(out_dir, "snapshots"),
+                f"upto={batch_id}", ("day",))
 
-def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest count of every key across all emitted updates."""
-    updates = spark.read.parquet(os.path.join(out_dir, "updates"))
-    return (updates.groupBy("minute", "aspect", "sentiment")
-            .agg(F.max_by("count", "batch_id").alias("count")))
+
+def start_rollup(predictions: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                 interval: str = "1 minute", compact_after: int = COMPACT_AFTER) -> StreamingQuery:
+    """Keep the counts under ``out_dir`` up to date; each trigger adds those of its new rows."""
+    writer = predictions.writeStream.foreachBatch(lambda batch, i: add_batch(batch, i, out_dir, compact_after)).option(
+        "checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()

@@ -2,10 +2,11 @@
 
 Each micro-batch is handled in ``foreachBatch``: decode, score valid reviews
 with the model version chosen for that batch, and write predictions and
-rejects into folders named by the batch id.  A replayed batch (after a
-failure or restart) overwrites its own folders, so together with the
-checkpoint every message lands exactly once.  Errors are raised, never
-swallowed, so a failed batch is retried instead of skipped.
+rejects into folders named by the batch id.  A folder appears when all of its
+rows are written and never changes again: a replayed batch (after a failure or
+restart) only adds what is missing.  So together with the checkpoint every
+message lands exactly once, and readers never see part of a batch.  Errors are
+raised, never swallowed, so a failed batch is retried instead of skipped.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from aspectra.operators.model import LinearModel
 from aspectra.operators.partitioning import spread
 from aspectra.operators.scoring import with_codes
 from aspectra.sources.messages import with_decoded
+from aspectra.sources.publish import publish
 from aspectra.sources.tables import stream_path
 
 # Row keys: (partition, offset) packed into one BIGINT; offsets stay below 2^40.
@@ -70,8 +72,8 @@ class VersionChooser:
 
     The plan is stored under the batch id before any output is written, so a
     replayed batch (after a failure or restart) is scored by the same version
-    and stamped with the same processing time; its rewritten rows are then
-    identical, down to the date folder they land in."""
+    and stamped with the same processing time, and finds what it has already
+    written in the same date folder."""
 
     def __init__(self, spark: SparkSession, state_dir: str, choose: Callable[[], str],
                  load: Callable[[str], LinearModel]):
@@ -130,13 +132,13 @@ def _write_batch(decoded: DataFrame, batch_id: int, chooser: VersionChooser, out
         *[F.get("codes", i).alias(f"pred_{a}") for i, a in enumerate(ASPECTS)],
         F.lit(version).alias("model_version"), F.lit(clock).cast("timestamp_ntz").alias("processed_at"),
         message_key(F.col("partition"), F.col("offset")).alias("id"), *passthrough)
-    preds.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions", folder))
+    publish(preds, os.path.join(out_dir, "predictions"), folder)
     if after_predictions is not None:
         after_predictions(batch_id)
     rejects = decoded.where(F.col("reason").isNotNull()).select(
         F.col("partition").cast("int"), F.col("offset").cast("long"),
         F.col("value").cast("string").alias("value"), "reason")
-    rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", folder))
+    publish(rejects, os.path.join(out_dir, "rejects"), folder)
 
 
 def stream_name(checkpoint: str) -> str:

@@ -2,15 +2,20 @@
 
 import datetime as dt
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
 
 from aspectra.operators import evaluation as ev
 from aspectra.operators import model as M
+from aspectra.operators import registry as reg
 from aspectra.operators.dataset import validate_dataset
 from aspectra.operators.registry import RegistryError
-from aspectra.plans import models, registry, retrain, streaming
+from aspectra.operators.registry_store import RegistryStore
+from aspectra.plans import evaluation, models, registry, retrain, streaming
+from aspectra.sources.publish import exists, folders, publish
 from aspectra.sources.tables import read_table
 
 
@@ -37,6 +42,34 @@ def test_promoted_model_is_compared_and_served(spark, small, tmp_path):
     assert {r["model_version"] for r in served.select("model_version").distinct().collect()} == {expected}
 
 
+def test_simultaneous_promotions_are_logged_in_one_order(spark, small, tmp_path, monkeypatch):
+    table = read_table(spark, small, "model_versions")
+    versions = [r["version"] for r in table.select("version").limit(3).collect()]
+    together, entry = threading.Barrier(3), reg.promotion_entry
+
+    def wait(registry, log, version, clock):
+        row = spark.createDataFrame(entry(registry, log, version, clock).collect(), reg.PROMOTION_LOG_SCHEMA)
+        if row.first()["seq"] == 1:
+            together.wait(60)  # all three have seen an empty log
+        return row
+
+    monkeypatch.setattr(reg, "promotion_entry", wait)
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda v: RegistryStore(table, str(tmp_path)).promote(v, dt.datetime(2024, 5, 5)), versions))
+    log = RegistryStore(table, str(tmp_path)).log().orderBy("seq").collect()
+    assert [r["seq"] for r in log] == [1, 2, 3] and {r["version"] for r in log} == set(versions)
+    assert reg.production_version(RegistryStore(table, str(tmp_path)).current()) == log[-1]["version"]
+
+
+def test_published_folder_never_changes(spark, tmp_path):
+    root = str(tmp_path / "table")
+    assert publish(spark.range(5), root, "part=1")
+    before = spark.read.parquet(root)  # a reader that holds on to the files it has listed
+    assert not publish(spark.range(9), root, "part=1")
+    assert before.count() == spark.read.parquet(root).count() == 5
+    assert folders(spark, root + "/none") == [] and not exists(spark, root + "/none")
+
+
 def test_streams_share_a_folder(spark, small, tmp_path):
     out, topic = str(tmp_path / "out"), os.path.join(small, "review_messages.parquet")
     model = streaming.default_version(spark, small, None)
@@ -56,6 +89,15 @@ def test_model_store_has_a_folder_per_version(spark, small, tmp_path):
         assert stored.tokens == table.tokens and np.array_equal(stored.weights, table.weights)
 
 
+def test_empty_model_and_registry_tables(spark, small, tmp_path):
+    for name in ("vocabulary", "model_weights", "model_versions"):
+        read_table(spark, small, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for name in ("labelled_reviews", "head_scores"):
+        os.symlink(os.path.join(small, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    assert models.model_store(spark, str(tmp_path)).isEmpty()
+    assert evaluation.evaluate_model(spark, str(tmp_path)).isEmpty()
+
+
 def test_missing_column_keeps_other_counts(spark, small):
     labelled = read_table(spark, small, "labelled_reviews")
     full = {r["dataset"]: r for r in validate_dataset(labelled).collect()}

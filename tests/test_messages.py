@@ -19,6 +19,8 @@ VALUES = [
     ('{"review":"a"} junk', None, "malformed"),
     ('{"review":"a"}, 1', None, "malformed"),
     ('{"review":"a"}{}', None, "malformed"),
+    ('{"review":"a"},"#end#"', None, "malformed"),
+    ('{"review":"a"},"#end#",null', None, "malformed"),
     ('{"review":"a\\u00e9\\ud83d\\ude0d"}', "aé😍", None),
     ('{"Review":"a"}', None, "missing review"),
     ('{"review":null}', None, "missing review"),

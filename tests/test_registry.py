@@ -73,6 +73,12 @@ def test_notes_round_trip(spark):
     assert parsed["val_loss"] == 1.5 and parsed["notes_avg_accuracy"] == 0.8
 
 
+def test_notes_that_are_no_json(spark):
+    notes = spark.createDataFrame([("a", reg.NOTES_PREFIX + '{"epochs": 3} junk'), ("b", reg.NOTES_PREFIX + "{'epochs': 3}"),
+                                   ("c", reg.NOTES_PREFIX + '{"epochs": 3}\n'), ("d", None)], "version string, notes string")
+    assert {r["version"]: r["epochs"] for r in reg.parse_training_notes(notes).collect()} == {"a": None, "b": None, "c": 3, "d": None}
+
+
 def test_audit_flags(spark):
     audit = {r["version"]: r for r in reg.registry_audit(base_registry(spark)).collect()}
     assert audit["v_20240107_020000"]["metrics_missing"] is True

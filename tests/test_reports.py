@@ -138,3 +138,21 @@ def test_drift_shows_codes_that_are_not_predicted(preds):
     missing = rows["2024-02-01", "general", 1]
     assert (missing["predictions"], missing["predicted_share"], missing["drift"]) == (0, 0.0, -1.0)
     assert rows["2024-02-01", "price", 1]["predicted_share"] is None  # its only code is unknown
+
+
+def test_refresh_scans_once(preds, tmp_path, capsys):
+    preds.write.parquet(str(tmp_path / "rows"))
+    R.dashboard_refresh(preds.sparkSession.read.parquet(str(tmp_path / "rows"))).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("n", [1, 2, 4, 9])
+def test_recent_reviews_read_the_newest_folders(spark, preds, tmp_path, n):
+    from pyspark.sql import functions as F
+
+    preds.withColumn("day", F.to_date("processed_at")).write.partitionBy("day").parquet(str(tmp_path / "days"))
+    for old in (tmp_path / "days" / "day=2024-01-30").glob("*.parquet"):
+        if n == 1:
+            old.write_bytes(old.read_bytes()[:-8] + b"\0\0\0\0PAR1")  # damaged on purpose: reading it would fail
+    table = spark.read.schema(preds.schema.add("day", "date")).parquet(str(tmp_path / "days"))
+    assert [r["id"] for r in R.recent_reviews(table, n).collect()] == [3, 5, 4, 1, 2][:n]

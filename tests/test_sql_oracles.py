@@ -20,6 +20,7 @@ PAIRS = {
     "hourly_aspect_trend": (reports.hourly_aspect_trend, reports.HOURLY_ASPECT_TREND_SQL),
     "model_version_report": (reports.model_version_report, reports.MODEL_VERSION_REPORT_SQL),
     "dashboard_refresh": (reports.dashboard_refresh, reports.DASHBOARD_REFRESH_SQL),
+    "refresh_from_rollup": (reports.refresh_from_rollup, reports.DASHBOARD_REFRESH_SQL),
     "normalize_text": (text.normalize_text, text.NORMALIZE_TEXT_SQL),
     "tokenize_reviews": (text.tokenize_reviews, text.TOKENIZE_REVIEWS_SQL),
     "expand_slang": (text.expand_slang, text.EXPAND_SLANG_SQL),

@@ -6,8 +6,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from aspectra.operators import reports
 from aspectra.operators import scoring as S
 from aspectra.operators.model import load_linear_model
+from aspectra.plans import reports as plans
+from aspectra.plans.streaming import live_sentiment_rollup
 from aspectra.sources import messages
 from aspectra.sources.tables import read_table
 from aspectra.streaming import rollup
@@ -26,6 +29,13 @@ def setup(spark, sf001):
     return model, os.path.join(landing, "topic"), msgs
 
 
+@pytest.fixture(scope="module")
+def rollup_dir(spark, sf001, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("rollup"))
+    live_sentiment_rollup(spark, sf001, folder)
+    return folder
+
+
 def run(spark, model, topic, stop_after=None):
     out = tempfile.mkdtemp(prefix="aspectra-stream-test-")
     chooser = ss.VersionChooser(spark, out, lambda: VERSION, lambda v: model)
@@ -62,19 +72,32 @@ def test_stream_equals_batch_and_survives_restart(spark, setup):
         assert preds.select("id").distinct().count() == len(expected)
 
 
-def test_rollup_equals_batch_with_late_rows(spark, sf001):
+def test_rollup_equals_batch_with_late_rows(spark, sf001, tmp_path):
     preds = read_table(spark, sf001, "sentiment_analysis")
-    folder = tempfile.mkdtemp(prefix="aspectra-rollup-test-")
-    src = os.path.join(folder, "src")
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
     # Newest rows first, so later files carry older minutes (late rows).
-    preds.orderBy(F.desc("processed_at")).repartitionByRange(3, F.desc("processed_at")).write.parquet(src)
+    preds.orderBy(F.desc("processed_at")).repartitionByRange(5, F.desc("processed_at")).write.parquet(src)
     stream = spark.readStream.schema(preds.schema).option("maxFilesPerTrigger", 1).parquet(src)
-    rollup.start_rollup(stream, os.path.join(folder, "out"), os.path.join(folder, "ckpt")).awaitTermination()
-    got = {(r["minute"], r["aspect"], r["sentiment"]): r["count"]
-           for r in rollup.current_counts(spark, os.path.join(folder, "out")).collect()}
-    want = {(r["minute"], r["aspect"], r["sentiment"]): r["count"] for r in rollup.minute_counts(preds).collect()}
-    assert got == want
-    assert len(os.listdir(os.path.join(folder, "out", "updates"))) >= 3
+    rollup.start_rollup(stream, out, str(tmp_path / "ckpt"), compact_after=2).awaitTermination()
+    want = {(r["minute"], r["aspect"], r["sentiment"]): r["count"] for r in reports.minute_counts(preds).collect()}
+
+    def counts():
+        return {(r["minute"], r["aspect"], r["sentiment"]): r["count"] for r in rollup.current_counts(spark, out).collect()}
+
+    assert counts() == want
+    assert sorted(os.listdir(tmp_path / "out" / "snapshots"))[-2:] == ["upto=1", "upto=3"]
+    assert [f for f in os.listdir(tmp_path / "out" / "batches" / "after=3") if f[0] != "_"] == ["batch_id=4"]
+    for again in (1, 4):  # repeated batches, in a snapshot and after it
+        rollup.add_batch(preds, again, out)
+    assert counts() == want
+
+
+@pytest.mark.parametrize("as_of,hours", [("latest", 24), ("2024-02-10 10:20:30.5", 168), ("2024-02-10 10:20:00", 1), ("2030-01-01", 24)])
+def test_figures_from_rollup_equal_those_from_rows(spark, sf001, rollup_dir, as_of, hours):
+    want = plans.dashboard_refresh(spark, sf001, as_of, hours).collect()
+    got = plans.refresh_from_rollup(spark, sf001, as_of, hours, rollup_dir).collect()
+    assert len(got) == len(want) >= 4
+    assert {tuple(r)[:4]: r["value"] for r in got} == {tuple(r)[:4]: r["value"] for r in want}
 
 
 def test_stream_follows_promotions(spark, sf001, setup):
