@@ -176,7 +176,8 @@ def _texts_beside(docs: DataFrame, places: DataFrame) -> DataFrame:
     size = F.when(F.col("w.before"), F.col("w.at") - start).otherwise(F.lit(EDGE))
     return (docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("binary").alias("text")).join(wanted, "doc")
             .select("doc", "text", F.explode("wanted").alias("w"))
-            .groupBy("doc", "w.at", "w.before").agg(F.min(F.substring("text", start + 1, size)).alias("piece")))
+            .select("doc", "w.at", "w.before", F.substring("text", start + 1, size).alias("piece"))
+            .groupBy("doc", "at", "before").agg(F.min("piece").alias("piece")))
 
 
 def repeated_places(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
