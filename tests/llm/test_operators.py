@@ -143,13 +143,27 @@ def test_mix_stays_within_a_block_of_its_weights(spark):
     assert abs(seen["a"] - 100) <= 2
 
 
-def test_long_mix_follows_exact_weights(spark):
-    weights = {"large": 9.5, **{f"s{i}": 1.0 for i in range(19)}}
-    plan = mixing.schedule(spark.createDataFrame(list(weights.items()), "source string, weight double"), 50_000).toPandas()
-    assert sorted(plan.slot) == list(range(50_000))
-    for source, weight in weights.items():
-        seen = np.cumsum(np.bincount(plan.slot[plan.source == source], minlength=50_000))
-        assert np.abs(seen - weight / 28.5 * np.arange(1, 50_001)).max() < 1.7
+@pytest.mark.parametrize("n", [1, 3, 7, 20, 40])
+def test_long_mix_is_never_a_block_off(n):
+    rng = random.Random(n)
+    for weights in ([rng.random() for _ in range(n)], [rng.random() ** 6 for _ in range(n)], [n / 2, *[1.0] * (n - 1)]):
+        parts = mixing.whole_parts(weights, 50_000)
+        assert sum(parts) == 50_000 and all(abs(p - w / sum(weights) * 50_000) < 1 or p == 1 for p, w in zip(parts, weights) if w < max(weights))
+        turns = mixing.earliest_deadlines(parts, parts)
+        assert sorted(slot for slots in turns for slot in slots) == list(range(50_000))
+        for part, slots in zip(parts, turns):
+            seen = np.cumsum(np.bincount(slots, minlength=50_000))
+            assert np.abs(seen * 50_000 - part * np.arange(1, 50_001)).max() < 50_000
+
+
+def test_mix_repeats_its_period(spark):
+    weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 0.1)], "source string, weight double")
+    plan = mixing.schedule(weights, 300, period=64).toPandas()
+    assert sorted(plan.slot) == list(range(300))
+    for _, rows in plan.groupby("source"):
+        seen = np.cumsum(np.bincount(rows.slot, minlength=300))
+        assert np.abs(seen - rows.share.iloc[0] / 300 * np.arange(1, 301)).max() < 1
+        assert list(rows.sort_values("slot").turn) == list(range(len(rows)))
 
 
 def test_mix_takes_any_number_of_sources(spark):
