@@ -2,36 +2,23 @@
 
 Naive Bayes is one distributed count: each word's occurrences per aspect and
 class, side by side, with map-side combining, so the shuffle carries one row per
-word and task.  Softmax regression uses MLlib's
-multinomial logistic regression on sparse token-count vectors.  Both give a
+word and task.  Softmax regression fits all aspects together, with one pass over
+the encoded reviews per iteration.  Both give a
 ``vocabulary x 32`` weight table plus biases, served by the same scorer.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, functions as F
 
 from aspectra.config import ASPECTS, MAX_LEN, NUM_CLASSES, UNK_ID
 from aspectra.functions.codes import valid_code
+from aspectra.operators import softmax
 from aspectra.operators.model import WIDTH, checked_collect
-
-
-def token_ids(rows: DataFrame, vocabulary: DataFrame, max_len: int = MAX_LEN,
-              tokens_col: str = "tokens") -> DataFrame:
-    """One row per (review, position < max_len): review_id, the 8 labels and the token id.
-
-    Unknown tokens get id 1.  Positions beyond max_len are cut as the model input is."""
-    vocab = vocabulary.where(F.col("id") >= 2).select("token", "id")
-    exploded = rows.select("review_id", *ASPECTS,
-                           F.posexplode(F.slice(F.col(tokens_col), 1, max_len)).alias("pos", "token"))
-    return (exploded.join(vocab, "token", "left")
-            .select("review_id", *ASPECTS, F.coalesce(F.col("id"), F.lit(UNK_ID)).alias("token_id")))
+from aspectra.operators.scoring import encode_ids
 
 
 def _class_totals(rows: DataFrame, max_len: int, tokens_col: str = "tokens") -> tuple[np.ndarray, np.ndarray]:
@@ -83,48 +70,19 @@ def naive_bayes_weights(rows: DataFrame, vocabulary: DataFrame, max_len: int = M
 
 
 def logistic_weights(rows: DataFrame, vocabulary: DataFrame, max_len: int = MAX_LEN,
-                     max_iter: int = 20, reg_param: float = 1e-3) -> DataFrame:
-    """Per aspect, a four-class softmax regression on token-id counts (MLlib).
+                     max_iter: int = 40, reg_param: float = 1e-3) -> DataFrame:
+    """Per aspect, a four-class softmax regression on token-id counts, all fitted together.
 
     Features count each id >= 1 among the review's first max_len positions.
-    Classes absent from training get a very low bias so they are never chosen."""
+    Classes absent from training get a very low bias so they are never chosen.
+    Every iteration reads the encoded reviews once."""
     spark = rows.sparkSession
-    vocab_rows = sorted(checked_collect(vocabulary.select("id", "token"), "vocabulary"), key=lambda r: r["id"])
-    n = len(vocab_rows)
-    ids = token_ids(rows, vocabulary, max_len)
-    docs = ids.groupBy("review_id", *ASPECTS).agg(
-        F.collect_list(F.col("token_id").cast("string")).alias("id_strs"))
-    empty = rows.join(docs.select("review_id"), "review_id", "left_anti").select(
-        "review_id", *ASPECTS, F.array().cast("array<string>").alias("id_strs"))
-    docs = docs.unionByName(empty)
-    cv = CountVectorizerModel.from_vocabulary([str(i) for i in range(1, n)], inputCol="id_strs",
-                                              outputCol="features")
-    features = cv.transform(docs).select("features", *ASPECTS).cache()
-    weights = np.zeros((n, WIDTH))
-
-    def fit(k: int, aspect: str):
-        train = features.where(valid_code(F.col(aspect))).select(
-            "features", (F.col(aspect) + 1).cast("double").alias("label"))
-        lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg_param,
-                                standardization=False, featuresCol="features", labelCol="label")
-        return k, lr.fit(train)
-
+    words = [r["token"] for r in sorted(checked_collect(vocabulary.select("id", "token"), "vocabulary"), key=lambda r: r["id"])]
+    classes = [F.when(valid_code(F.col(a)), F.col(a) + 1).cast("int").alias(a) for a in ASPECTS]
+    features = rows.select(encode_ids(F.slice("tokens", 1, int(max_len)), words, spark).alias("ids"), *classes).cache()
     try:
-        # The 8 heads are independent fits; submitting them together lets the
-        # scheduler run their jobs side by side.
-        with ThreadPoolExecutor(max_workers=len(ASPECTS)) as pool:
-            fits = list(pool.map(lambda ka: fit(*ka), enumerate(ASPECTS)))
-        for k, model in fits:
-            coef = model.coefficientMatrix.toArray()
-            inter = model.interceptVector.toArray()
-            for c in range(NUM_CLASSES):
-                if c < coef.shape[0]:
-                    weights[1:, k * NUM_CLASSES + c] = coef[c]
-                    weights[0, k * NUM_CLASSES + c] = inter[c]
-                else:
-                    weights[0, k * NUM_CLASSES + c] = -1e9
+        weights = softmax.fit(features, _class_totals(rows, max_len)[0], len(words), max_iter, reg_param)
     finally:
         features.unpersist()
-    out = [(int(r["id"]), r["token"], [float(x) for x in weights[r["id"]]]) for r in vocab_rows]
-    return spark.createDataFrame(out, "token_id int, token string, weights array<double>")
-
+    return spark.createDataFrame([(i, w, weights[i].tolist()) for i, w in enumerate(words)],
+                                 "token_id int, token string, weights array<double>")

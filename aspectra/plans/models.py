@@ -224,7 +224,7 @@ def train_naive_bayes(spark: SparkSession, tables_dir: str, version: str = "cand
 
 
 def train_logistic_model(spark: SparkSession, tables_dir: str, version: str = "candidate-logistic",
-                         store_root: str | None = None, cap: int = VOCAB_CAP, max_iter: int = 20,
+                         store_root: str | None = None, cap: int = VOCAB_CAP, max_iter: int = 40,
                          reg_param: float = 1e-3) -> DataFrame:
     """Softmax regression per aspect on token counts, stored under ``version``."""
     _, rows, vocab, weights = _trained(spark, tables_dir, "logistic", cap, max_iter=max_iter,

@@ -1,11 +1,15 @@
 """Training: naive Bayes weights against their formula, vocabulary order, quality bound."""
 
 import math
+import random
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from aspectra.config import ASPECTS
-from aspectra.operators import training as TR
+from aspectra.operators import softmax, training as TR
 from aspectra.operators.vocab import build_vocabulary
 from aspectra.plans import models as jobs
 
@@ -58,3 +62,48 @@ def test_trained_model_beats_majority_baseline(spark, sf001):
 def test_logistic_model_beats_majority_baseline(spark, sf001):
     quality = jobs.train_aspect_model(spark, sf001, learner="logistic", version="lr").collect()
     assert sum(r["accuracy"] for r in quality) / 8 > sum(r["baseline"] for r in quality) / 8
+
+
+def test_joint_fit_is_as_good_as_separate_fits(spark):
+    # Made-up reviews of ten words whose labels lean on some of them; some labels are missing or invalid.
+    rng = random.Random(3)
+    data = []
+    for i in range(300):
+        tokens = [f"w{rng.randrange(10)}" for _ in range(rng.randrange(8))]
+        labels = [rng.choice([None, 7]) if rng.random() < 0.05 else
+                  1 if f"w{k}" in tokens and rng.random() < 0.8 else rng.choice([-1, 0]) for k in range(8)]
+        data.append((i, tokens, *labels))
+    rows = spark.createDataFrame(data, "review_id long, tokens array<string>, " + ", ".join(f"{a} int" for a in ASPECTS))
+    words = ["", "[UNK]", *[f"w{i}" for i in range(9)]]
+    vocab = spark.createDataFrame(list(enumerate(words)), "id int, token string")
+    got = TR.logistic_weights(rows, vocab, max_len=6, max_iter=40, reg_param=0.01).orderBy("token_id").collect()
+    assert [r["token"] for r in got] == words
+    weights = np.array([r["weights"] for r in got])
+    for k in (0, 5):
+        valid = [(r[1][:6], r[2 + k] + 1) for r in data if r[2 + k] in (-1, 0, 1, 2)]
+        x = np.array([[sum((t if t in words else "[UNK]") == w for t in tokens) for w in words[1:]] for tokens, _ in valid], float)
+        y = np.array([c for _, c in valid])
+
+        def loss(bias, coefficients):
+            scores = x @ coefficients + bias
+            log_p = scores - np.log(np.exp(scores - scores.max(1)[:, None]).sum(1))[:, None] - scores.max(1)[:, None]
+            return -log_p[np.arange(len(y)), y].mean() + 0.005 * (coefficients ** 2).sum()
+
+        table = spark.createDataFrame([(Vectors.dense(r), float(c)) for r, c in zip(x, y)], ["features", "label"])
+        alone = LogisticRegression(family="multinomial", maxIter=100, regParam=0.01, standardization=False).fit(table)
+        best = loss(alone.interceptVector.toArray(), alone.coefficientMatrix.toArray().T)
+        head = weights[:, 4 * k:4 * k + 3]
+        assert loss(head[0], head[1:]) <= best * 1.001
+        assert weights[0, 4 * k + 3] < -1e6  # no review has this class
+
+
+def test_all_functions_share_each_pass():
+    centre, calls = np.arange(6.0).reshape(3, 2, 1), []
+
+    def passes(point):
+        calls.append(1)
+        stretch = np.array([1, 10, 100])[:, None, None]
+        return (stretch * (point - centre) ** 2).sum(axis=(1, 2)), 2 * stretch * (point - centre)
+
+    assert np.allclose(softmax.minimise(passes, np.zeros((3, 2, 1)), 30), centre, atol=1e-2)
+    assert len(calls) <= 31
