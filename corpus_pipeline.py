@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, tables_dir)``.  Its result is written as Parquet
 and read again as the next one's ``docs``.  All but the last return the columns of
-``documents``."""
+``documents``; the source mix adds ``mix_slot``, the order in which texts are packed."""
 
 from __future__ import annotations
 
@@ -31,13 +31,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put the documents in training order, with sources weighted by the root of their size.
 
-    The order is that of the stored files and of the rows in them."""
-    return mixing.mixed(docs).drop("mix_slot")
+    ``mix_slot`` tells each document's place, as the order of stored rows is lost when they are read."""
+    return mixing.mixed(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the texts into sequences of at most 1024 token ids."""
-    return packing.pack_documents(docs)
+    """Pack the texts into sequences of at most 1024 token ids, which follow the source mix in order of ``sequence_id``."""
+    return packing.pack_documents(docs, order="mix_slot" if "mix_slot" in docs.columns else None)
 
 
 STAGES = [

@@ -136,3 +136,22 @@ def test_bound_and_best_fit():
     assert lower_bound(np.array([512, 512, 513]), 1024) == 2
     sequence, offset = best_fit(np.array([500, 524, 1000, 24]), 1024)
     assert sequence.max() == 1 and sorted(offset.tolist()) == [0, 0, 524, 1000]
+
+
+def test_sequences_follow_the_order(spark):
+    rng = random.Random(9)
+    rows = [(rng.randrange(1 << 40), "w " * rng.choice([20, 90, 300, 700, 1500]), i) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place long").repartition(5)
+    packed = pack_documents(docs, order="place").collect()
+    place = {d: i for d, _, i in rows}
+    check_sequences(packed, 1024)
+    assert len({r.doc_id for r in packed}) == 900
+    first = [place[r.doc_id] for r in sorted(packed, key=lambda r: r.sequence_id) if r.offset == 0]
+    assert first == sorted(first)
+    pieces = spark.createDataFrame([(i, rng.randrange(30, 1025)) for i in range(2000)], "at long, length long").repartition(3)
+    near = pack(pieces, shard_pieces=100, rounds=1, order=["at"]).collect()
+    check_sequences(near, 1024)
+    by = defaultdict(list)
+    for r in near:
+        by[r.sequence_id].append(r.at)
+    assert sum(map(len, by.values())) == 2000 and max(max(a) - min(a) for a in by.values()) < 200
