@@ -92,6 +92,21 @@ def test_rollup_equals_batch_with_late_rows(spark, sf001, tmp_path):
     assert counts() == want
 
 
+def test_large_batches_are_counted_by_several_tasks(spark, sf001, tmp_path):
+    preds = read_table(spark, sf001, "sentiment_analysis")
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    preds.repartition(3).write.parquet(src)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"  # would put so few rows into one task
+    spark.conf.set(merged, "false")
+    try:
+        rollup.start_rollup(spark.readStream.schema(preds.schema).parquet(src), out, str(tmp_path / "ckpt")).awaitTermination()
+    finally:
+        spark.conf.set(merged, "true")
+    files = os.listdir(tmp_path / "out" / "batches" / "after=-1" / "batch_id=0")
+    assert 1 < len([f for f in files if f.endswith(".parquet")]) <= 3
+    assert rollup.current_counts(spark, out).agg(F.sum("count")).first()[0] == 8 * preds.count()
+
+
 @pytest.mark.parametrize("as_of,hours", [("latest", 24), ("2024-02-10 10:20:30.5", 168), ("2024-02-10 10:20:00", 1), ("2030-01-01", 24)])
 def test_figures_from_rollup_equal_those_from_rows(spark, sf001, rollup_dir, as_of, hours):
     want = plans.dashboard_refresh(spark, sf001, as_of, hours).collect()
