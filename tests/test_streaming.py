@@ -105,6 +105,8 @@ def test_large_batches_are_counted_by_several_tasks(spark, sf001, tmp_path):
     files = os.listdir(tmp_path / "out" / "batches" / "after=-1" / "batch_id=0")
     assert 1 < len([f for f in files if f.endswith(".parquet")]) <= 3
     assert rollup.current_counts(spark, out).agg(F.sum("count")).first()[0] == 8 * preds.count()
+    want, got = plans.dashboard_refresh(spark, sf001).collect(), plans.refresh_from_rollup(spark, sf001, rollup_dir=out).collect()
+    assert {tuple(r) for r in got} == {tuple(r) for r in want}
 
 
 @pytest.mark.parametrize("as_of,hours", [("latest", 24), ("2024-02-10 10:20:30.5", 168), ("2024-02-10 10:20:00", 1), ("2030-01-01", 24)])
