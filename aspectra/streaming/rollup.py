@@ -46,9 +46,8 @@ def add_batch(batch: DataFrame, batch_id: int, out_dir: str, compact_after: int
     if batch_id <= last:
         return
     day = F.to_date("minute").alias("day")
-    # A file for each split of the batch, so that no task has to read the counts of all others.
-    counts = minute_counts(batch).coalesce(max(1, batch.rdd.getNumPartitions()))
-    publish(counts.select("*", day), os.path.join(out_dir, "batches", f"after={last}"), f"batch_id={batch_id}")
+    # Adaptive execution sets the number of files by the size of the counts: one for a small batch, and no task reads a large batch alone.
+    publish(minute_counts(batch).select("*", day), os.path.join(out_dir, "batches", f"after={last}"), f"batch_id={batch_id}")
     if batch_id - last >= compact_after:
         # One file a day: a day has at most 1440 minutes.
         publish(current_counts(spark, out_dir).select("*", day).repartition("day"), os.path.join(out_dir, "snapshots"),

@@ -103,12 +103,26 @@ def test_large_batches_are_counted_by_several_tasks(spark, sf001, tmp_path):
     finally:
         spark.conf.set(merged, "true")
     files = os.listdir(tmp_path / "out" / "batches" / "after=-1" / "batch_id=0")
-    assert 1 < len([f for f in files if f.endswith(".parquet")]) <= 3
+    assert len([f for f in files if f.endswith(".parquet")]) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rollup.current_counts(spark, out).agg(F.sum("count")).first()[0] == 8 * preds.count()
     want, got = plans.dashboard_refresh(spark, sf001).collect(), plans.refresh_from_rollup(spark, sf001, rollup_dir=out).collect()
     assert {tuple(r) for r in got} == {tuple(r) for r in want}
 
 
+def test_counts_of_one_split_are_stored_by_size(spark, sf001, tmp_path):
+    preds = read_table(spark, sf001, "sentiment_analysis").coalesce(1)
+    size = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(size, "10k")
+    try:
+        rollup.add_batch(preds, 0, str(tmp_path / "large"))
+    finally:
+        spark.conf.unset(size)
+    rollup.add_batch(preds.limit(20), 0, str(tmp_path / "small"))
+    count = {k: len([f for f in os.listdir(tmp_path / k / "batches" / "after=-1" / "batch_id=0") if f.endswith(".parquet")])
+             for k in ("large", "small")}
+    assert count["large"] > 1 and count["small"] == 1
+
+
 @pytest.mark.parametrize("as_of,hours", [("latest", 24), ("2024-02-10 10:20:30.5", 168), ("2024-02-10 10:20:00", 1), ("2030-01-01", 24)])
 def test_figures_from_rollup_equal_those_from_rows(spark, sf001, rollup_dir, as_of, hours):
     want = plans.dashboard_refresh(spark, sf001, as_of, hours).collect()
