@@ -203,3 +203,11 @@ def test_nearest_codes_match_brute_force(spark):
         far = np.bitwise_count(codes.view(np.uint64) ^ codes.view(np.uint64)[q])
         assert by[q] == sorted((int(d), i) for i, d in enumerate(far) if i != q)[:5]
     assert len(by) == 35
+
+
+def test_copies_in_a_task_list_their_segments_once(spark):
+    text = prose(random.Random(2), 100)
+    rows = [(i, text, "en", "s", 1, 1, "x") for i in range(6)]
+    docs = frame(spark, rows).coalesce(1)
+    assert sum(len(r.segments) > 0 for r in parity.describe(docs, 4, 85).collect()) == 1
+    assert {r.component_id for r in parity.join_similar(docs, 4, 85).collect()} == {0}
