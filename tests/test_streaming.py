@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from aspectra.config import ASPECTS
 from aspectra.operators import reports
 from aspectra.operators import scoring as S
 from aspectra.operators.model import load_linear_model
@@ -109,8 +110,9 @@ def test_large_batches_are_counted_by_several_tasks(spark, sf001, tmp_path):
     assert {tuple(r) for r in got} == {tuple(r) for r in want}
 
 
-def test_counts_of_one_split_are_stored_by_size(spark, sf001, tmp_path):
-    preds = read_table(spark, sf001, "sentiment_analysis").coalesce(1)
+def test_counts_of_one_split_are_stored_by_size(spark, tmp_path):
+    time = F.lit("2024-01-01").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id").cast("int"))
+    preds = spark.range(0, 20000, numPartitions=1).select(time.alias("processed_at"), *[F.lit(1).alias(f"pred_{a}") for a in ASPECTS])
     size = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     spark.conf.set(size, "10k")
     try:
