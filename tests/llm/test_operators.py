@@ -211,3 +211,9 @@ def test_copies_in_a_task_list_their_segments_once(spark):
     docs = frame(spark, rows).coalesce(1)
     assert sum(len(r.segments) > 0 for r in parity.describe(docs, 4, 85).collect()) == 1
     assert {r.component_id for r in parity.join_similar(docs, 4, 85).collect()} == {0}
+
+
+def test_few_other_rows_pass_for_wanted_ids(spark):
+    rows, ids = spark.range(-20000, 20000).selectExpr("id", "'x' AS text"), spark.range(-20000, 20000, 100)
+    found = {r.id for r in minhash.likely_rows(rows, ids).collect()}
+    assert found >= {r.id for r in ids.collect()} and len(found) < 500
