@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from aspectra.llm import repeats
 from aspectra.llm.repeats import MOST_STRETCHES, maximal_repeats, without_repeats
 from tests.llm.rows import frame, odd_documents, prose
 
@@ -49,5 +50,15 @@ def test_bytes_of_repeated_strings_go(spark, most):
         assert hashlib.sha256(r.kept).digest() == hashlib.sha256(kept).digest()
 
 
+def test_a_line_in_many_texts_takes_few_rows(spark, tmp_path, monkeypatch):
+    """Texts that share one line are compared without a row for every string around it."""
+    monkeypatch.setattr(repeats, "new_work_dir", lambda spark, purpose: str(tmp_path))
+    rng = random.Random(4)
+    line = prose(rng, 50)[:250]
+    rows = [(i, prose(rng, 80) + line + prose(rng, 80), "en", "s", 1, 1, "x") for i in range(60)]
+    assert {r.n_removed for r in without_repeats(frame(spark, rows), most=10).collect()} == {0}
+    assert max(spark.read.parquet(str(p)).count() for p in tmp_path.iterdir()) < 60 * 60
+
+
 def test_empty_table(spark):
     assert without_repeats(frame(spark, odd_documents()).where("false")).count() == 0
